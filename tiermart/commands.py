@@ -19,12 +19,14 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tiermart.plans import jobs
 from tiermart.plans import quality as qa
 from tiermart.plans import reports as rp
 from tiermart.plans import silver as sv
 from tiermart.plans import versions as vs
 from tiermart.plans.gold import Star
-from tiermart.sources import read_feed_tables
+from tiermart.sources import Warehouse, read_feed_tables
+from tiermart.sources.warehouse import shared_scratch
 
 DEFAULT_AS_OF = dt.date(2026, 1, 1)
 
@@ -328,3 +330,43 @@ def silver_gate(spark: SparkSession, source_dir: str) -> DataFrame:
 def gold_gate(spark: SparkSession, source_dir: str) -> DataFrame:
     s = star(spark, source_dir)
     return qa.gold_gate(s.fact_sales, s.dim_products, s.dim_customers)
+
+
+# ---- load jobs over the raw tables ------------------------------------------
+
+
+def _loaded(spark: SparkSession, source_dir: str, through: str) -> jobs.Run:
+    """A run in a new warehouse under the shared scratch folder, loaded up to ``through``.
+
+    Bronze holds the raw tables of ``source_dir`` as they are.
+    """
+    wh = Warehouse(spark, shared_scratch(spark, "warehouse"))
+    run = jobs.Run(wh, run_date(spark))
+    jobs.load_bronze_frames(run, read_feed_tables(spark, source_dir))
+    if through in ("silver", "gold"):
+        jobs.load_silver(run)
+    if through == "gold":
+        jobs.load_gold(run, materialize=True)
+    return run
+
+
+def load_silver(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild the six silver tables from bronze; one row per table with rows written."""
+    run = _loaded(spark, source_dir, "bronze")
+    return jobs.load_silver(run)
+
+
+def load_gold(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store both dimensions, then the fact; one row per gold table with its row count."""
+    run = _loaded(spark, source_dir, "silver")
+    return jobs.load_gold(run, materialize=True)
+
+
+def profile_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Layer, name, kind and row count of the fifteen warehouse objects."""
+    return jobs.profile_tables(_loaded(spark, source_dir, "gold").warehouse)
+
+
+def profile_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Position, type and NULL count of every column of the warehouse objects."""
+    return jobs.profile_columns(_loaded(spark, source_dir, "gold").warehouse)

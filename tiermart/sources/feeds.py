@@ -40,8 +40,6 @@ def read_typed_csv(spark: SparkSession, path: str, schema: StructType) -> DataFr
         .option("ignoreTrailingWhiteSpace", False)
         .option("nullValue", "")
         .option("emptyValue", "")
-        .option("dateFormat", "yyyy-MM-dd")
-        .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]")
         .csv(path)
     )
 

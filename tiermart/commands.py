@@ -19,6 +19,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tiermart import streaming
 from tiermart.plans import jobs
 from tiermart.plans import quality as qa
 from tiermart.plans import reports as rp
@@ -27,6 +28,7 @@ from tiermart.plans import versions as vs
 from tiermart.plans.gold import Star
 from tiermart.sources import Warehouse, read_feed_tables
 from tiermart.sources.warehouse import shared_scratch
+from tiermart.streaming import jobs as stream_jobs
 
 DEFAULT_AS_OF = dt.date(2026, 1, 1)
 
@@ -370,3 +372,50 @@ def profile_tables(spark: SparkSession, source_dir: str) -> DataFrame:
 def profile_columns(spark: SparkSession, source_dir: str) -> DataFrame:
     """Position, type and NULL count of every column of the warehouse objects."""
     return jobs.profile_columns(_loaded(spark, source_dir, "gold").warehouse)
+
+
+# ---- streaming --------------------------------------------------------------
+
+
+def _stream_source(source_dir: str, name: str) -> str:
+    # A glob, so that a table stored as a single file can be streamed too.
+    return f"{source_dir.rstrip('/')}/{name}.parquet*"
+
+
+def stream_clean_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the order lines through cleaning into a silver folder; return that folder's rows."""
+    root = shared_scratch(spark, "stream")
+    raw = streaming.read_feed_stream(spark, _stream_source(source_dir, "crm_sales_details"), "crm_sales_details")
+    streaming.stream_clean_sales(raw, f"{root}/silver/crm_sales_details", f"{root}/_checkpoints/clean_sales").awaitTermination()
+    return spark.read.parquet(f"{root}/silver/crm_sales_details")
+
+
+def stream_daily_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the order lines into daily totals; return the final daily table."""
+    root = shared_scratch(spark, "stream")
+    wh = Warehouse(spark, root)
+    raw = streaming.read_feed_stream(spark, _stream_source(source_dir, "crm_sales_details"), "crm_sales_details")
+    for q in streaming.stream_daily_sales(raw, wh, f"{root}/_checkpoints"):
+        q.awaitTermination()
+    return stream_jobs.daily_sales(wh)
+
+
+def stream_revenue_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the order lines into revenue per category against static dimensions."""
+    s = star(spark, source_dir)
+    root = shared_scratch(spark, "stream")
+    wh = Warehouse(spark, root)
+    raw = streaming.read_feed_stream(spark, _stream_source(source_dir, "crm_sales_details"), "crm_sales_details")
+    streaming.stream_revenue_by_category(
+        raw, s.dim_products, s.dim_customers, wh, f"{root}/_checkpoints/revenue"
+    ).awaitTermination()
+    return wh.read_table("gold", "revenue_by_category")
+
+
+def stream_latest_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream customer records into an upserted silver customer table."""
+    root = shared_scratch(spark, "stream")
+    wh = Warehouse(spark, root)
+    raw = streaming.read_feed_stream(spark, _stream_source(source_dir, "crm_cust_info"), "crm_cust_info")
+    streaming.stream_latest_customers(raw, wh, f"{root}/_checkpoints/customers").awaitTermination()
+    return wh.read_table("silver", "crm_cust_info")

@@ -14,6 +14,10 @@ from tiermart.sources.schemas import BRONZE_SCHEMAS
 
 FEED_NAMES = tuple(BRONZE_SCHEMAS)
 
+# Marker the CSV parser substitutes for an unquoted empty field, which Spark
+# then reads as NULL; a quoted empty field stays an empty string.
+UNQUOTED_EMPTY = "\u0000"
+
 
 def _join(root: str, name: str) -> str:
     return root.rstrip("/") + "/" + name
@@ -27,7 +31,8 @@ def read_feed_tables(spark: SparkSession, root: str, fmt: str = "parquet") -> di
 def read_typed_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read comma-separated text into declared types, binding fields by position.
 
-    The header row is skipped, padding is kept, an empty field is NULL and a
+    The header row is skipped, padding is kept, an empty field is NULL (a
+    quoted empty field is the empty string) and a
     field that does not parse as its type fails the read (``FAILFAST``).
     Column names come from ``schema``, never from the header.
     """
@@ -38,8 +43,8 @@ def read_typed_csv(spark: SparkSession, path: str, schema: StructType) -> DataFr
         .option("mode", "FAILFAST")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .option("nullValue", "")
-        .option("emptyValue", "")
+        # An unquoted empty field is NULL; a quoted one ("") is the empty string.
+        .option("nullValue", UNQUOTED_EMPTY)
         .csv(path)
     )
 

@@ -88,12 +88,24 @@ def parse_int_date(col: Column | str, strict: bool = False) -> Column:
 
     NULL, 0, negative numbers and numbers that are not 8 digits long give
     NULL. An 8-digit number that is no calendar date (20230231) gives NULL,
-    or raises when ``strict`` is true.
+    or raises when ``strict`` is true. The lenient form splits the number
+    arithmetically and validates month and day before building the date,
+    which avoids formatting and parsing text for every row.
     """
     c = _col(col)
-    text = c.cast("string")
-    parse = F.to_date(text, "yyyyMMdd") if strict else F.try_to_date(text, "yyyyMMdd")
-    return F.when((c > 0) & (F.length(text) == 8), parse)
+    if strict:
+        text = c.cast("string")
+        return F.when((c > 0) & (F.length(text) == 8), F.to_date(text, "yyyyMMdd"))
+    year = F.call_function("div", c, F.lit(10000))
+    month = F.call_function("div", c, F.lit(100)) % 100
+    day = c % 100
+    eight_digits = (c >= 10_000_000) & (c <= 99_999_999)
+    month_ok = (month >= 1) & (month <= 12)
+    days_in_month = F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1))))
+    return F.when(
+        eight_digits & month_ok,
+        F.when((day >= 1) & (day <= days_in_month), F.make_date(year, month, day)),
+    )
 
 
 def repair_amount(amount: Column | str, quantity: Column | str, price: Column | str) -> Column:

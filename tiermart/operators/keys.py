@@ -5,20 +5,20 @@ moves every row to a single task. Here rows are range-partitioned on the
 sort key, sorted inside each partition and materialised once; each
 partition's row count then gives it an offset, and a row's key is its
 partition offset plus its position inside the partition. The only data
-that crosses partitions besides the range shuffle is one row per
+that crosses partitions besides the range shuffle is one count per
 partition.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _checkpoint_dir(df: DataFrame) -> None:
-    spark = df.sparkSession
+def _checkpoint_dir(spark) -> str:
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         configured = spark.conf.get("spark.checkpoint.dir", None)
@@ -27,17 +27,21 @@ def _checkpoint_dir(df: DataFrame) -> None:
                 "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
             )
         sc.setCheckpointDir(configured)
+    return sc.getCheckpointDir()
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the session's checkpoint folder and read it back.
+    """Write ``df`` as Parquet under the session's checkpoint folder and read it back.
 
-    This cuts the lineage, so later plans reuse exactly these rows (and the
-    keys numbered in them) instead of recomputing them, and a lost executor
-    re-reads the files rather than replaying the whole plan.
+    This cuts the lineage: later plans reuse exactly these rows (and any
+    keys numbered in them) instead of recomputing them, a lost executor
+    re-reads the files rather than replaying the plan, and the optimizer
+    sees the real size of the result.
     """
-    _checkpoint_dir(df)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{_checkpoint_dir(spark).rstrip('/')}/tiermart-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def _asc(c: Column | str) -> Column:
@@ -55,8 +59,10 @@ def assign_surrogate_key(
     Rows tied on ``order`` are numbered by their remaining columns, so the
     result does not depend on input order; exact copies are spread over
     partitions by a random salt, which cannot change the result because
-    copies are indistinguishable. The returned DataFrame is materialised:
-    every later use sees the same keys. The key column comes first.
+    copies are indistinguishable. Partition and position are stored with
+    each row when the ranged rows are materialised, so every later use sees
+    the same keys however the files are read back. The key column comes
+    first.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -74,11 +80,13 @@ def assign_surrogate_key(
     )
     ranged = materialize(ranged)
 
-    # One row per partition: a size bound that holds at any data volume.
-    sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"), F.min("_pos").alias("_first"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(
-        "_part", "_first", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset")
-    )
-    key = (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).cast("bigint").alias(name)
-    return ranged.join(F.broadcast(offsets), "_part").select(key, *[F.col(c) for c in df.columns])
+    # One row per partition: a size bound set by the partition count, not by
+    # the data. Each partition's shift turns its row positions into keys.
+    sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("rows"), F.min("_pos").alias("first")).collect()
+    shift = [0] * max(n, max((r["_part"] for r in sizes), default=-1) + 1)
+    offset = 0
+    for r in sorted(sizes, key=lambda r: r["_part"]):
+        shift[r["_part"]] = offset - r["first"] + 1
+        offset += r["rows"]
+    key = (F.col("_pos") + F.element_at(F.lit(shift).cast("array<bigint>"), F.col("_part") + 1)).alias(name)
+    return ranged.select(key, *[F.col(c) for c in df.columns])

@@ -177,9 +177,14 @@ def _by_customer(fact: DataFrame, customers: DataFrame, columns: list[str]) -> D
 
 
 def revenue_by_category(fact: DataFrame, products: DataFrame) -> DataFrame:
-    """Total revenue per product category, highest first."""
-    joined = _by_product(fact, products, ["category"])
-    return measure_by(joined, ["category"], [F.sum("sales_amount").alias("total_revenue")], "total_revenue")
+    """Total revenue per product category, highest first.
+
+    Revenue is summed per product key first, so only one row per product
+    meets the dimension, whatever the size of the fact.
+    """
+    per_key = fact.groupBy("product_key").agg(F.sum("sales_amount").alias("_rev"))
+    joined = _by_product(per_key, products, ["category"])
+    return measure_by(joined, ["category"], [F.sum("_rev").alias("total_revenue")], "total_revenue")
 
 
 def category_revenue_share(fact: DataFrame, products: DataFrame) -> DataFrame:
@@ -195,9 +200,10 @@ def category_revenue_share(fact: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def items_by_country(fact: DataFrame, customers: DataFrame) -> DataFrame:
-    """Units sold per customer country, highest first."""
-    joined = _by_customer(fact, customers, ["country"])
-    return measure_by(joined, ["country"], [F.sum("quantity").cast("bigint").alias("total_sold_items")], "total_sold_items")
+    """Units sold per customer country, highest first (summed per customer key first)."""
+    per_key = fact.groupBy("customer_key").agg(F.sum("quantity").alias("_qty"))
+    joined = _by_customer(per_key, customers, ["country"])
+    return measure_by(joined, ["country"], [F.sum("_qty").cast("bigint").alias("total_sold_items")], "total_sold_items")
 
 
 def revenue_by_customer(fact: DataFrame, customers: DataFrame) -> DataFrame:

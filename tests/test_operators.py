@@ -106,3 +106,51 @@ def test_clean_products_splits_keys_and_rebuilds_history(spark):
     assert out[2].prd_start_dt == D(2024, 3, 1)
     assert (out[3].prd_cost, out[3].prd_line, out[3].prd_end_dt) == (-4, "Touring", None)
     assert (out[4].cat_id, out[4].prd_key, out[4].prd_line) == ("AA_B", "", "n/a")
+
+
+def test_table_cleansing_operators(spark):
+    from tiermart.operators import conform_columns, current_versions, drop_null_keys, split_composite_key, trim_columns
+
+    df = spark.createDataFrame([(1, " a ", "AA-BB-CC-123", None), (None, "b", "AA-B", D(2020, 1, 1))], "id bigint, t string, k string, e date")
+    assert drop_null_keys(df, ["id"]).count() == 1
+    assert [r.t for r in trim_columns(df, ["t"]).collect()] == ["a", "b"]
+    split = {r.id: (r.cat, r.code) for r in split_composite_key(df, "k", "cat", "code").collect()}
+    assert split == {1: ("AA_BB", "CC-123"), None: ("AA_B", "")}
+    assert current_versions(df, "e").count() == 1
+    assert conform_columns(df, {"k": "key", "id": "ident"}).columns == ["key", "ident"]
+
+
+def test_reports_mean_switch(spark):
+    from tiermart.plans import reports
+
+    fact = spark.createDataFrame([(1,), (2,), (None,)], "price bigint").withColumnRenamed("price", "price")
+    assert reports.avg_price(fact).first()[0] == 1
+    assert reports.avg_price(fact, integer_math=False).first()[0] == 1.5
+
+
+def test_gate_names_every_failed_check_or_only_the_first(spark):
+    import pytest
+
+    from tiermart.plans.quality import QualityGateError, enforce
+
+    report = spark.createDataFrame([("a", 0), ("b", 2), ("c", 5)], "check_name string, violations bigint")
+    with pytest.raises(QualityGateError) as err:
+        enforce(report, "silver")
+    assert err.value.failures == {"b": 2, "c": 5} and "b: 2" in str(err.value) and "c: 5" in str(err.value)
+    with pytest.raises(QualityGateError) as err:
+        enforce(report, "silver", fail_fast=True)
+    assert err.value.failures == {"b": 2}
+    empty = spark.createDataFrame([("a", 0)], "check_name string, violations bigint")
+    assert enforce(empty, "gold").count() == 1
+
+
+def test_reload_table_casts_to_declared_types(spark, scratch):
+    from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+    from tiermart.sources import Warehouse
+
+    wh = Warehouse(spark, scratch)
+    df = spark.createDataFrame([("x", 1)], "name string, id int")
+    schema = StructType([StructField("id", LongType()), StructField("name", StringType())])
+    assert wh.reload_table(df, "bronze", "t", schema, "r1") == 1
+    assert wh.read_table("bronze", "t").schema == schema

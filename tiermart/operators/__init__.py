@@ -19,6 +19,14 @@ from tiermart.operators.checks import (
     check_unique,
     value_domains,
 )
+from tiermart.operators.cleansing import (
+    conform_columns,
+    current_versions,
+    drop_null_keys,
+    split_composite_key,
+    stamp_load_time,
+    trim_columns,
+)
 from tiermart.operators.history import derive_validity, latest_per_key
 from tiermart.operators.joins import (
     broadcast_if_small,
@@ -31,6 +39,12 @@ from tiermart.operators.joins import (
 from tiermart.operators.keys import assign_surrogate_key, materialize
 
 __all__ = [
+    "conform_columns",
+    "current_versions",
+    "drop_null_keys",
+    "split_composite_key",
+    "stamp_load_time",
+    "trim_columns",
     "assign_surrogate_key",
     "broadcast_if_small",
     "check_amount",

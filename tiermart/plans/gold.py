@@ -15,10 +15,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiermart.functions import prefer_source
-from tiermart.operators import assign_surrogate_key, enrich, lookup, resolve_keys
+from tiermart.operators import assign_surrogate_key, conform_columns, current_versions, enrich, lookup, resolve_keys
 from tiermart.plans import silver as sv
 
 
+# Silver product columns and their business names in the product dimension.
+PRODUCT_COLUMNS = {
+    "prd_id": "product_id",
+    "prd_key": "product_number",
+    "prd_nm": "product_name",
+    "cat_id": "category_id",
+    "cat": "category",
+    "subcat": "subcategory",
+    "maintenance": "maintenance",
+    "prd_cost": "cost",
+    "prd_line": "product_line",
+    "prd_start_dt": "start_date",
+}
+
+
 def dim_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
     """One row per CRM customer and matching ERP rows, keyed 1..N by customer id.
 
@@ -45,21 +60,10 @@ def dim_customers(customers: DataFrame, demographics: DataFrame, locations: Data
 
 def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Current product versions with category attributes, keyed by start date and number."""
-    current = products.where(F.col("prd_end_dt").isNull())
+    current = current_versions(products, "prd_end_dt")
     cats = categories.select(F.col("id").alias("_cat_id"), "cat", "subcat", "maintenance")
     joined = lookup(current, cats, "cat_id", "_cat_id")
-    conformed = joined.select(
-        F.col("prd_id").alias("product_id"),
-        F.col("prd_key").alias("product_number"),
-        F.col("prd_nm").alias("product_name"),
-        F.col("cat_id").alias("category_id"),
-        F.col("cat").alias("category"),
-        F.col("subcat").alias("subcategory"),
-        "maintenance",
-        F.col("prd_cost").alias("cost"),
-        F.col("prd_line").alias("product_line"),
-        F.col("prd_start_dt").alias("start_date"),
-    )
+    conformed = conform_columns(joined, PRODUCT_COLUMNS)
     return assign_surrogate_key(conformed, ["start_date", "product_number"], "product_key")
 
 
@@ -106,7 +110,22 @@ class Star:
         return sv.build_silver(self.bronze, self.as_of)
 
     @cached_property
-    def dim_customers(self) -> DataFrame:
+    # Silver product columns and their business names in the product dimension.
+PRODUCT_COLUMNS = {
+    "prd_id": "product_id",
+    "prd_key": "product_number",
+    "prd_nm": "product_name",
+    "cat_id": "category_id",
+    "cat": "category",
+    "subcat": "subcategory",
+    "maintenance": "maintenance",
+    "prd_cost": "cost",
+    "prd_line": "product_line",
+    "prd_start_dt": "start_date",
+}
+
+
+def dim_customers(self) -> DataFrame:
         s = self.silver
         return dim_customers(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"])
 

@@ -18,7 +18,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiermart.operators import latest_per_key
+from tiermart.operators import latest_per_key, stamp_load_time
 from tiermart.plans import gold as gd
 from tiermart.plans import quality as qa
 from tiermart.plans import silver as sv
@@ -125,10 +125,9 @@ def load_silver(run: Run) -> DataFrame:
     Returns ``(table_name, rows_written)``.
     """
     silver = sv.build_silver(bronze_tables(run.warehouse), run.as_of)
-    stamp = F.lit(run.load_time).cast("timestamp").alias("dwh_create_date")
     out = []
     for name, df in silver.items():
-        stamped = df.select(*df.columns, stamp)
+        stamped = stamp_load_time(df, run.load_time)
         rows = _audited(
             run, "silver", name, lambda d=stamped, n=name: run.warehouse.replace_table(d, "silver", n, run.run_id)
         )

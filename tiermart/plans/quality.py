@@ -264,15 +264,20 @@ def gold_quality_report(fact: DataFrame, products: DataFrame, customers: DataFra
     return _ordered(_union([_as_rows(x) for x in parts]), n)
 
 
-def enforce(report: DataFrame, layer: str) -> DataFrame:
+def enforce(report: DataFrame, layer: str, fail_fast: bool = False) -> DataFrame:
     """Fail with :class:`QualityGateError` naming every check with violations.
 
-    The report is one row per check, so collecting it is bounded. On success
-    the collected report is returned as a DataFrame, without recomputing it.
+    With ``fail_fast`` the error names only the first failing check in
+    report order. The report is one row per check, so collecting it is
+    bounded. On success the collected report is returned as a DataFrame,
+    without recomputing it.
     """
     rows = report.collect()
     failures = {r["check_name"]: int(r["violations"]) for r in rows if r["violations"]}
     if failures:
+        if fail_fast:
+            first = next(iter(failures))
+            failures = {first: failures[first]}
         raise QualityGateError(layer, failures)
     spark = report.sparkSession
     return spark.createDataFrame(

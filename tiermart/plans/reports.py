@@ -22,6 +22,11 @@ def _int_mean(col: str) -> Column:
     return F.call_function("div", F.sum(col), F.nullif(F.count(col), F.lit(0)))
 
 
+def _mean(col: str, integer_math: bool) -> Column:
+    """Truncated integer mean, or the exact mean as a double."""
+    return _int_mean(col) if integer_math else F.avg(col)
+
+
 def _distinct_orders(name: str = "total_orders") -> Column:
     return F.count_distinct("order_number").alias(name)
 
@@ -77,9 +82,14 @@ def products_by_category(products: DataFrame) -> DataFrame:
     return measure_by(products, ["category"], [F.count(F.lit(1)).alias("total_products")], "total_products")
 
 
-def avg_cost_by_category(products: DataFrame) -> DataFrame:
-    """Truncated mean cost per category; costs of 0 count."""
-    return measure_by(products, ["category"], [_int_mean("cost").alias("avg_costs")], "avg_costs")
+def avg_cost_by_category(products: DataFrame, integer_math: bool = True) -> DataFrame:
+    """Mean cost per category (truncated unless ``integer_math`` is false); costs of 0 count."""
+    return measure_by(products, ["category"], [_mean("cost", integer_math).alias("avg_costs")], "avg_costs")
+
+
+def customer_count(customers: DataFrame) -> DataFrame:
+    """Rows of the customer dimension."""
+    return customers.agg(F.count(F.lit(1)).alias("total_customers"))
 
 
 # ---- fact profiles -------------------------------------------------------
@@ -108,6 +118,16 @@ def approx_order_counts(fact: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
+def total_quantity(fact: DataFrame) -> DataFrame:
+    """Units sold over all fact rows."""
+    return fact.agg(F.sum("quantity").cast("bigint").alias("total_quantity"))
+
+
+def avg_price(fact: DataFrame, integer_math: bool = True) -> DataFrame:
+    """Unweighted mean line price (truncated unless ``integer_math`` is false)."""
+    return fact.agg(_mean("price", integer_math).alias("avg_price"))
+
+
 def ordering_customer_count(fact: DataFrame) -> DataFrame:
     """Distinct customers that appear in the fact."""
     return fact.agg(F.count_distinct("customer_key").alias("total_customers"))

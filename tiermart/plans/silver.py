@@ -26,7 +26,7 @@ from tiermart.functions import (
     trim_spaces,
     unify_synonyms,
 )
-from tiermart.operators import derive_validity, latest_per_key
+from tiermart.operators import derive_validity, drop_null_keys, latest_per_key, split_composite_key
 
 # Code tables of the source systems: raw code -> label.
 MARITAL_STATUS = {"S": "Single", "M": "Married"}
@@ -46,7 +46,7 @@ def clean_customers(raw: DataFrame) -> DataFrame:
     Rows without an id are dropped. Per id the row with the greatest create
     date wins (a NULL date loses); ties are decided by the other columns.
     """
-    latest = latest_per_key(raw.where(F.col("cst_id").isNotNull()), ["cst_id"], ["cst_create_date"])
+    latest = latest_per_key(drop_null_keys(raw, ["cst_id"]), ["cst_id"], ["cst_create_date"])
     return latest.select(
         F.col("cst_id").cast("bigint").alias("cst_id"),
         "cst_key",
@@ -68,10 +68,11 @@ def clean_products(raw: DataFrame) -> DataFrame:
     """
     dated = raw.withColumn("_start", to_calendar_date("prd_start_dt"))
     history = derive_validity(dated, ["prd_key"], "_start", "_end", tiebreak=["prd_id"])
-    return history.select(
+    split = split_composite_key(history, "prd_key", "cat_id", "_code")
+    return split.select(
         F.col("prd_id").cast("bigint").alias("prd_id"),
-        F.replace(F.substring("prd_key", 1, 5), F.lit("-"), F.lit("_")).alias("cat_id"),
-        F.substring("prd_key", 7, 1 << 30).alias("prd_key"),
+        "cat_id",
+        F.col("_code").alias("prd_key"),
         "prd_nm",
         default_nulls("prd_cost", 0).cast("int").alias("prd_cost"),
         decode_codes("prd_line", PRODUCT_LINE).alias("prd_line"),

@@ -18,6 +18,7 @@ import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 LAYERS = ("bronze", "silver", "gold")
 _VERSION_PREFIX = "run="
@@ -97,6 +98,13 @@ class Warehouse:
         self._views.pop((layer, name), None)
         return int(obs.get["rows"])
 
+    def reload_table(self, df: DataFrame, layer: str, name: str, schema: StructType, run_id: str) -> int:
+        """Full refresh into a declared table: the table's column order and
+        types win. Columns are picked by name and cast to the declared type;
+        a value that does not fit fails the load."""
+        shaped = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+        return self.replace_table(shaped, layer, name, run_id)
+
     def read_table(self, layer: str, name: str) -> DataFrame:
         """The published view, or else the newest finished version of the table."""
         if (layer, name) in self._views:

@@ -123,3 +123,16 @@ def test_upsert_is_idempotent(spark, scratch):
 
     expected = clean_customers(raw).select("cst_id", "cst_create_date").collect()
     assert sorted(map(tuple, expected), key=str) == sorted(((r[0], r[-1]) for r in once), key=str)
+
+
+def test_reports_over_stored_warehouse(spark, clean_feeds, scratch):
+    from tiermart.plans import reports
+    from tiermart.plans.gold import Star, StoredStar
+
+    wh = Warehouse(spark, scratch)
+    jobs.refresh(jobs.Run(wh, AS_OF), clean_feeds)
+    stored = StoredStar.read(wh, AS_OF)
+    rebuilt = Star(read_feed_tables(spark, os.path.join(data_root(), "sf0.001")), AS_OF)
+    a = reports.revenue_by_category(stored.fact_sales, stored.dim_products).collect()
+    b = reports.revenue_by_category(rebuilt.fact_sales, rebuilt.dim_products).collect()
+    assert sorted(map(tuple, a), key=str) == sorted(map(tuple, b), key=str)

@@ -122,3 +122,26 @@ class Star:
     @cached_property
     def fact_sales(self) -> DataFrame:
         return fact_sales(self.silver["crm_sales_details"], self.dim_products, self.dim_customers)
+
+
+@dataclass
+class StoredStar:
+    """Silver and gold as a stored warehouse holds them, for reports over a
+    finished refresh instead of rebuilding from raw tables."""
+
+    silver: dict[str, DataFrame]
+    dim_customers: DataFrame
+    dim_products: DataFrame
+    fact_sales: DataFrame
+    as_of: dt.date
+
+    @classmethod
+    def read(cls, warehouse, as_of: dt.date) -> "StoredStar":
+        names = list(sv.SILVER_MODELS)
+        return cls(
+            silver={n: warehouse.read_table("silver", n).drop("dwh_create_date") for n in names},
+            dim_customers=warehouse.read_table("gold", "dim_customers"),
+            dim_products=warehouse.read_table("gold", "dim_products"),
+            fact_sales=warehouse.read_table("gold", "fact_sales"),
+            as_of=as_of,
+        )

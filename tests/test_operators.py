@@ -154,3 +154,12 @@ def test_reload_table_casts_to_declared_types(spark, scratch):
     schema = StructType([StructField("id", LongType()), StructField("name", StringType())])
     assert wh.reload_table(df, "bronze", "t", schema, "r1") == 1
     assert wh.read_table("bronze", "t").schema == schema
+
+
+def test_validity_by_sequence_matches_window(spark):
+    rows = [(i, "HOT", D(2020, 1, 1 + i % 28)) for i in range(200)] + [(1000 + i, f"k{i % 7}", D(2021, 1 + i % 12, 1)) for i in range(60)]
+    rows += [(2000, None, D(2022, 1, 1)), (2001, None, D(2023, 1, 1)), (2002, "solo", None)]
+    df = spark.createDataFrame(rows, "id int, k string, s date").repartition(4)
+    window = derive_validity(df, ["k"], "s", "e", ["id"], max_group_rows=10**9)
+    sequence = derive_validity(df, ["k"], "s", "e", ["id"], max_group_rows=10)
+    assert sorted(map(tuple, window.collect()), key=str) == sorted(map(tuple, sequence.collect()), key=str)

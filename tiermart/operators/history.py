@@ -36,19 +36,55 @@ def latest_per_key(
     return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
+MAX_WINDOW_GROUP_ROWS = 5_000_000
+
+
 def derive_validity(
     df: DataFrame,
     keys: Sequence[Column | str],
     start: Column | str,
     end_name: str,
     tiebreak: Sequence[Column | str] = (),
+    max_group_rows: int | None = None,
 ) -> DataFrame:
     """Add ``end_name``: the day before the next version's start within the key.
 
     Versions are ordered by ``start`` (NULLs first), then ``tiebreak``; the
     last version of each key gets a NULL end, meaning it is current.
+
+    A ``lead`` window handles each key in one task. When a key holds more
+    than ``max_group_rows`` rows (session setting
+    ``tiermart.window.maxGroupRows``, default 5,000,000), the next version
+    is found instead by numbering all versions in one dense global order
+    and joining each row to the row numbered one higher, a one-to-one join
+    that no single key can skew.
     """
+    key_names = [k for k in keys if isinstance(k, str)]
+    if len(key_names) == len(keys) and isinstance(start, str) and all(isinstance(t, str) for t in tiebreak):
+        limit = max_group_rows
+        if limit is None:
+            conf = df.sparkSession.conf.get("tiermart.window.maxGroupRows", str(MAX_WINDOW_GROUP_ROWS))
+            limit = int(conf)
+        biggest = df.groupBy(*key_names).count().agg(F.max("count")).first()[0] or 0
+        if biggest > limit:
+            return _validity_by_sequence(df, key_names, start, end_name, list(tiebreak))
     w = Window.partitionBy(*[_c(k) for k in keys]).orderBy(
         _c(start).asc_nulls_first(), *[_c(t).asc_nulls_first() for t in tiebreak]
     )
     return df.withColumn(end_name, F.date_sub(F.lead(_c(start)).over(w), 1))
+
+
+def _validity_by_sequence(df: DataFrame, keys: list[str], start: str, end_name: str, tiebreak: list[str]) -> DataFrame:
+    from tiermart.operators.keys import assign_surrogate_key
+
+    numbered = assign_surrogate_key(df, [*keys, start, *tiebreak], "_seq")
+    following = numbered.select(
+        (F.col("_seq") - 1).alias("_prev_seq"),
+        *[F.col(k).alias(f"_next_{i}") for i, k in enumerate(keys)],
+        F.col(start).alias("_next_start"),
+    )
+    same_key = F.lit(True)
+    for i, k in enumerate(keys):
+        same_key = same_key & numbered[k].eqNullSafe(following[f"_next_{i}"])
+    joined = numbered.join(following, (numbered["_seq"] == following["_prev_seq"]) & same_key, "left")
+    return joined.select(*[numbered[c] for c in df.columns], F.date_sub(F.col("_next_start"), 1).alias(end_name))

@@ -14,8 +14,12 @@ from tiermart.plans.reference_sql import available
 AS_OF = dt.date(2026, 1, 1)
 
 # Queries whose row order is part of the result.
-ORDERED = {"key_metrics", "silver_quality_report", "gold_quality_report", "product_hierarchy",
-           "sales_amount_violations", "monthly_sales_trend", "rank_products"}
+ORDERED = {
+    "key_metrics", "silver_quality_report", "gold_quality_report", "product_hierarchy", "sales_amount_violations",
+    "monthly_sales_trend", "rank_products", "customers_by_country", "customers_by_gender", "products_by_category",
+    "avg_cost_by_category", "revenue_by_category", "items_by_country", "revenue_by_customer", "sales_by_product_line",
+    "top_products", "bottom_products", "least_active_customers",
+}
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])

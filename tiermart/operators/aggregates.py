@@ -17,13 +17,16 @@ def measure_by(
 ) -> DataFrame:
     """Group by ``dimensions`` (NULL is a group of its own) and compute ``measures``.
 
+    With ``sort_by`` the groups are ordered by that measure, ties by the
+    dimensions (NULLs first), so the order is reproducible.
+
     Spark aggregates partially inside each map task before the shuffle, so
     a dimension value held by a large share of rows costs one row per task.
     """
     out = df.groupBy(*dimensions).agg(*measures)
     if sort_by is not None:
         order = F.col(sort_by).desc_nulls_last() if descending else F.col(sort_by).asc_nulls_first()
-        out = out.orderBy(order)
+        out = out.orderBy(order, *[F.col(d).asc_nulls_first() for d in dimensions])
     return out
 
 

@@ -234,7 +234,7 @@ def revenue_by_customer(fact: DataFrame, customers: DataFrame) -> DataFrame:
     per_key = fact.groupBy("customer_key").agg(F.sum("sales_amount").alias("total_revenue"))
     named = _by_customer(per_key, customers, ["first_name", "last_name"])
     return named.select("customer_key", "first_name", "last_name", "total_revenue").orderBy(
-        F.col("total_revenue").desc_nulls_last()
+        F.col("total_revenue").desc_nulls_last(), F.col("customer_key").asc_nulls_first()
     )
 
 

@@ -1 +1 @@
-SELECT country, count(*) AS total_customers FROM dim_customers GROUP BY country ORDER BY total_customers DESC
+SELECT country, count(*) AS total_customers FROM dim_customers GROUP BY country ORDER BY total_customers DESC, country ASC NULLS FIRST

@@ -1,3 +1,3 @@
 SELECT c.country, CAST(sum(f.quantity) AS BIGINT) AS total_sold_items
 FROM fact_sales f LEFT JOIN dim_customers c ON c.customer_key = f.customer_key
-GROUP BY c.country ORDER BY total_sold_items DESC NULLS LAST
+GROUP BY c.country ORDER BY total_sold_items DESC NULLS LAST, c.country ASC NULLS FIRST

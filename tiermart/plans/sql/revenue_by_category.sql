@@ -1,3 +1,3 @@
 SELECT p.category, CAST(sum(f.sales_amount) AS BIGINT) AS total_revenue
 FROM fact_sales f LEFT JOIN dim_products p ON p.product_key = f.product_key
-GROUP BY p.category ORDER BY total_revenue DESC NULLS LAST
+GROUP BY p.category ORDER BY total_revenue DESC NULLS LAST, p.category ASC NULLS FIRST

@@ -1,3 +1,3 @@
 SELECT f.customer_key, c.first_name, c.last_name, CAST(sum(f.sales_amount) AS BIGINT) AS total_revenue
 FROM fact_sales f LEFT JOIN dim_customers c ON c.customer_key = f.customer_key
-GROUP BY f.customer_key, c.first_name, c.last_name ORDER BY total_revenue DESC NULLS LAST
+GROUP BY f.customer_key, c.first_name, c.last_name ORDER BY total_revenue DESC NULLS LAST, f.customer_key ASC NULLS FIRST

@@ -13,7 +13,23 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_ROW_LIMIT = 2_000_000
+import weakref
+
+BROADCAST_ROW_LIMIT = 1_000_000
+
+# Row counts already known for materialised DataFrames (such as numbered
+# dimensions), so their broadcast check needs no extra Spark job.
+_KNOWN_ROWS: "weakref.WeakKeyDictionary[DataFrame, int]" = weakref.WeakKeyDictionary()
+
+
+def remember_row_count(df: DataFrame, rows: int) -> DataFrame:
+    """Record that ``df`` holds exactly ``rows`` rows; returns ``df``."""
+    _KNOWN_ROWS[df] = rows
+    return df
+
+
+def known_row_count(df: DataFrame) -> int | None:
+    return _KNOWN_ROWS.get(df)
 
 
 def _row_limit(df: DataFrame, max_rows: int | None) -> int:
@@ -22,16 +38,21 @@ def _row_limit(df: DataFrame, max_rows: int | None) -> int:
     return int(df.sparkSession.conf.get("tiermart.broadcast.maxRows", str(BROADCAST_ROW_LIMIT)))
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int | None = None, rows: int | None = None) -> DataFrame:
     """Hint a broadcast of ``df`` when it holds at most ``max_rows`` rows.
 
-    The check counts at most ``max_rows + 1`` rows, so it stays cheap on a
-    large input; above the bound the plan is left to the optimizer.
+    ``rows`` (or a count recorded with :func:`remember_row_count`) is used
+    when known, since a projection keeps the row count of its parent;
+    otherwise the check counts at most ``max_rows + 1`` rows, so it stays
+    cheap on a large input. Above the bound the plan is left to the
+    optimizer.
     """
     limit = _row_limit(df, max_rows)
-    if df.limit(limit + 1).count() <= limit:
-        return F.broadcast(df)
-    return df
+    if rows is None:
+        rows = known_row_count(df)
+    if rows is None:
+        rows = df.limit(limit + 1).count()
+    return F.broadcast(df) if rows <= limit else df
 
 
 def lookup(df: DataFrame, table: DataFrame, left_on: str, right_on: str, max_rows: int | None = None) -> DataFrame:
@@ -65,14 +86,16 @@ def resolve_keys(
     """
     out = fact
     for dim, natural, surrogate, fact_col in dims:
-        keys = broadcast_if_small(dim.select(F.col(natural).alias("_nk"), F.col(surrogate)), max_rows)
+        keys = broadcast_if_small(
+            dim.select(F.col(natural).alias("_nk"), F.col(surrogate)), max_rows, known_row_count(dim)
+        )
         out = out.join(keys, out[fact_col] == keys["_nk"], "left").drop("_nk")
     return out
 
 
 def star_join(fact: DataFrame, dim: DataFrame, key: str, columns: Sequence[str], max_rows: int | None = None) -> DataFrame:
     """Attach dimension attributes to facts by surrogate key."""
-    attrs = broadcast_if_small(dim.select(F.col(key).alias("_sk"), *columns), max_rows)
+    attrs = broadcast_if_small(dim.select(F.col(key).alias("_sk"), *columns), max_rows, known_row_count(dim))
     return fact.join(attrs, fact[key] == attrs["_sk"], "left").drop("_sk")
 
 

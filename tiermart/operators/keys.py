@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tiermart.operators.joins import remember_row_count
+
 
 def _checkpoint_dir(spark) -> str:
     sc = spark.sparkContext
@@ -89,4 +91,4 @@ def assign_surrogate_key(
         shift[r["_part"]] = offset - r["first"] + 1
         offset += r["rows"]
     key = (F.col("_pos") + F.element_at(F.lit(shift).cast("array<bigint>"), F.col("_part") + 1)).alias(name)
-    return ranged.select(key, *[F.col(c) for c in df.columns])
+    return remember_row_count(ranged.select(key, *[F.col(c) for c in df.columns]), offset)

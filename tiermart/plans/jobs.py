@@ -267,13 +267,16 @@ def profile_tables(warehouse: Warehouse) -> DataFrame:
     return out
 
 
-def profile_columns(warehouse: Warehouse) -> DataFrame:
-    """Every column of every warehouse object: position, Spark SQL type and NULL count.
+def profile_columns(warehouse: Warehouse, table_name: str | None = None) -> DataFrame:
+    """Every column of every warehouse object (or of the objects named
+    ``table_name``): position, Spark SQL type and NULL count.
 
     One aggregation pass per table computes all of its NULL counts.
     """
     parts = []
     for layer, name, _kind in _objects(warehouse):
+        if table_name is not None and name != table_name:
+            continue
         df = warehouse.read_table(layer, name)
         fields = df.schema.fields
         counts = df.agg(*[F.count_if(F.col(f"`{f.name}`").isNull()).alias(f"c{i}") for i, f in enumerate(fields)])

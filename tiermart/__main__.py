@@ -1,7 +1,9 @@
 """Command line: ``python -m tiermart <job> <source_dir> [options]``.
 
 Runs one job of :mod:`tiermart.commands` over the raw tables in
-``source_dir`` and shows its result or writes it as Parquet.
+``source_dir`` and shows its result or writes it as Parquet. ``refresh``
+runs the gated daily refresh from CSV feeds into ``--warehouse``; its run
+date defaults to today.
 """
 
 from __future__ import annotations
@@ -9,9 +11,13 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from pyspark.sql import SparkSession
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession
 
 from tiermart import commands
+from tiermart.plans import jobs as warehouse_jobs
+from tiermart.sources import Warehouse
 
 
 def _jobs() -> dict[str, object]:
@@ -22,14 +28,19 @@ def _jobs() -> dict[str, object]:
         and not name.startswith("_")
         and fn.__module__ == commands.__name__
         and list(inspect.signature(fn).parameters) == ["spark", "source_dir"]
+        and inspect.signature(fn).return_annotation in ("DataFrame", DataFrame)
     }
 
 
 def main(argv: list[str] | None = None) -> None:
     jobs = _jobs()
     parser = argparse.ArgumentParser(prog="tiermart", description=__doc__)
-    parser.add_argument("job", choices=sorted(jobs))
-    parser.add_argument("source_dir", help="folder with the raw feed tables as <name>.parquet")
+    parser.add_argument("job", choices=sorted([*jobs, "refresh"]))
+    parser.add_argument(
+        "source_dir",
+        help="folder with the raw feed tables as <name>.parquet; for refresh, the folder of <name>.csv feeds",
+    )
+    parser.add_argument("--warehouse", help="refresh only: warehouse root folder")
     parser.add_argument("--as-of", help="run date (ISO), default 2026-01-01")
     parser.add_argument("--show", type=int, default=20, help="rows to print")
     parser.add_argument("--output", help="write the result as Parquet here instead of printing it")
@@ -38,7 +49,14 @@ def main(argv: list[str] | None = None) -> None:
     spark = SparkSession.builder.appName(f"tiermart-{args.job}").getOrCreate()
     if args.as_of:
         spark.conf.set("tiermart.as_of", args.as_of)
-    result = jobs[args.job](spark, args.source_dir)
+    if args.job == "refresh":
+        if not args.warehouse:
+            parser.error("refresh needs --warehouse")
+        as_of = dt.date.fromisoformat(args.as_of) if args.as_of else dt.date.today()
+        run = warehouse_jobs.Run(Warehouse(spark, args.warehouse), as_of)
+        result = warehouse_jobs.refresh(run, args.source_dir)
+    else:
+        result = jobs[args.job](spark, args.source_dir)
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)
     else:

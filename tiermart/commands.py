@@ -419,3 +419,17 @@ def stream_latest_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = streaming.read_feed_stream(spark, _stream_source(source_dir, "crm_cust_info"), "crm_cust_info")
     streaming.stream_latest_customers(raw, wh, f"{root}/_checkpoints/customers").awaitTermination()
     return wh.read_table("silver", "crm_cust_info")
+
+
+# ---- performance and segments ---------------------------------------------
+
+
+def yearly_product_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly revenue per product name against its average year and the previous year."""
+    s = star(spark, source_dir)
+    return rp.yearly_product_performance(s.fact_sales, s.dim_products)
+
+
+def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Purchasing customers per spend-and-lifespan segment."""
+    return rp.customer_segments(star(spark, source_dir).fact_sales)

@@ -383,3 +383,80 @@ def product_report(fact: DataFrame, products: DataFrame) -> DataFrame:
         "first_order_date",
         "last_order_date",
     )
+
+
+# ---- performance and segments -------------------------------------------
+
+
+def yearly_product_performance(fact: DataFrame, products: DataFrame) -> DataFrame:
+    """Each product name's revenue per order year against its own average
+    year and the year before.
+
+    Facts are reduced to one row per (product key, year) before names are
+    attached; the windows then run over one row per (name, year), so a
+    product's window holds at most one row per calendar year.
+    """
+    dated = fact.where(F.col("order_date").isNotNull())
+    per_key = dated.groupBy("product_key", F.year("order_date").alias("order_year")).agg(
+        F.sum("sales_amount").alias("_rev")
+    )
+    named = _by_product(per_key, products, ["product_name"])
+    yearly = named.groupBy("product_name", "order_year").agg(F.sum("_rev").alias("current_sales"))
+    by_name = Window.partitionBy("product_name")
+    by_year = by_name.orderBy("order_year")
+    avg_sales = F.call_function("div", F.sum("current_sales").over(by_name), F.count("current_sales").over(by_name))
+    prev = F.lag("current_sales").over(by_year)
+    return yearly.select(
+        F.col("order_year").cast("int").alias("order_year"),
+        "product_name",
+        "current_sales",
+        avg_sales.cast("bigint").alias("avg_sales"),
+        (F.col("current_sales") - avg_sales).cast("bigint").alias("diff_avg"),
+        F.when(F.col("current_sales") > avg_sales, "Above Avg")
+        .when(F.col("current_sales") < avg_sales, "Below Avg")
+        .otherwise("Avg")
+        .alias("avg_change"),
+        prev.alias("py_sales"),
+        (F.col("current_sales") - prev).alias("diff_py"),
+        F.when(F.col("current_sales") > prev, "Increase")
+        .when(F.col("current_sales") < prev, "Decrease")
+        .when(prev.isNotNull(), "No Change")
+        .alias("py_change"),
+    )
+
+
+# Customer segments: at least this many months between first and last order
+# makes a customer established; established customers spending more than
+# the amount are VIP, the others Regular; everyone else is New.
+SEGMENT_MIN_LIFESPAN_MONTHS = 12
+SEGMENT_VIP_SPEND = 5000
+
+
+def customer_segments(
+    fact: DataFrame, min_lifespan_months: int = SEGMENT_MIN_LIFESPAN_MONTHS, vip_spend: int = SEGMENT_VIP_SPEND
+) -> DataFrame:
+    """Purchasing customers counted per segment (VIP, Regular, New), largest first.
+
+    Segments come from each customer's spend and the calendar months
+    between first and last order; customers are reduced per key first.
+    """
+    per = (
+        fact.where(F.col("customer_key").isNotNull())
+        .groupBy("customer_key")
+        .agg(
+            F.sum("sales_amount").alias("_spend"),
+            calendar_months_between(F.min("order_date"), F.max("order_date")).alias("_months"),
+        )
+    )
+    established = F.coalesce(F.col("_months") >= min_lifespan_months, F.lit(False))
+    segment = (
+        F.when(established & F.coalesce(F.col("_spend") > vip_spend, F.lit(False)), "VIP")
+        .when(established, "Regular")
+        .otherwise("New")
+    )
+    return measure_by(
+        per.select(segment.alias("customer_segment")),
+        ["customer_segment"],
+        [F.count(F.lit(1)).alias("total_customers")],
+        "total_customers",
+    )

@@ -89,6 +89,8 @@ def test_latest_customers_stream_ignores_late_old_records(spark, scratch):
     for batch in (files[:2], files[2:]):
         arrive(batch, landing)
         streaming.stream_latest_customers(streaming.read_feed_stream(spark, landing, "crm_cust_info"), wh, ckpt).awaitTermination()
-    got = wh.read_table("silver", "crm_cust_info").select("cst_id", "cst_create_date")
+    got = streaming.latest_customers(wh).select("cst_id", "cst_create_date")
     assert same(got, clean_customers(raw).select("cst_id", "cst_create_date"))
     assert got.count() == got.select("cst_id").distinct().count()
+    assert streaming.compact_latest_customers(wh, "compacted") == got.count()
+    assert same(wh.read_table("silver", "crm_cust_info").select("cst_id", "cst_create_date"), got)

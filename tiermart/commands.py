@@ -418,7 +418,7 @@ def stream_latest_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = Warehouse(spark, root)
     raw = streaming.read_feed_stream(spark, _stream_source(source_dir, "crm_cust_info"), "crm_cust_info")
     streaming.stream_latest_customers(raw, wh, f"{root}/_checkpoints/customers").awaitTermination()
-    return wh.read_table("silver", "crm_cust_info")
+    return streaming.latest_customers(wh)
 
 
 # ---- performance and segments ---------------------------------------------

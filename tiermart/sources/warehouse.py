@@ -134,6 +134,14 @@ class Warehouse:
         """Append rows to the log table ``<root>/_logs/<name>``."""
         df.write.mode("append").parquet(self._path("_logs", name))
 
+    def write_log_batch(self, df: DataFrame, name: str, batch_id: int) -> None:
+        """Write one batch of a log as ``<root>/_logs/<name>/batch=<batch_id>``.
+
+        Rewriting the same batch replaces only that batch's folder, so a
+        replayed batch is written once.
+        """
+        df.write.mode("overwrite").parquet(self._path("_logs", name, f"batch={batch_id}"))
+
     def read_log(self, name: str) -> DataFrame | None:
         path = self._path("_logs", name)
         return self.spark.read.parquet(path) if self._exists(path) else None

@@ -8,6 +8,9 @@ stream.
 """
 
 from tiermart.streaming.jobs import (
+    compact_latest_customers,
+    daily_sales,
+    latest_customers,
     read_feed_stream,
     stream_clean_sales,
     stream_daily_sales,
@@ -16,6 +19,9 @@ from tiermart.streaming.jobs import (
 )
 
 __all__ = [
+    "compact_latest_customers",
+    "daily_sales",
+    "latest_customers",
     "read_feed_stream",
     "stream_clean_sales",
     "stream_daily_sales",

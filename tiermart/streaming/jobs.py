@@ -1,9 +1,10 @@
 """Streaming versions of the silver cleaning and of two gold aggregates.
 
-Result tables that are rewritten as a whole each micro-batch (the small
-aggregates and the upserted customer table) are written as one version per
-batch id through :class:`~tiermart.sources.warehouse.Warehouse`; a replayed
-batch rewrites or skips its own version, so results stay exactly-once.
+The small aggregate tables are rewritten whole each micro-batch, as one
+version per batch id through :class:`~tiermart.sources.warehouse.Warehouse`;
+the customer table is kept as a log of changed ids, one folder per batch.
+A replayed batch rewrites its own version or folder, so results stay
+exactly-once.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from tiermart.functions import decode_codes, trim_spaces
 from tiermart.plans.gold import fact_sales
 from tiermart.plans.silver import CRM_GENDER, MARITAL_STATUS, clean_sales
 from tiermart.sources import BRONZE_SCHEMAS, Warehouse
-from tiermart.operators import star_join
+from tiermart.operators import latest_per_key, star_join
 
 
 def read_feed_stream(spark: SparkSession, path: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -136,13 +137,18 @@ def _preference(df_cols: list[str]) -> Column:
     )
 
 
+CUSTOMER_CHANGES = "silver_customer_changes"
+
+
 def stream_latest_customers(raw: DataFrame, warehouse: Warehouse, checkpoint: str, once: bool = True) -> StreamingQuery:
-    """Upsert the latest record per customer id into silver ``crm_cust_info``.
+    """Keep the latest record per customer id current as records arrive.
 
     Spark's state store keeps the preferred raw record per id, so an older
-    record arriving late never wins. Each micro-batch emits only the ids it
-    changed; they replace their stored rows and all other rows are carried
-    over into the batch's table version.
+    record arriving late never wins. Each micro-batch writes only the ids it
+    changed, cleaned as silver customers are, to its own folder of the
+    change log; a replayed batch rewrites that folder. Read the current
+    table with :func:`latest_customers`, or fold it into a silver table
+    version with :func:`compact_latest_customers`.
     """
     best = (
         raw.where(F.col("cst_id").isNotNull())
@@ -159,17 +165,27 @@ def stream_latest_customers(raw: DataFrame, warehouse: Warehouse, checkpoint: st
         )
     )
 
-    def merge(changed: DataFrame, batch_id: int) -> None:
-        version = _version(batch_id)
-        done = warehouse.versions("silver", "crm_cust_info")
-        if version in [v.split("=", 1)[1] for v in done]:
-            return
-        if done:
-            stored = warehouse.read_table("silver", "crm_cust_info")
-            merged = stored.join(changed.select("cst_id"), "cst_id", "left_anti").unionByName(changed)
-        else:
-            merged = changed
-        warehouse.replace_table(merged, "silver", "crm_cust_info", version)
-
-    writer = best.writeStream.outputMode("update").foreachBatch(merge)
+    def append_changes(changed: DataFrame, batch_id: int) -> None:
+        warehouse.write_log_batch(changed, CUSTOMER_CHANGES, batch_id)
+
+    writer = best.writeStream.outputMode("update").foreachBatch(append_changes)
     return _start(writer, checkpoint, once)
+
+
+def latest_customers(warehouse: Warehouse) -> DataFrame:
+    """Current customers: per id, the change written by the latest batch.
+
+    The state store only ever emits a better record for an id, so the
+    newest batch holds the current one. The reduction keeps one row per id
+    inside each task before the shuffle.
+    """
+    log = warehouse.read_log(CUSTOMER_CHANGES)
+    if log is None:
+        raise LookupError("no customer changes have been written yet")
+    cols = ["cst_id", "cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr", "cst_create_date"]
+    return latest_per_key(log, ["cst_id"], ["batch"], tiebreak=[]).select(*cols)
+
+
+def compact_latest_customers(warehouse: Warehouse, run_id: str) -> int:
+    """Store the current customers as a new version of silver ``crm_cust_info``."""
+    return warehouse.replace_table(latest_customers(warehouse), "silver", "crm_cust_info", run_id)

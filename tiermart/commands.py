@@ -26,7 +26,7 @@ from tiermart.plans import reports as rp
 from tiermart.plans import silver as sv
 from tiermart.plans import versions as vs
 from tiermart.plans.gold import Star
-from tiermart.sources import Warehouse, read_feed_tables
+from tiermart.sources import Warehouse, read_feed_table, read_feed_tables
 from tiermart.sources.warehouse import shared_scratch
 from tiermart.streaming import jobs as stream_jobs
 
@@ -45,7 +45,7 @@ def star(spark: SparkSession, source_dir: str) -> Star:
 
 
 def _raw(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    return read_feed_tables(spark, source_dir)[name]
+    return read_feed_table(spark, source_dir, name)
 
 
 # ---- silver ---------------------------------------------------------------

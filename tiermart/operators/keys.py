@@ -44,7 +44,7 @@ def materialize(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = f"{_checkpoint_dir(spark).rstrip('/')}/tiermart-{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def _asc(c: Column | str) -> Column:

@@ -2,6 +2,7 @@
 
 from tiermart.sources.feeds import (
     FEED_NAMES,
+    read_feed_table,
     read_feed_tables,
     read_inferred_csv,
     read_typed_csv,
@@ -13,6 +14,7 @@ __all__ = [
     "BRONZE_SCHEMAS",
     "FEED_NAMES",
     "Warehouse",
+    "read_feed_table",
     "read_feed_tables",
     "read_inferred_csv",
     "read_typed_csv",

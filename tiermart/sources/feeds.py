@@ -23,9 +23,18 @@ def _join(root: str, name: str) -> str:
     return root.rstrip("/") + "/" + name
 
 
+def read_feed_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """Lazily scan one feed table stored as ``<root>/<name>.<fmt>``.
+
+    The feed's declared schema is given to the reader, so no job is spent
+    inferring it, and a file whose column types differ fails the scan.
+    """
+    return spark.read.format(fmt).schema(BRONZE_SCHEMAS[name]).load(_join(root, f"{name}.{fmt}"))
+
+
 def read_feed_tables(spark: SparkSession, root: str, fmt: str = "parquet") -> dict[str, DataFrame]:
     """Lazily scan the six feed tables stored as ``<root>/<name>.<fmt>``."""
-    return {name: spark.read.format(fmt).load(_join(root, f"{name}.{fmt}")) for name in FEED_NAMES}
+    return {name: read_feed_table(spark, root, name, fmt) for name in FEED_NAMES}
 
 
 def read_typed_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -163,3 +163,13 @@ def test_validity_by_sequence_matches_window(spark):
     window = derive_validity(df, ["k"], "s", "e", ["id"], max_group_rows=10**9)
     sequence = derive_validity(df, ["k"], "s", "e", ["id"], max_group_rows=10)
     assert sorted(map(tuple, window.collect()), key=str) == sorted(map(tuple, sequence.collect()), key=str)
+
+
+def test_block_of_copies_spreads_over_range_partitions(spark):
+    rows = [(1, "same")] * 3000 + [(i, f"v{i}") for i in range(2, 200)]
+    df = spark.createDataFrame(rows, "k bigint, v string").repartition(3)
+    keyed = assign_surrogate_key(df, ["k"], "sk", partitions=8)
+    assert sorted(r.sk for r in keyed.collect()) == list(range(1, len(rows) + 1))
+    folder = keyed.inputFiles()[0].rsplit("/", 1)[0]
+    stored = spark.read.parquet(folder)
+    assert stored.where("v = 'same'").select("_part").distinct().count() > 1

@@ -1,10 +1,10 @@
 """Dense surrogate keys without funnelling a table through one partition.
 
 ``row_number()`` over an un-partitioned window numbers rows correctly but
-moves every row to a single task. Here rows are range-partitioned on the
-sort key followed by every other column, sorted inside each partition and
-materialised once; each partition's row count then gives it an offset, and
-a row's key is its
+moves every row to a single task. Here rows are stored once, then
+range-partitioned on the sort key followed by every other column and the
+stored position, sorted inside each partition and stored again; each
+partition's row count then gives it an offset, and a row's key is its
 partition offset plus its position inside the partition. The only data
 that crosses partitions besides the range shuffle is one count per
 partition.
@@ -60,10 +60,9 @@ def assign_surrogate_key(
     """Number the rows of ``df`` 1..N in ascending ``order`` (NULLs first).
 
     Rows tied on ``order`` are numbered by their remaining columns, so the
-    result does not depend on input order; a hot value of ``order`` spreads
-    over several range partitions as long as its rows differ in some column.
-    Exact copies of one row share a partition; being indistinguishable, they
-    take consecutive keys in any order. Partition and position are stored with
+    result does not depend on input order. Exact copies are indistinguishable
+    and take consecutive keys; their stored position splits a large block of
+    them over several range partitions. Partition and position are stored with
     each row when the ranged rows are materialised, so every later use sees
     the same keys however the files are read back. The key column comes
     first.
@@ -73,13 +72,15 @@ def assign_surrogate_key(
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     order_names = {c for c in order if isinstance(c, str)}
     tiebreak = [c for c in df.columns if c not in order_names]
-    sort_exprs = [_asc(c) for c in order_cols] + [_asc(c) for c in tiebreak]
-
-    # Rows are routed by their whole content, never by a random or
-    # position-based value, so a retried task sends every row to the same
-    # partition as the first attempt.
+    # Exact copies of one row differ only in position, and positions are
+    # stable only in stored data: store the rows first, then break the last
+    # ties by stored position. Routing then depends only on stored content,
+    # so a retried task sends every row where the first attempt did, and a
+    # block of copies spreads over as many range partitions as its size needs.
+    stored = materialize(df).withColumn("_copy", F.monotonically_increasing_id())
+    sort_exprs = [_asc(c) for c in order_cols] + [_asc(c) for c in tiebreak] + [F.col("_copy").asc()]
     ranged = (
-        df.repartitionByRange(n, *sort_exprs)
+        stored.repartitionByRange(n, *sort_exprs)
         .sortWithinPartitions(*sort_exprs)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id())

@@ -18,7 +18,7 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
-        .config("tiermart.as_of", "2026-01-01")
+        .config("spark.tiermart.as_of", "2026-01-01")
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")

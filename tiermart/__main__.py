@@ -48,7 +48,7 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = SparkSession.builder.appName(f"tiermart-{args.job}").getOrCreate()
     if args.as_of:
-        spark.conf.set("tiermart.as_of", args.as_of)
+        spark.conf.set("spark.tiermart.as_of", args.as_of)
     if args.job == "refresh":
         if not args.warehouse:
             parser.error("refresh needs --warehouse")

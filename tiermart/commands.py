@@ -5,7 +5,7 @@
 (``<source_dir>/crm_cust_info.parquet`` and so on). Each function builds the
 silver tables and the star schema of one run from those tables and returns
 the job's result as a lazy DataFrame. The run date comes from the session
-setting ``tiermart.as_of`` (ISO date), 2026-01-01 when unset, so reruns are
+setting ``spark.tiermart.as_of`` (ISO date), 2026-01-01 when unset, so reruns are
 reproducible.
 
 Use them from Python or from the command line::
@@ -34,8 +34,8 @@ DEFAULT_AS_OF = dt.date(2026, 1, 1)
 
 
 def run_date(spark: SparkSession) -> dt.date:
-    """The run's as-of date: session setting ``tiermart.as_of`` or :data:`DEFAULT_AS_OF`."""
-    value = spark.conf.get("tiermart.as_of", None)
+    """The run's as-of date: session setting ``spark.tiermart.as_of`` or :data:`DEFAULT_AS_OF`."""
+    value = spark.conf.get("spark.tiermart.as_of", None)
     return dt.date.fromisoformat(value) if value else DEFAULT_AS_OF
 
 

@@ -54,7 +54,7 @@ def derive_validity(
 
     A ``lead`` window handles each key in one task. When a key holds more
     than ``max_group_rows`` rows (session setting
-    ``tiermart.window.maxGroupRows``, default 5,000,000), the next version
+    ``spark.tiermart.window.maxGroupRows``, default 5,000,000), the next version
     is found instead by numbering all versions in one dense global order
     and joining each row to the row numbered one higher, a one-to-one join
     that no single key can skew.
@@ -63,7 +63,7 @@ def derive_validity(
     if len(key_names) == len(keys) and isinstance(start, str) and all(isinstance(t, str) for t in tiebreak):
         limit = max_group_rows
         if limit is None:
-            conf = df.sparkSession.conf.get("tiermart.window.maxGroupRows", str(MAX_WINDOW_GROUP_ROWS))
+            conf = df.sparkSession.conf.get("spark.tiermart.window.maxGroupRows", str(MAX_WINDOW_GROUP_ROWS))
             limit = int(conf)
         biggest = df.groupBy(*key_names).count().agg(F.max("count")).first()[0] or 0
         if biggest > limit:

@@ -35,7 +35,7 @@ def known_row_count(df: DataFrame) -> int | None:
 def _row_limit(df: DataFrame, max_rows: int | None) -> int:
     if max_rows is not None:
         return max_rows
-    return int(df.sparkSession.conf.get("tiermart.broadcast.maxRows", str(BROADCAST_ROW_LIMIT)))
+    return int(df.sparkSession.conf.get("spark.tiermart.broadcast.maxRows", str(BROADCAST_ROW_LIMIT)))
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int | None = None, rows: int | None = None) -> DataFrame:

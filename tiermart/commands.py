@@ -433,3 +433,8 @@ def yearly_product_performance(spark: SparkSession, source_dir: str) -> DataFram
 def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
     """Purchasing customers per spend-and-lifespan segment."""
     return rp.customer_segments(star(spark, source_dir).fact_sales)
+
+
+def order_fulfilment_lead_times(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order-to-ship and order-to-due days per order month."""
+    return rp.order_fulfilment_lead_times(star(spark, source_dir).fact_sales)

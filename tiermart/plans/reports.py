@@ -460,3 +460,26 @@ def customer_segments(
         [F.count(F.lit(1)).alias("total_customers")],
         "total_customers",
     )
+
+
+def order_fulfilment_lead_times(fact: DataFrame) -> DataFrame:
+    """Days from order to shipping and to due date per order month.
+
+    One row per month of order date (NULL for lines without one): lines,
+    mean and largest days to ship, mean days to due date, and lines
+    shipped after their due date. Lines missing a date are left out of the
+    measures that need it.
+    """
+    to_ship = F.datediff("shipping_date", "order_date")
+    to_due = F.datediff("due_date", "order_date")
+    return (
+        fact.groupBy(F.trunc("order_date", "month").alias("order_month"))
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.avg(to_ship).alias("avg_days_to_ship"),
+            F.max(to_ship).alias("max_days_to_ship"),
+            F.avg(to_due).alias("avg_days_to_due"),
+            F.count_if(F.col("shipping_date") > F.col("due_date")).alias("late_lines"),
+        )
+        .orderBy(F.col("order_month").asc_nulls_first())
+    )

@@ -11,8 +11,10 @@ load appends one row to the audit log before the job moves on or fails.
 from __future__ import annotations
 
 import datetime as dt
+import threading
 import time
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,6 +43,9 @@ class Run:
     as_of: dt.date
     run_id: str = field(default_factory=new_run_id)
     load_time: dt.datetime = field(default_factory=lambda: dt.datetime.now().replace(microsecond=0))
+    # Table loads of one layer run as concurrent Spark jobs, up to this many.
+    parallel_loads: int = 6
+    _audit_lock: threading.Lock = field(default_factory=threading.Lock, repr=False)
 
     @property
     def spark(self) -> SparkSession:
@@ -61,7 +66,28 @@ def _audited(run: Run, layer: str, name: str, load: Callable[[], int]) -> int:
 
 def _append_audit(run: Run, layer, name, status, seconds, rows, error) -> None:
     row = [(run.run_id, layer, name, status, float(max(seconds, 0.0)), rows, error[:4000] if error else None)]
-    run.warehouse.append(run.spark.createDataFrame(row, AUDIT_SCHEMA).coalesce(1), AUDIT_LOG)
+    # Appends into one folder must not overlap, so concurrent loads take turns.
+    with run._audit_lock:
+        run.warehouse.append(run.spark.createDataFrame(row, AUDIT_SCHEMA).coalesce(1), AUDIT_LOG)
+
+
+def _load_all(run: Run, layer: str, tables: Mapping[str, DataFrame], write: Callable[[str, DataFrame], int]) -> list[tuple[str, int]]:
+    """Load every table of a layer, as concurrent Spark jobs, each audited.
+
+    Every load runs to its end (success or failure) before the first
+    failure, in table order, is raised.
+    """
+    names = list(tables)
+
+    def one(name: str) -> int:
+        return _audited(run, layer, name, lambda: write(name, tables[name]))
+
+    with ThreadPoolExecutor(max_workers=max(1, min(run.parallel_loads, len(names)))) as pool:
+        futures = {name: pool.submit(one, name) for name in names}
+    errors = [futures[n].exception() for n in names if futures[n].exception() is not None]
+    if errors:
+        raise errors[0]
+    return [(name, futures[name].result()) for name in names]
 
 
 def _counts(spark: SparkSession, rows: list[tuple[str, int]], count_name: str) -> DataFrame:
@@ -77,10 +103,7 @@ def load_bronze_frames(run: Run, frames: Mapping[str, DataFrame]) -> DataFrame:
     Returns ``(table_name, rows_loaded)``. A field that fails to parse
     surfaces during the write, fails that table's load and the job.
     """
-    out = []
-    for name, df in frames.items():
-        rows = _audited(run, "bronze", name, lambda df=df, name=name: run.warehouse.replace_table(df, "bronze", name, run.run_id))
-        out.append((name, rows))
+    out = _load_all(run, "bronze", frames, lambda name, df: run.warehouse.replace_table(df, "bronze", name, run.run_id))
     return _counts(run.spark, out, "rows_loaded")
 
 
@@ -125,13 +148,8 @@ def load_silver(run: Run) -> DataFrame:
     Returns ``(table_name, rows_written)``.
     """
     silver = sv.build_silver(bronze_tables(run.warehouse), run.as_of)
-    out = []
-    for name, df in silver.items():
-        stamped = stamp_load_time(df, run.load_time)
-        rows = _audited(
-            run, "silver", name, lambda d=stamped, n=name: run.warehouse.replace_table(d, "silver", n, run.run_id)
-        )
-        out.append((name, rows))
+    stamped = {name: stamp_load_time(df, run.load_time) for name, df in silver.items()}
+    out = _load_all(run, "silver", stamped, lambda name, df: run.warehouse.replace_table(df, "silver", name, run.run_id))
     return _counts(run.spark, out, "rows_written")
 
 

@@ -65,9 +65,12 @@ def derive_validity(
         if limit is None:
             conf = df.sparkSession.conf.get("spark.tiermart.window.maxGroupRows", str(MAX_WINDOW_GROUP_ROWS))
             limit = int(conf)
-        biggest = df.groupBy(*key_names).count().agg(F.max("count")).first()[0] or 0
-        if biggest > limit:
-            return _validity_by_sequence(df, key_names, start, end_name, list(tiebreak))
+        # A table no larger than the limit cannot hold a larger key group;
+        # only a bigger table pays for the grouped count.
+        if df.limit(limit + 1).count() > limit:
+            biggest = df.groupBy(*key_names).count().agg(F.max("count")).first()[0] or 0
+            if biggest > limit:
+                return _validity_by_sequence(df, key_names, start, end_name, list(tiebreak))
     w = Window.partitionBy(*[_c(k) for k in keys]).orderBy(
         _c(start).asc_nulls_first(), *[_c(t).asc_nulls_first() for t in tiebreak]
     )

@@ -33,23 +33,27 @@ def _version(batch_id: int) -> str:
     return f"batch{batch_id:019d}"
 
 
-def _start(writer, checkpoint: str, once: bool) -> StreamingQuery:
+def _start(writer, checkpoint: str, once: bool, interval: str) -> StreamingQuery:
+    """Start with progress kept in ``checkpoint``: process what is there and
+    stop (``once``), or run continuously with one micro-batch per ``interval``."""
     writer = writer.option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="10 seconds")
+    writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime=interval)
     return writer.start()
 
 
 # ---- order lines ----------------------------------------------------------
 
 
-def stream_clean_sales(raw: DataFrame, sink: str, checkpoint: str, once: bool = True) -> StreamingQuery:
+def stream_clean_sales(
+    raw: DataFrame, sink: str, checkpoint: str, once: bool = True, interval: str = "1 minute"
+) -> StreamingQuery:
     """Clean each arriving order line and append it to the silver sales folder ``sink``.
 
     The file sink records committed files in its own log, so readers of
     ``sink`` see every line exactly once, also after a restart.
     """
     writer = clean_sales(raw).writeStream.format("parquet").outputMode("append").option("path", sink)
-    return _start(writer, checkpoint, once)
+    return _start(writer, checkpoint, once, interval)
 
 
 def _write_versions(warehouse: Warehouse, layer: str, name: str):
@@ -59,7 +63,9 @@ def _write_versions(warehouse: Warehouse, layer: str, name: str):
     return write
 
 
-def stream_daily_sales(raw: DataFrame, warehouse: Warehouse, checkpoint: str, once: bool = True) -> list[StreamingQuery]:
+def stream_daily_sales(
+    raw: DataFrame, warehouse: Warehouse, checkpoint: str, once: bool = True, interval: str = "1 minute"
+) -> list[StreamingQuery]:
     """Keep daily totals by order date: lines, distinct orders, units and sales.
 
     Two stateful queries: line totals per day, and distinct orders per day
@@ -83,7 +89,7 @@ def stream_daily_sales(raw: DataFrame, warehouse: Warehouse, checkpoint: str, on
     queries = []
     for df, name in ((totals, "daily_line_totals"), (orders, "daily_order_counts")):
         writer = df.writeStream.outputMode("complete").foreachBatch(_write_versions(warehouse, "gold", name))
-        queries.append(_start(writer, f"{checkpoint.rstrip('/')}/{name}", once))
+        queries.append(_start(writer, f"{checkpoint.rstrip('/')}/{name}", once, interval))
     return queries
 
 
@@ -104,6 +110,7 @@ def stream_revenue_by_category(
     warehouse: Warehouse,
     checkpoint: str,
     once: bool = True,
+    interval: str = "1 minute",
 ) -> StreamingQuery:
     """Maintain revenue per product category as order lines arrive.
 
@@ -118,7 +125,7 @@ def stream_revenue_by_category(
     writer = revenue.writeStream.outputMode("complete").foreachBatch(
         _write_versions(warehouse, "gold", "revenue_by_category")
     )
-    return _start(writer, checkpoint, once)
+    return _start(writer, checkpoint, once, interval)
 
 
 # ---- customers ------------------------------------------------------------
@@ -140,7 +147,9 @@ def _preference(df_cols: list[str]) -> Column:
 CUSTOMER_CHANGES = "silver_customer_changes"
 
 
-def stream_latest_customers(raw: DataFrame, warehouse: Warehouse, checkpoint: str, once: bool = True) -> StreamingQuery:
+def stream_latest_customers(
+    raw: DataFrame, warehouse: Warehouse, checkpoint: str, once: bool = True, interval: str = "1 minute"
+) -> StreamingQuery:
     """Keep the latest record per customer id current as records arrive.
 
     Spark's state store keeps the preferred raw record per id, so an older
@@ -169,7 +178,7 @@ def stream_latest_customers(raw: DataFrame, warehouse: Warehouse, checkpoint: st
         warehouse.write_log_batch(changed, CUSTOMER_CHANGES, batch_id)
 
     writer = best.writeStream.outputMode("update").foreachBatch(append_changes)
-    return _start(writer, checkpoint, once)
+    return _start(writer, checkpoint, once, interval)
 
 
 def latest_customers(warehouse: Warehouse) -> DataFrame:

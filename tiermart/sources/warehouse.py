@@ -76,12 +76,16 @@ class Warehouse:
         ]
 
     def current_path(self, layer: str, name: str) -> str | None:
-        done = self.versions(layer, name)
-        return self._path(layer, name, done[-1]) if done else None
+        """Folder of the newest finished version, looking from the newest back."""
+        folder = self._path(layer, name)
+        for d in reversed(self._list_dirs(folder)):
+            if d.startswith(_VERSION_PREFIX) and self._exists(f"{folder}/{d}/_SUCCESS"):
+                return f"{folder}/{d}"
+        return None
 
     def tables(self, layer: str) -> list[str]:
         """Names of the stored tables of a layer that have a finished version."""
-        return [n for n in self._list_dirs(self._path(layer)) if self.versions(layer, n)]
+        return [n for n in self._list_dirs(self._path(layer)) if self.current_path(layer, n)]
 
     def replace_table(self, df: DataFrame, layer: str, name: str, run_id: str) -> int:
         """Write ``df`` as the new version of ``layer.name``; return rows written.

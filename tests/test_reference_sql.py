@@ -18,7 +18,7 @@ ORDERED = {
     "key_metrics", "silver_quality_report", "gold_quality_report", "product_hierarchy", "sales_amount_violations",
     "monthly_sales_trend", "rank_products", "customers_by_country", "customers_by_gender", "products_by_category",
     "avg_cost_by_category", "revenue_by_category", "items_by_country", "revenue_by_customer", "sales_by_product_line",
-    "top_products", "bottom_products", "least_active_customers", "customer_segments", "order_fulfilment_lead_times",
+    "top_products", "bottom_products", "least_active_customers", "customer_segments", "order_fulfilment_lead_times", "customer_cohorts",
 }
 
 

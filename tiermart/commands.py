@@ -438,3 +438,8 @@ def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
 def order_fulfilment_lead_times(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order-to-ship and order-to-due days per order month."""
     return rp.order_fulfilment_lead_times(star(spark, source_dir).fact_sales)
+
+
+def customer_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers per first-order month and how many order again in each later month."""
+    return rp.customer_cohorts(star(spark, source_dir).fact_sales)

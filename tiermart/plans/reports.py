@@ -483,3 +483,33 @@ def order_fulfilment_lead_times(fact: DataFrame) -> DataFrame:
         )
         .orderBy(F.col("order_month").asc_nulls_first())
     )
+
+
+def customer_cohorts(fact: DataFrame) -> DataFrame:
+    """Retention by cohort: customers grouped by the month of their first
+    order, and how many of them order in each later month.
+
+    Lines are first reduced to distinct (customer, order month) pairs, so a
+    customer's window over its months holds at most one row per month.
+    ``months_since_first`` counts calendar month boundaries; month 0 is the
+    cohort itself, so its ``retention_pct`` is 100.
+    """
+    months = (
+        fact.where(F.col("customer_key").isNotNull() & F.col("order_date").isNotNull())
+        .select("customer_key", F.trunc("order_date", "month").alias("order_month"))
+        .distinct()
+    )
+    first = F.min("order_month").over(Window.partitionBy("customer_key"))
+    dated = months.select("customer_key", "order_month", first.alias("cohort_month"))
+    active = dated.groupBy(
+        "cohort_month",
+        calendar_months_between(F.col("cohort_month"), F.col("order_month")).cast("int").alias("months_since_first"),
+    ).agg(F.count(F.lit(1)).alias("customers"))
+    size = F.max(F.when(F.col("months_since_first") == 0, F.col("customers"))).over(Window.partitionBy("cohort_month"))
+    return active.select(
+        "cohort_month",
+        "months_since_first",
+        size.alias("cohort_customers"),
+        "customers",
+        (F.col("customers") * 100.0 / size).alias("retention_pct"),
+    ).orderBy("cohort_month", "months_since_first")

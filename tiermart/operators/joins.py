@@ -110,10 +110,12 @@ def find_orphans(fact: DataFrame, dims: Sequence[tuple[DataFrame, str]], max_row
     flags: list[Column] = []
     for i, (dim, key) in enumerate(dims):
         marker = f"_known{i}"
+        # Distinct keys are never more than the dimension's rows.
         known = broadcast_if_small(
             dim.select(F.col(key).alias(f"_k{i}")).where(F.col(f"_k{i}").isNotNull()).distinct()
             .withColumn(marker, F.lit(True)),
             max_rows,
+            known_row_count(dim),
         )
         out = out.join(known, out[key] == known[f"_k{i}"], "left").drop(f"_k{i}")
         flags.append(F.col(marker).isNull())

@@ -136,3 +136,19 @@ def test_reports_over_stored_warehouse(spark, clean_feeds, scratch):
     a = reports.revenue_by_category(stored.fact_sales, stored.dim_products).collect()
     b = reports.revenue_by_category(rebuilt.fact_sales, rebuilt.dim_products).collect()
     assert sorted(map(tuple, a), key=str) == sorted(map(tuple, b), key=str)
+
+
+def test_register_catalog_exposes_current_versions(spark, clean_feeds, scratch):
+    wh = Warehouse(spark, scratch)
+    jobs.refresh(jobs.Run(wh, AS_OF), clean_feeds)
+    names = wh.register_catalog()
+    assert len(names) == 15 and "gold.fact_sales" in names
+    assert spark.sql("SELECT count(*) FROM gold.fact_sales").first()[0] == wh.read_table("gold", "fact_sales").count()
+    jobs.refresh(jobs.Run(wh, AS_OF), clean_feeds)
+    wh.register_catalog()
+    assert spark.catalog.getTable("gold.fact_sales").tableType.upper() == "EXTERNAL"
+    top = spark.sql(
+        "SELECT p.category, sum(f.sales_amount) AS total FROM gold.fact_sales f "
+        "LEFT JOIN gold.dim_products p ON p.product_key = f.product_key GROUP BY p.category ORDER BY total DESC"
+    ).first()
+    assert top.total > 0

@@ -133,6 +133,36 @@ class Warehouse:
         out.update({key: "view" for key in self._views})
         return [(layer, n, kind) for (layer, n), kind in sorted(out.items(), key=lambda kv: (LAYERS.index(kv[0][0]), kv[0][1]))]
 
+    # -- catalog ------------------------------------------------------------
+    def register_catalog(self) -> list[str]:
+        """Expose each stored table's current version as ``<layer>.<name>``.
+
+        Tables are registered as external Parquet tables over the version
+        folder, so SQL such as ``SELECT * FROM gold.fact_sales`` reads the
+        newest finished version. Re-registering after a refresh repoints
+        them; dropping an external table's entry never touches its files. A
+        managed table of the same name is left alone and reported as an
+        error. Returns the registered names.
+        """
+        spark = self.spark
+        names = []
+        for layer in LAYERS:
+            tables = self.tables(layer)
+            if not tables:
+                continue
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`")
+            for name in tables:
+                qualified = f"`{layer}`.`{name}`"
+                if spark.catalog.tableExists(f"{layer}.{name}"):
+                    existing = spark.catalog.getTable(f"{layer}.{name}")
+                    if (existing.tableType or "").upper() != "EXTERNAL":
+                        raise RuntimeError(f"{layer}.{name} exists as a {existing.tableType} table; not replacing it")
+                    spark.sql(f"DROP TABLE {qualified}")
+                path = self.current_path(layer, name).replace("'", "\\'")
+                spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{path}'")
+                names.append(f"{layer}.{name}")
+        return names
+
     # -- append-only logs ---------------------------------------------------
     def append(self, df: DataFrame, name: str) -> None:
         """Append rows to the log table ``<root>/_logs/<name>``."""

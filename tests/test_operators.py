@@ -173,3 +173,16 @@ def test_block_of_copies_spreads_over_range_partitions(spark):
     folder = keyed.inputFiles()[0].rsplit("/", 1)[0]
     stored = spark.read.parquet(folder)
     assert stored.where("v = 'same'").select("_part").distinct().count() > 1
+
+
+def test_neighbour_values_window_and_sequence_agree(spark):
+    from tiermart.operators import neighbour_values
+
+    rows = [(i, "HOT", D(2020, 1, 1 + i % 28), i * 10) for i in range(120)]
+    rows += [(500 + i, f"k{i % 5}", D(2021, 1 + i % 12, 1), i) for i in range(40)] + [(900, None, None, 7), (901, None, D(2020, 5, 5), 8)]
+    df = spark.createDataFrame(rows, "id int, k string, s date, cost int").repartition(3)
+    for offset in (1, -1):
+        window = neighbour_values(df, ["k"], ["s", "id"], ["cost", "s"], offset, "_n_", max_group_rows=10**9)
+        sequence = neighbour_values(df, ["k"], ["s", "id"], ["cost", "s"], offset, "_n_", max_group_rows=10)
+        assert window.columns == sequence.columns
+        assert sorted(map(tuple, window.collect()), key=str) == sorted(map(tuple, sequence.collect()), key=str)

@@ -443,3 +443,8 @@ def order_fulfilment_lead_times(spark: SparkSession, source_dir: str) -> DataFra
 def customer_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customers per first-order month and how many order again in each later month."""
     return rp.customer_cohorts(star(spark, source_dir).fact_sales)
+
+
+def product_cost_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each product version's cost beside the previous version's cost."""
+    return vs.product_cost_history(star(spark, source_dir).silver["crm_prd_info"])

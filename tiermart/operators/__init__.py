@@ -27,7 +27,7 @@ from tiermart.operators.cleansing import (
     stamp_load_time,
     trim_columns,
 )
-from tiermart.operators.history import derive_validity, latest_per_key
+from tiermart.operators.history import derive_validity, latest_per_key, neighbour_values
 from tiermart.operators.joins import (
     broadcast_if_small,
     enrich,
@@ -64,6 +64,7 @@ __all__ = [
     "lookup",
     "materialize",
     "measure_by",
+    "neighbour_values",
     "rank_within",
     "resolve_keys",
     "star_join",

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiermart.functions import decode_codes, trim_spaces
-from tiermart.operators import broadcast_if_small, derive_validity, latest_per_key
+from tiermart.operators import broadcast_if_small, derive_validity, latest_per_key, neighbour_values
 from tiermart.plans.silver import CRM_GENDER, MARITAL_STATUS
 
 
@@ -60,3 +60,23 @@ def sales_with_version_at_order_date(sales: DataFrame, products: DataFrame) -> D
     return sales.join(versions, cond, "left").select(
         "sls_ord_num", "sls_prd_key", "sls_order_dt", "sls_sales", "prd_id", "cat_id", "prd_cost", "prd_line"
     )
+
+
+def product_cost_history(products: DataFrame) -> DataFrame:
+    """Each product version's cost next to the previous version's cost.
+
+    Versions of one product (category id and product code) are ordered by
+    start date, then id; the first version has no previous cost. The
+    previous version is found by :func:`~tiermart.operators.neighbour_values`,
+    so even a product with a huge number of versions is not handled by one
+    task.
+    """
+    cols = ["prd_id", "cat_id", "prd_key", "prd_nm", "prd_start_dt", "prd_cost"]
+    prev = neighbour_values(
+        products.select(*cols), ["cat_id", "prd_key"], ["prd_start_dt", "prd_id"], ["prd_cost"], -1, "_prev_"
+    )
+    return prev.select(
+        *cols,
+        F.col("_prev_prd_cost").alias("previous_cost"),
+        (F.col("prd_cost") - F.col("_prev_prd_cost")).alias("cost_change"),
+    )

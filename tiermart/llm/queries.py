@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiermart.llm import fertility, lang_id, line_dedup, tokens
+from tiermart.llm import fertility, lang_id, line_dedup, site_quality, tokens
 from tiermart.llm.storage import new_folder
 
 
@@ -52,3 +52,8 @@ def shared_line_removal(spark: SparkSession, source_dir: str) -> DataFrame:
     """Drop long lines that five documents or more share; give each document's counts and remaining text's digest."""
     kept = line_dedup.drop_repeated_lines(_table(spark, source_dir, "documents").select("doc_id", "text"))
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def site_aware_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quality and toxicity of every document from its text, its source and the source's part in its language."""
+    return site_quality.judge_quality(_table(spark, source_dir, "documents"), _table(spark, source_dir, "labels"))

@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiermart.llm import textblocks as tb
@@ -24,22 +24,22 @@ from tiermart.llm.token_codes import Codes, encode
 #: Ids that a segment holds before the next one begins; a longer document has a segment of its own.
 SEGMENT_TOKENS = 500_000
 
-SEGMENT_SCHEMA = "part int, seq int, n_tokens bigint, doc_ids array<bigint>, lengths array<bigint>, codes binary"
+SEGMENT_SCHEMA = "part int, before bigint, n_tokens bigint, doc_ids array<bigint>, lengths array<bigint>, codes binary"
 
 def _segments(tokenizer_path: str, end_id: int, segment_tokens: int):
     schema = pa.schema(
-        [("part", pa.int32()), ("seq", pa.int32()), ("n_tokens", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int64())), ("codes", pa.binary())]
+        [("part", pa.int32()), ("before", pa.int64()), ("n_tokens", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int64())), ("codes", pa.binary())]
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = letter_bpe(tokenizer_path)
-        part, seq = TaskContext.get().partitionId(), 0
+        part, before = TaskContext.get().partitionId(), 0
         doc_ids: list[int | None] = []
         lengths: list[int] = []
         ids: list[np.ndarray] = []
 
         def segment() -> pa.RecordBatch:
-            row = [part, seq, sum(lengths), doc_ids, lengths, encode(np.concatenate(ids))]
+            row = [part, before, sum(lengths), doc_ids, lengths, encode(np.concatenate(ids))]
             return pa.RecordBatch.from_arrays([pa.array([v], t.type) for v, t in zip(row, schema)], schema=schema)
 
         for batch in batches:
@@ -51,7 +51,7 @@ def _segments(tokenizer_path: str, end_id: int, segment_tokens: int):
                     ids += [found[a:b], np.array([end_id], dtype=np.uint32)]
                 if sum(lengths) >= segment_tokens:
                     yield segment()
-                    seq, doc_ids, lengths, ids = seq + 1, [], [], []
+                    before, doc_ids, lengths, ids = before + sum(lengths), [], [], []
         if doc_ids:
             yield segment()
 
@@ -85,9 +85,7 @@ def read_segments(spark: SparkSession, path: str) -> DataFrame:
         for r, b in zip(totals, before.tolist()):
             shifts[r["part"]] = b
         shift = F.element_at(F.lit(shifts).cast("array<bigint>"), F.col("part") + 1)
-    earlier = Window.partitionBy("part").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
-    places = segments.select("part", "seq", (shift + F.coalesce(F.sum("n_tokens").over(earlier), F.lit(0))).alias("start"))
-    return segments.join(places, ["part", "seq"])
+    return segments.withColumn("start", shift + F.col("before"))
 
 
 def _documents(digest: bool):

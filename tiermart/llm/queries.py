@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiermart.llm import fertility, lang_id, line_dedup, site_quality, tokens
+from tiermart.llm import fertility, lang_id, line_dedup, mixing, site_quality, tokens
 from tiermart.llm.storage import new_folder
 
 
@@ -57,3 +57,18 @@ def shared_line_removal(spark: SparkSession, source_dir: str) -> DataFrame:
 def site_aware_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quality and toxicity of every document from its text, its source and the source's part in its language."""
     return site_quality.judge_quality(_table(spark, source_dir, "documents"), _table(spark, source_dir, "labels"))
+
+
+def _quality_domains(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Labelled documents by domain: toxic, high or low quality."""
+    domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 1, "high").when(F.col("quality") == 0, "low")
+    return _table(spark, source_dir, "labels").select("doc_id", domain.alias("domain"))
+
+
+#: Wanted shares of the tokens of a training corpus.
+MIX = {"high": 0.95, "low": 0.05, "toxic": 0.0}
+
+
+def quality_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rates at which all documents together meet the wanted shares of high, low and toxic text."""
+    return mixing.mix_to_targets(_table(spark, source_dir, "documents"), _quality_domains(spark, source_dir), MIX)

@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiermart.llm import fertility, lang_id, line_dedup, mixing, site_quality, tokens
+from tiermart.llm import fertility, lang_id, line_dedup, mixing, similarity_join, site_quality, tokens
 from tiermart.llm.storage import new_folder
 
 
@@ -72,3 +72,8 @@ MIX = {"high": 0.95, "low": 0.05, "toxic": 0.0}
 def quality_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rates at which all documents together meet the wanted shares of high, low and toxic text."""
     return mixing.mix_to_targets(_table(spark, source_dir, "documents"), _quality_domains(spark, source_dir), MIX)
+
+
+def similar_document_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Group all documents that share three quarters of their 5-word shingles, directly or through others."""
+    return similarity_join.SimilarityJoin(_table(spark, source_dir, "documents")).groups()

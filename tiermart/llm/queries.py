@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiermart.llm import fertility, lang_id, line_dedup, mixing, similarity_join, site_quality, tokens
+from tiermart.llm import decontaminate, fertility, lang_id, line_dedup, mixing, similarity_join, site_quality, tokens
 from tiermart.llm.storage import new_folder
 
 
@@ -21,20 +21,20 @@ def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/{name}.parquet")
 
 
-def _tokenizer_file(name: str) -> str:
+def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def token_store_digests(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write all documents to a token store and read back each one's place, length and checksum."""
     path = new_folder(spark, "token-store")
-    tokens.write_token_store(_table(spark, source_dir, "documents"), path, _tokenizer_file("word_bpe_49k.json"))
+    tokens.write_token_store(_table(spark, source_dir, "documents"), path, tokenizer_file("word_bpe_49k.json"))
     return tokens.document_digests(spark, path)
 
 
 def text_quality_rules(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count words, symbols and repeats of every document and keep those that read like their language."""
-    return fertility.apply_quality_rules(_table(spark, source_dir, "documents"), _tokenizer_file("piece_bpe_32k.model"))
+    return fertility.apply_quality_rules(_table(spark, source_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
 
 
 def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -59,7 +59,7 @@ def site_aware_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     return site_quality.judge_quality(_table(spark, source_dir, "documents"), _table(spark, source_dir, "labels"))
 
 
-def _quality_domains(spark: SparkSession, source_dir: str) -> DataFrame:
+def quality_domains(spark: SparkSession, source_dir: str) -> DataFrame:
     """Labelled documents by domain: toxic, high or low quality."""
     domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 1, "high").when(F.col("quality") == 0, "low")
     return _table(spark, source_dir, "labels").select("doc_id", domain.alias("domain"))
@@ -71,9 +71,14 @@ MIX = {"high": 0.95, "low": 0.05, "toxic": 0.0}
 
 def quality_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rates at which all documents together meet the wanted shares of high, low and toxic text."""
-    return mixing.mix_to_targets(_table(spark, source_dir, "documents"), _quality_domains(spark, source_dir), MIX)
+    return mixing.mix_to_targets(_table(spark, source_dir, "documents"), quality_domains(spark, source_dir), MIX)
 
 
 def similar_document_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Group all documents that share three quarters of their 5-word shingles, directly or through others."""
     return similarity_join.SimilarityJoin(_table(spark, source_dir, "documents")).groups()
+
+
+def benchmark_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every benchmark item that a document holds, word for word or nearly so, and where."""
+    return decontaminate.find_benchmark_passages(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"))

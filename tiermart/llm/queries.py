@@ -65,8 +65,8 @@ def quality_domains(spark: SparkSession, source_dir: str) -> DataFrame:
     return _table(spark, source_dir, "labels").select("doc_id", domain.alias("domain"))
 
 
-#: Wanted shares of the tokens of a training corpus.
-MIX = {"high": 0.95, "low": 0.05, "toxic": 0.0}
+#: Wanted shares of the tokens of a training corpus. A little toxic text lets a model learn to tell it.
+MIX = {"high": 0.92, "low": 0.05, "toxic": 0.03}
 
 
 def quality_mix(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Text bytes handled at once; a single longer text makes a block of its own.
-BLOCK_BYTES = 2_000_000
+BLOCK_BYTES = 1_000_000
 
 _U64 = np.uint64
 _BASE = _U64(0x9E3779B97F4A7C15 | 1)

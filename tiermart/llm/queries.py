@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiermart.llm import decontaminate, fertility, lang_id, line_dedup, mixing, similarity_join, site_quality, tokens
+from tiermart.llm import decontaminate, fertility, lang_id, line_dedup, mixing, similarity_join, site_quality, substring_dedup, tokens
 from tiermart.llm.storage import new_folder
 
 
@@ -82,3 +82,9 @@ def similar_document_groups(spark: SparkSession, source_dir: str) -> DataFrame:
 def benchmark_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every benchmark item that a document holds, word for word or nearly so, and where."""
     return decontaminate.find_benchmark_passages(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"))
+
+
+def repeated_string_removal(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cut 50-byte strings that an earlier document has; give each document's counts and remaining bytes' digest."""
+    cut = substring_dedup.remove_repeated_strings(_table(spark, source_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

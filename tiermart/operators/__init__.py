@@ -29,7 +29,6 @@ from tiermart.operators.cleansing import (
 )
 from tiermart.operators.history import derive_validity, latest_per_key, neighbour_values
 from tiermart.operators.joins import (
-    broadcast_if_small,
     enrich,
     find_orphans,
     lookup,
@@ -46,7 +45,6 @@ __all__ = [
     "stamp_load_time",
     "trim_columns",
     "assign_surrogate_key",
-    "broadcast_if_small",
     "check_amount",
     "check_date_order",
     "check_date_range",

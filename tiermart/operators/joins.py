@@ -1,9 +1,9 @@
 """Dimension joins.
 
 Every join here is a left outer equi-join: unmatched rows stay with NULLs
-and repeated right-hand keys multiply rows. A right side is broadcast only
-after a bounded count proves it small; larger sides are left to a shuffled
-join, where adaptive execution splits skewed keys.
+and repeated right-hand keys multiply rows. Whether a right side is
+broadcast is left to Spark, which knows its size in bytes; in shuffled
+joins adaptive execution splits skewed keys.
 """
 
 from __future__ import annotations
@@ -13,52 +13,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-import weakref
 
-BROADCAST_ROW_LIMIT = 1_000_000
-
-# Row counts already known for materialised DataFrames (such as numbered
-# dimensions), so their broadcast check needs no extra Spark job.
-_KNOWN_ROWS: "weakref.WeakKeyDictionary[DataFrame, int]" = weakref.WeakKeyDictionary()
-
-
-def remember_row_count(df: DataFrame, rows: int) -> DataFrame:
-    """Record that ``df`` holds exactly ``rows`` rows; returns ``df``."""
-    _KNOWN_ROWS[df] = rows
-    return df
-
-
-def known_row_count(df: DataFrame) -> int | None:
-    return _KNOWN_ROWS.get(df)
-
-
-def _row_limit(df: DataFrame, max_rows: int | None) -> int:
-    if max_rows is not None:
-        return max_rows
-    return int(df.sparkSession.conf.get("spark.tiermart.broadcast.maxRows", str(BROADCAST_ROW_LIMIT)))
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int | None = None, rows: int | None = None) -> DataFrame:
-    """Hint a broadcast of ``df`` when it holds at most ``max_rows`` rows.
-
-    ``rows`` (or a count recorded with :func:`remember_row_count`) is used
-    when known, since a projection keeps the row count of its parent;
-    otherwise the check counts at most ``max_rows + 1`` rows, so it stays
-    cheap on a large input. Above the bound the plan is left to the
-    optimizer.
-    """
-    limit = _row_limit(df, max_rows)
-    if rows is None:
-        rows = known_row_count(df)
-    if rows is None:
-        rows = df.limit(limit + 1).count()
-    return F.broadcast(df) if rows <= limit else df
-
-
-def lookup(df: DataFrame, table: DataFrame, left_on: str, right_on: str, max_rows: int | None = None) -> DataFrame:
+def lookup(df: DataFrame, table: DataFrame, left_on: str, right_on: str) -> DataFrame:
     """Attach the columns of a lookup table; a miss leaves NULLs."""
-    right = broadcast_if_small(table, max_rows)
-    return df.join(right, df[left_on] == right[right_on], "left").drop(right[right_on])
+    return df.join(table, df[left_on] == table[right_on], "left").drop(table[right_on])
 
 
 def enrich(master: DataFrame, master_key: str, sources: Sequence[tuple[DataFrame, str]]) -> DataFrame:
@@ -76,7 +34,6 @@ def enrich(master: DataFrame, master_key: str, sources: Sequence[tuple[DataFrame
 def resolve_keys(
     fact: DataFrame,
     dims: Sequence[tuple[DataFrame, str, str, str]],
-    max_rows: int | None = None,
 ) -> DataFrame:
     """Swap natural keys for surrogate keys.
 
@@ -86,20 +43,18 @@ def resolve_keys(
     """
     out = fact
     for dim, natural, surrogate, fact_col in dims:
-        keys = broadcast_if_small(
-            dim.select(F.col(natural).alias("_nk"), F.col(surrogate)), max_rows, known_row_count(dim)
-        )
+        keys = dim.select(F.col(natural).alias("_nk"), F.col(surrogate))
         out = out.join(keys, out[fact_col] == keys["_nk"], "left").drop("_nk")
     return out
 
 
-def star_join(fact: DataFrame, dim: DataFrame, key: str, columns: Sequence[str], max_rows: int | None = None) -> DataFrame:
+def star_join(fact: DataFrame, dim: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """Attach dimension attributes to facts by surrogate key."""
-    attrs = broadcast_if_small(dim.select(F.col(key).alias("_sk"), *columns), max_rows, known_row_count(dim))
+    attrs = dim.select(F.col(key).alias("_sk"), *columns)
     return fact.join(attrs, fact[key] == attrs["_sk"], "left").drop("_sk")
 
 
-def find_orphans(fact: DataFrame, dims: Sequence[tuple[DataFrame, str]], max_rows: int | None = None) -> DataFrame:
+def find_orphans(fact: DataFrame, dims: Sequence[tuple[DataFrame, str]]) -> DataFrame:
     """Fact rows whose key is NULL or absent from its dimension, each once.
 
     ``dims`` holds ``(dimension, key)`` pairs; the fact carries the same
@@ -110,12 +65,9 @@ def find_orphans(fact: DataFrame, dims: Sequence[tuple[DataFrame, str]], max_row
     flags: list[Column] = []
     for i, (dim, key) in enumerate(dims):
         marker = f"_known{i}"
-        # Distinct keys are never more than the dimension's rows.
-        known = broadcast_if_small(
+        known = (
             dim.select(F.col(key).alias(f"_k{i}")).where(F.col(f"_k{i}").isNotNull()).distinct()
-            .withColumn(marker, F.lit(True)),
-            max_rows,
-            known_row_count(dim),
+            .withColumn(marker, F.lit(True))
         )
         out = out.join(known, out[key] == known[f"_k{i}"], "left").drop(f"_k{i}")
         flags.append(F.col(marker).isNull())

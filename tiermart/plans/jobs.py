@@ -65,7 +65,7 @@ def _audited(run: Run, layer: str, name: str, load: Callable[[], int]) -> int:
 
 
 def _append_audit(run: Run, layer, name, status, seconds, rows, error) -> None:
-    row = [(run.run_id, layer, name, status, float(max(seconds, 0.0)), rows, error[:4000] if error else None)]
+    row = [(run.run_id, layer, name, status, float(max(seconds, 0.0)), rows, error)]
     # Appends into one folder must not overlap, so concurrent loads take turns.
     with run._audit_lock:
         run.warehouse.append(run.spark.createDataFrame(row, AUDIT_SCHEMA).coalesce(1), AUDIT_LOG)

@@ -405,7 +405,9 @@ def yearly_product_performance(fact: DataFrame, products: DataFrame) -> DataFram
     by_name = Window.partitionBy("product_name")
     by_year = by_name.orderBy("order_year")
     avg_sales = F.call_function("div", F.sum("current_sales").over(by_name), F.count("current_sales").over(by_name))
-    prev = F.lag("current_sales").over(by_year)
+    # The last year with sales is the previous year only if none lies between.
+    adjoining = F.lag("order_year").over(by_year) == F.col("order_year") - 1
+    prev = F.when(adjoining, F.lag("current_sales").over(by_year))
     return yearly.select(
         F.col("order_year").cast("int").alias("order_year"),
         "product_name",

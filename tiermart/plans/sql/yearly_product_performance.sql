@@ -14,7 +14,8 @@ FROM (
     SELECT *,
            sum(current_sales) OVER (PARTITION BY product_name) // count(current_sales) OVER (PARTITION BY product_name)
                AS avg_sales,
-           lag(current_sales) OVER (PARTITION BY product_name ORDER BY order_year) AS py_sales
+           CASE WHEN lag(order_year) OVER (PARTITION BY product_name ORDER BY order_year) = order_year - 1
+                THEN lag(current_sales) OVER (PARTITION BY product_name ORDER BY order_year) END AS py_sales
     FROM (
         SELECT year(f.order_date) AS order_year, p.product_name, CAST(sum(f.sales_amount) AS BIGINT) AS current_sales
         FROM fact_sales f LEFT JOIN dim_products p ON p.product_key = f.product_key

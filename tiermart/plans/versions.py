@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiermart.functions import decode_codes, trim_spaces
-from tiermart.operators import broadcast_if_small, derive_validity, latest_per_key, neighbour_values
+from tiermart.operators import derive_validity, latest_per_key, neighbour_values
 from tiermart.plans.silver import CRM_GENDER, MARITAL_STATUS
 
 
@@ -41,7 +41,7 @@ def sales_with_version_at_order_date(sales: DataFrame, products: DataFrame) -> D
     An equi-join on the product code with the validity range as an extra
     join condition; a line with no valid version is kept once with NULLs.
     """
-    versions = broadcast_if_small(
+    versions = (
         products.select(
             F.col("prd_key").alias("_code"),
             F.col("prd_start_dt").alias("_from"),

@@ -54,6 +54,8 @@ def read_typed_csv(spark: SparkSession, path: str, schema: StructType) -> DataFr
         .option("ignoreTrailingWhiteSpace", False)
         # An unquoted empty field is NULL; a quoted one ("") is the empty string.
         .option("nullValue", UNQUOTED_EMPTY)
+        # A quote inside a quoted field is written twice.
+        .option("escape", '"')
         .csv(path)
     )
 
@@ -66,5 +68,6 @@ def read_inferred_csv(spark: SparkSession, uri: str) -> DataFrame:
         .option("inferSchema", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        .option("escape", '"')
         .csv(uri)
     )

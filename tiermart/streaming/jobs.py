@@ -20,13 +20,15 @@ from tiermart.sources import BRONZE_SCHEMAS, Warehouse
 from tiermart.operators import latest_per_key, star_join
 
 
-def read_feed_stream(spark: SparkSession, path: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Read the Parquet files at ``path`` (a folder or a glob) as a stream of feed ``name``."""
-    return (
-        spark.readStream.schema(BRONZE_SCHEMAS[name])
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(path)
-    )
+def read_feed_stream(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read the Parquet files at ``path`` (a folder or a glob) as a stream of feed ``name``.
+
+    A micro-batch takes all files that have arrived, or ``max_files_per_trigger`` of them.
+    """
+    stream = spark.readStream.schema(BRONZE_SCHEMAS[name])
+    if max_files_per_trigger is not None:
+        stream = stream.option("maxFilesPerTrigger", max_files_per_trigger)
+    return stream.parquet(path)
 
 
 def _version(batch_id: int) -> str:

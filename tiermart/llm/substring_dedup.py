@@ -196,7 +196,7 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
     around = found.where(F.col("gram").isNull()).select("doc_id", F.greatest(F.col("position") - REACH, F.lit(0)).alias("begin"), (F.col("position") + LENGTH).alias("end"))
     asked = found.where(F.col("gram").isNotNull()).groupBy("doc_id").agg(F.collect_list(F.struct("position", "gram")).alias("asked"))
     pieces = named.join(asked, "doc_id").select("doc_id", "text", "asked").mapInArrow(_cut_pieces, "gram bigint, doc_id bigint, begin bigint, piece binary")
-    edges = pieces.groupBy(F.pmod("gram", F.lit(ranges)).alias("range")).applyInArrow(_refine, "doc_id bigint, begin bigint, end bigint")
+    edges = pieces.groupBy(F.pmod("gram", F.lit(8 * ranges)).alias("range")).applyInArrow(_refine, "doc_id bigint, begin bigint, end bigint")
     cuts = around.union(edges).groupBy("doc_id").agg(F.collect_list(F.struct("begin", "end")).alias("cuts")).withColumnRenamed("doc_id", "_doc_id")
     marked = texts.join(cuts, F.col("doc_id") == F.col("_doc_id"), "left").select("doc_id", "text", F.octet_length("text").cast("bigint").alias("n_bytes"), "cuts")
     return marked.mapInArrow(_remove, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")

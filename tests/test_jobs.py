@@ -10,6 +10,7 @@ from tests.conftest import data_root
 from tiermart.plans import jobs
 from tiermart.plans.quality import QualityGateError
 from tiermart.sources import FEED_NAMES, Warehouse, read_feed_tables
+from tiermart.sources.warehouse import new_run_id
 
 AS_OF = dt.date(2026, 1, 1)
 
@@ -98,6 +99,35 @@ def test_failed_silver_gate_keeps_previous_gold(spark, clean_feeds, scratch):
         assert rows_without_stamp(wh.read_table("gold", n)) == gold_before[n]
 
 
+@pytest.mark.parametrize("last", jobs.GOLD_TABLES)
+def test_stopped_gold_load_keeps_the_previous_star(spark, clean_feeds, scratch, monkeypatch, last):
+    wh = Warehouse(spark, scratch)
+    run = jobs.Run(wh, AS_OF)
+    jobs.load_bronze(run, clean_feeds)
+    jobs.load_silver(run)
+    jobs.load_gold(run)
+    before = {n: rows_without_stamp(df) for n, df in jobs.gold_tables(wh).items()}
+    customers = wh.read_table("bronze", "crm_cust_info")
+    wh.replace_table(customers.where("cst_id % 2 = 0"), "bronze", "crm_cust_info", new_run_id())
+    jobs.load_silver(jobs.Run(wh, AS_OF))
+    stage = wh.stage_table
+
+    def stop_after(df, layer, name, set_id):
+        out = stage(df, layer, name, set_id)
+        if name == last:
+            raise RuntimeError("stopped")
+        return out
+
+    monkeypatch.setattr(wh, "stage_table", stop_after)
+    with pytest.raises(RuntimeError, match="stopped"):
+        jobs.load_gold(run)
+    for reader in (wh, Warehouse(spark, scratch)):
+        assert {n: rows_without_stamp(df) for n, df in jobs.gold_tables(reader).items()} == before
+    monkeypatch.undo()
+    jobs.load_gold(run)
+    assert wh.read_table("gold", "dim_customers").count() < len(before["dim_customers"])
+
+
 def test_gold_as_views(spark, clean_feeds, scratch):
     run = jobs.Run(Warehouse(spark, scratch), AS_OF)
     jobs.load_bronze(run, clean_feeds)

@@ -17,6 +17,8 @@ from tiermart.operators import (
     resolve_keys,
 )
 from tiermart.plans import silver as sv
+from tiermart.plans.reports import order_fulfilment_lead_times
+from tiermart.plans.versions import product_cost_history
 
 D = dt.date
 
@@ -156,13 +158,14 @@ def test_reload_table_casts_to_declared_types(spark, scratch):
     assert wh.read_table("bronze", "t").schema == schema
 
 
-def test_validity_by_sequence_matches_window(spark):
+def test_validity_equals_lead_over_all_versions(spark):
     rows = [(i, "HOT", D(2020, 1, 1 + i % 28)) for i in range(200)] + [(1000 + i, f"k{i % 7}", D(2021, 1 + i % 12, 1)) for i in range(60)]
     rows += [(2000, None, D(2022, 1, 1)), (2001, None, D(2023, 1, 1)), (2002, "solo", None)]
     df = spark.createDataFrame(rows, "id int, k string, s date").repartition(4)
-    window = derive_validity(df, ["k"], "s", "e", ["id"], max_group_rows=10**9)
-    sequence = derive_validity(df, ["k"], "s", "e", ["id"], max_group_rows=10)
-    assert sorted(map(tuple, window.collect()), key=str) == sorted(map(tuple, sequence.collect()), key=str)
+    versions = Window.partitionBy("k").orderBy(F.col("s").asc_nulls_first(), "id")
+    expected = df.withColumn("e", F.date_sub(F.lead("s").over(versions), 1))
+    found = derive_validity(df, ["k"], "s", "e", ["id"])
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
 
 
 def test_block_of_copies_spreads_over_range_partitions(spark):
@@ -175,14 +178,18 @@ def test_block_of_copies_spreads_over_range_partitions(spark):
     assert stored.where("v = 'same'").select("_part").distinct().count() > 1
 
 
-def test_neighbour_values_window_and_sequence_agree(spark):
-    from tiermart.operators import neighbour_values
+def test_cost_change_is_unknown_next_to_an_unknown_cost(spark):
+    rows = [(1, 500, D(2020, 1, 1)), (2, None, D(2021, 1, 1)), (3, 500, D(2022, 1, 1)), (4, 650, D(2023, 1, 1))]
+    raw = spark.createDataFrame(
+        [(i, "AC-HE-X1", "helmet", cost, "M", start) for i, cost, start in rows],
+        "prd_id bigint, prd_key string, prd_nm string, prd_cost int, prd_line string, prd_start_dt date",
+    )
+    out = {r.prd_id: (r.prd_cost, r.previous_cost, r.cost_change) for r in product_cost_history(raw).collect()}
+    assert out == {1: (500, None, None), 2: (None, 500, None), 3: (500, None, None), 4: (650, 500, 150)}
+
 
-    rows = [(i, "HOT", D(2020, 1, 1 + i % 28), i * 10) for i in range(120)]
-    rows += [(500 + i, f"k{i % 5}", D(2021, 1 + i % 12, 1), i) for i in range(40)] + [(900, None, None, 7), (901, None, D(2020, 5, 5), 8)]
-    df = spark.createDataFrame(rows, "id int, k string, s date, cost int").repartition(3)
-    for offset in (1, -1):
-        window = neighbour_values(df, ["k"], ["s", "id"], ["cost", "s"], offset, "_n_", max_group_rows=10**9)
-        sequence = neighbour_values(df, ["k"], ["s", "id"], ["cost", "s"], offset, "_n_", max_group_rows=10)
-        assert window.columns == sequence.columns
-        assert sorted(map(tuple, window.collect()), key=str) == sorted(map(tuple, sequence.collect()), key=str)
+def test_due_dates_in_the_far_future_do_not_count(spark):
+    o = D(2024, 5, 1)
+    rows = [(o, D(2024, 5, 4), D(2024, 5, 11)), (o, D(2024, 5, 15), D(2024, 5, 14)), (o, D(2024, 5, 2), D(2061, 5, 1)), (o, None, None)]
+    fact = spark.createDataFrame(rows, "order_date date, shipping_date date, due_date date")
+    assert [tuple(r) for r in order_fulfilment_lead_times(fact).collect()] == [(o, 4, 6.0, 14, 11.5, 1, 1)]

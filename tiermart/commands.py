@@ -94,39 +94,39 @@ def fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def distinct_categories(spark: SparkSession, source_dir: str) -> DataFrame:
-    return rp.distinct_categories(star(spark, source_dir).dim_products)
+    return rp.distinct_categories(star(spark, source_dir).products)
 
 
 def distinct_countries(spark: SparkSession, source_dir: str) -> DataFrame:
-    return rp.distinct_countries(star(spark, source_dir).dim_customers)
+    return rp.distinct_countries(star(spark, source_dir).customers)
 
 
 def product_hierarchy(spark: SparkSession, source_dir: str) -> DataFrame:
-    return rp.product_hierarchy(star(spark, source_dir).dim_products)
+    return rp.product_hierarchy(star(spark, source_dir).products)
 
 
 def product_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return rp.product_counts(star(spark, source_dir).dim_products)
+    return rp.product_counts(star(spark, source_dir).products)
 
 
 def customer_age_range(spark: SparkSession, source_dir: str) -> DataFrame:
-    return rp.customer_age_range(star(spark, source_dir).dim_customers, run_date(spark))
+    return rp.customer_age_range(star(spark, source_dir).customers, run_date(spark))
 
 
 def customers_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
-    return rp.customers_by_country(star(spark, source_dir).dim_customers)
+    return rp.customers_by_country(star(spark, source_dir).customers)
 
 
 def customers_by_gender(spark: SparkSession, source_dir: str) -> DataFrame:
-    return rp.customers_by_gender(star(spark, source_dir).dim_customers)
+    return rp.customers_by_gender(star(spark, source_dir).customers)
 
 
 def products_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
-    return rp.products_by_category(star(spark, source_dir).dim_products)
+    return rp.products_by_category(star(spark, source_dir).products)
 
 
 def avg_cost_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
-    return rp.avg_cost_by_category(star(spark, source_dir).dim_products)
+    return rp.avg_cost_by_category(star(spark, source_dir).products)
 
 
 def order_date_range(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -447,4 +447,4 @@ def customer_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def product_cost_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each product version's cost beside the previous version's cost."""
-    return vs.product_cost_history(star(spark, source_dir).silver["crm_prd_info"])
+    return vs.product_cost_history(star(spark, source_dir).bronze["crm_prd_info"])

@@ -36,92 +36,24 @@ def latest_per_key(
     return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
-MAX_WINDOW_GROUP_ROWS = 5_000_000
-
-
-def _group_limit(df: DataFrame, max_group_rows: int | None) -> int:
-    if max_group_rows is not None:
-        return max_group_rows
-    return int(df.sparkSession.conf.get("spark.tiermart.window.maxGroupRows", str(MAX_WINDOW_GROUP_ROWS)))
-
-
-def _has_oversized_group(df: DataFrame, keys: Sequence[str], limit: int) -> bool:
-    # A table no larger than the limit cannot hold a larger key group; only
-    # a bigger table pays for the grouped count.
-    if df.limit(limit + 1).count() <= limit:
-        return False
-    biggest = df.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
-    return biggest > limit
-
-
-def neighbour_values(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    columns: Sequence[str],
-    offset: int,
-    prefix: str,
-    max_group_rows: int | None = None,
-) -> DataFrame:
-    """Add ``<prefix><column>`` holding each row's neighbour within its key.
-
-    Rows of a key are ordered by ``order`` (NULLs first); ``offset`` 1 takes
-    the next row (``lead``), -1 the previous one (``lag``); a row without
-    such a neighbour gets NULLs. NULL keys form one key, as in a window.
-
-    A window handles each key in one task. When a key holds more than
-    ``max_group_rows`` rows (session setting
-    ``spark.tiermart.window.maxGroupRows``, default 5,000,000) the rows are
-    instead numbered in one dense global order and each row is joined to
-    the row numbered ``offset`` away, a one-to-one join no key can skew.
-    """
-    if offset not in (1, -1):
-        raise ValueError("offset must be 1 or -1")
-    if _has_oversized_group(df, keys, _group_limit(df, max_group_rows)):
-        return _neighbours_by_sequence(df, list(keys), list(order), list(columns), offset, prefix)
-    w = Window.partitionBy(*keys).orderBy(*[F.col(o).asc_nulls_first() for o in order])
-    pick = F.lead if offset == 1 else F.lag
-    return df.select(*df.columns, *[pick(F.col(c)).over(w).alias(prefix + c) for c in columns])
-
-
-def _neighbours_by_sequence(
-    df: DataFrame, keys: list[str], order: list[str], columns: list[str], offset: int, prefix: str
-) -> DataFrame:
-    from tiermart.operators.keys import assign_surrogate_key
-
-    numbered = assign_surrogate_key(df, [*keys, *order], "_seq")
-    other = numbered.select(
-        (F.col("_seq") - offset).alias("_at"),
-        *[F.col(k).alias(f"_key_{i}") for i, k in enumerate(keys)],
-        *[F.col(c).alias(prefix + c) for c in columns],
-    )
-    same_key = F.lit(True)
-    for i, k in enumerate(keys):
-        same_key = same_key & numbered[k].eqNullSafe(other[f"_key_{i}"])
-    joined = numbered.join(other, (numbered["_seq"] == other["_at"]) & same_key, "left")
-    return joined.select(*[numbered[c] for c in df.columns], *[other[prefix + c] for c in columns])
-
-
-def derive_validity(
-    df: DataFrame,
-    keys: Sequence[Column | str],
-    start: Column | str,
-    end_name: str,
-    tiebreak: Sequence[Column | str] = (),
-    max_group_rows: int | None = None,
-) -> DataFrame:
+def derive_validity(df: DataFrame, keys: Sequence[str], start: str, end_name: str, tiebreak: Sequence[str] = ()) -> DataFrame:
     """Add ``end_name``: the day before the next version's start within the key.
 
     Versions are ordered by ``start`` (NULLs first), then ``tiebreak``; the
-    last version of each key gets a NULL end, meaning it is current. The
-    next version is found by :func:`neighbour_values`, which switches to a
-    skew-proof sequence join for oversized keys.
+    last version of each key gets a NULL end, meaning it is current. NULL
+    keys form one key. The next start is looked up among the key's distinct
+    dates, so repeated versions do not add to the rows that one task orders.
     """
-    names = [k for k in keys if isinstance(k, str)]
-    if len(names) == len(keys) and isinstance(start, str) and all(isinstance(t, str) for t in tiebreak):
-        nxt = neighbour_values(df, names, [start, *tiebreak], [start], 1, "_next_", max_group_rows)
-        return nxt.select(*df.columns, F.date_sub(F.col("_next_" + start), 1).alias(end_name))
-    w = Window.partitionBy(*[_c(k) for k in keys]).orderBy(
-        _c(start).asc_nulls_first(), *[_c(t).asc_nulls_first() for t in tiebreak]
+    later = Window.partitionBy(*keys).orderBy(F.col(start).asc_nulls_first())
+    dates = df.select(*keys, start).distinct().select(
+        *[F.col(k).alias(f"_key_{i}") for i, k in enumerate(keys)],
+        F.col(start).alias("_date"),
+        F.lead(start).over(later).alias("_next_date"),
     )
-    return df.withColumn(end_name, F.date_sub(F.lead(_c(start)).over(w), 1))
+    same_day = Window.partitionBy(*keys, start).orderBy(*[F.col(t).desc_nulls_last() for t in tiebreak or [start]])
+    ranked = df.withColumn("_from_last", F.row_number().over(same_day))
+    match = F.col(start).eqNullSafe(F.col("_date"))
+    for i, k in enumerate(keys):
+        match = match & F.col(k).eqNullSafe(F.col(f"_key_{i}"))
+    following = F.when(F.col("_from_last") == 1, F.col("_next_date")).otherwise(F.col(start))
+    return ranked.join(dates, match, "left").select(*df.columns, F.date_sub(following, 1).alias(end_name))

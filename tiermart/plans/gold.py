@@ -34,8 +34,8 @@ PRODUCT_COLUMNS = {
 }
 
 
-def dim_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
-    """One row per CRM customer and matching ERP rows, keyed 1..N by customer id.
+def conformed_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
+    """One row per CRM customer and matching ERP rows, without a surrogate key.
 
     Demographics and locations join on the customer number; repeated ERP
     ids multiply rows, a missing match leaves NULLs. CRM gender wins unless
@@ -44,7 +44,7 @@ def dim_customers(customers: DataFrame, demographics: DataFrame, locations: Data
     d = demographics.select(F.col("cid").alias("_d_cid"), "bdate", F.col("gen").alias("_erp_gen"))
     loc = locations.select(F.col("cid").alias("_l_cid"), "cntry")
     joined = enrich(customers, "cst_key", [(d, "_d_cid"), (loc, "_l_cid")])
-    conformed = joined.select(
+    return joined.select(
         F.col("cst_id").alias("customer_id"),
         F.col("cst_key").alias("customer_number"),
         F.col("cst_firstname").alias("first_name"),
@@ -55,16 +55,24 @@ def dim_customers(customers: DataFrame, demographics: DataFrame, locations: Data
         F.col("bdate").alias("birthdate"),
         F.col("cst_create_date").alias("create_date"),
     )
-    return assign_surrogate_key(conformed, ["customer_id"], "customer_key")
 
 
-def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
-    """Current product versions with category attributes, keyed by start date and number."""
+def dim_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
+    """The conformed customers keyed 1..N by customer id."""
+    return assign_surrogate_key(conformed_customers(customers, demographics, locations), ["customer_id"], "customer_key")
+
+
+def conformed_products(products: DataFrame, categories: DataFrame) -> DataFrame:
+    """Current product versions with category attributes, without a surrogate key."""
     current = current_versions(products, "prd_end_dt")
     cats = categories.select(F.col("id").alias("_cat_id"), "cat", "subcat", "maintenance")
     joined = lookup(current, cats, "cat_id", "_cat_id")
-    conformed = conform_columns(joined, PRODUCT_COLUMNS)
-    return assign_surrogate_key(conformed, ["start_date", "product_number"], "product_key")
+    return conform_columns(joined, PRODUCT_COLUMNS)
+
+
+def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
+    """The conformed products keyed by start date and number."""
+    return assign_surrogate_key(conformed_products(products, categories), ["start_date", "product_number"], "product_key")
 
 
 def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
@@ -109,6 +117,17 @@ class Star:
     def silver(self) -> dict[str, DataFrame]:
         return sv.build_silver(self.bronze, self.as_of)
 
+    @cached_property
+    def customers(self) -> DataFrame:
+        """Customers for reports that show no key: nothing is numbered or written."""
+        s = self.silver
+        return conformed_customers(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"])
+
+    @cached_property
+    def products(self) -> DataFrame:
+        """Products for reports that show no key: nothing is numbered or written."""
+        return conformed_products(self.silver["crm_prd_info"], self.silver["erp_px_cat_g1v2"])
+
     @cached_property
     def dim_customers(self) -> DataFrame:
         s = self.silver
@@ -140,8 +159,6 @@ class StoredStar:
         names = list(sv.SILVER_MODELS)
         return cls(
             silver={n: warehouse.read_table("silver", n).drop("dwh_create_date") for n in names},
-            dim_customers=warehouse.read_table("gold", "dim_customers"),
-            dim_products=warehouse.read_table("gold", "dim_products"),
-            fact_sales=warehouse.read_table("gold", "fact_sales"),
+            **warehouse.read_set("gold", ("dim_customers", "dim_products", "fact_sales")),
             as_of=as_of,
         )

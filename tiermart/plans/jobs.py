@@ -157,37 +157,34 @@ def load_silver(run: Run) -> DataFrame:
 
 
 def load_gold(run: Run, materialize: bool = True) -> DataFrame:
-    """Publish dim_customers and dim_products, then fact_sales.
+    """Build dim_customers, dim_products and fact_sales and publish all three at once.
 
-    Stored mode writes the dimensions, reads them back and resolves the
-    fact's keys against the stored rows, so fact and dimensions always come
-    from the same run. View mode publishes the numbered dimensions and the
-    fact as session views. Returns ``(table_name, row_count)``.
+    Stored mode resolves the fact's keys against the stored dimension rows.
+    Readers see the previous star schema until the new one is complete, so a
+    load that stops half-way changes nothing. View mode publishes session
+    views. Returns ``(table_name, row_count)``.
     """
-    s = silver_tables(run.warehouse)
-    dims = {
-        "dim_customers": gd.dim_customers(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"]),
-        "dim_products": gd.dim_products(s["crm_prd_info"], s["erp_px_cat_g1v2"]),
-    }
-    out = []
-    wh = run.warehouse
-    for name, df in dims.items():
-        if materialize:
-            out.append((name, wh.replace_table(df, "gold", name, run.run_id)))
-        else:
-            wh.publish_view(df, "gold", name)
-            out.append((name, df.count()))
-    fact = gd.fact_sales(s["crm_sales_details"], wh.read_table("gold", "dim_products"), wh.read_table("gold", "dim_customers"))
+    wh, set_id, counts = run.warehouse, new_run_id(), []
+    s = silver_tables(wh)
+
+    def build(name: str, df: DataFrame) -> DataFrame:
+        table, rows = wh.stage_table(df, "gold", name, set_id) if materialize else (df, df.count())
+        counts.append((name, rows))
+        return table
+
+    customers = build("dim_customers", gd.dim_customers(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"]))
+    products = build("dim_products", gd.dim_products(s["crm_prd_info"], s["erp_px_cat_g1v2"]))
+    fact = build("fact_sales", gd.fact_sales(s["crm_sales_details"], products, customers))
     if materialize:
-        out.append(("fact_sales", wh.replace_table(fact, "gold", "fact_sales", run.run_id)))
+        wh.publish_set("gold", GOLD_TABLES, set_id)
     else:
-        wh.publish_view(fact, "gold", "fact_sales")
-        out.append(("fact_sales", fact.count()))
-    return _counts(run.spark, out, "row_count")
+        for name, df in zip(GOLD_TABLES, (customers, products, fact)):
+            wh.publish_view(df, "gold", name)
+    return _counts(run.spark, counts, "row_count")
 
 
 def gold_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
-    return {n: warehouse.read_table("gold", n) for n in GOLD_TABLES}
+    return warehouse.read_set("gold", GOLD_TABLES)
 
 
 # ---- refresh --------------------------------------------------------------

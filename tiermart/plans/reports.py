@@ -464,16 +464,22 @@ def customer_segments(
     )
 
 
+#: Order systems never promise a delivery later than this.
+LAST_DUE_DATE = dt.date(2050, 1, 1)
+
+
 def order_fulfilment_lead_times(fact: DataFrame) -> DataFrame:
     """Days from order to shipping and to due date per order month.
 
     One row per month of order date (NULL for lines without one): lines,
     mean and largest days to ship, mean days to due date, and lines
     shipped after their due date. Lines missing a date are left out of the
-    measures that need it.
+    measures that need it. So are due dates after :data:`LAST_DUE_DATE`,
+    which are typing errors; ``implausible_due_dates`` counts them.
     """
+    plausible = F.col("due_date") <= F.lit(LAST_DUE_DATE)
     to_ship = F.datediff("shipping_date", "order_date")
-    to_due = F.datediff("due_date", "order_date")
+    to_due = F.when(plausible, F.datediff("due_date", "order_date"))
     return (
         fact.groupBy(F.trunc("order_date", "month").alias("order_month"))
         .agg(
@@ -482,6 +488,7 @@ def order_fulfilment_lead_times(fact: DataFrame) -> DataFrame:
             F.max(to_ship).alias("max_days_to_ship"),
             F.avg(to_due).alias("avg_days_to_due"),
             F.count_if(F.col("shipping_date") > F.col("due_date")).alias("late_lines"),
+            F.count_if(~plausible).alias("implausible_due_dates"),
         )
         .orderBy(F.col("order_month").asc_nulls_first())
     )

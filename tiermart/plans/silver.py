@@ -58,13 +58,14 @@ def clean_customers(raw: DataFrame) -> DataFrame:
     )
 
 
-def clean_products(raw: DataFrame) -> DataFrame:
+def clean_products(raw: DataFrame, missing_cost: int | None = 0) -> DataFrame:
     """Every product version with its key split and its validity rebuilt.
 
     ``cat_id`` is the 5-character category prefix with ``-`` as ``_``; the
     new ``prd_key`` is the raw key from character 7. The raw end date is
     ignored: a version ends the day before the next version of the same raw
-    key starts, and the latest version is open (NULL end).
+    key starts, and the latest version is open (NULL end). ``missing_cost``
+    stands for an unknown cost; None keeps it NULL.
     """
     dated = raw.withColumn("_start", to_calendar_date("prd_start_dt"))
     history = derive_validity(dated, ["prd_key"], "_start", "_end", tiebreak=["prd_id"])
@@ -74,7 +75,7 @@ def clean_products(raw: DataFrame) -> DataFrame:
         "cat_id",
         F.col("_code").alias("prd_key"),
         "prd_nm",
-        default_nulls("prd_cost", 0).cast("int").alias("prd_cost"),
+        F.coalesce("prd_cost", F.lit(missing_cost)).cast("int").alias("prd_cost"),
         decode_codes("prd_line", PRODUCT_LINE).alias("prd_line"),
         F.col("_start").alias("prd_start_dt"),
         F.col("_end").alias("prd_end_dt"),

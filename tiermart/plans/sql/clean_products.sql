@@ -1 +1 @@
-SELECT * FROM silver_products
+SELECT * EXCLUDE (known_cost) FROM silver_products

@@ -27,6 +27,7 @@ silver_products AS (
         replace(substring(prd_key, 1, 5), '-', '_') AS cat_id,
         substring(prd_key, 7, 1000000) AS prd_key,
         prd_nm,
+        prd_cost AS known_cost,
         coalesce(prd_cost, 0) AS prd_cost,
         CASE upper(trim(prd_line, ' '))
             WHEN 'M' THEN 'Mountain' WHEN 'R' THEN 'Road' WHEN 'S' THEN 'Other Sales' WHEN 'T' THEN 'Touring'

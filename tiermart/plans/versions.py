@@ -3,12 +3,12 @@ product version valid on their order date."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiermart.functions import decode_codes, trim_spaces
-from tiermart.operators import derive_validity, latest_per_key, neighbour_values
-from tiermart.plans.silver import CRM_GENDER, MARITAL_STATUS
+from tiermart.operators import derive_validity, latest_per_key
+from tiermart.plans.silver import CRM_GENDER, MARITAL_STATUS, clean_products
 
 
 def customer_versions(raw: DataFrame) -> DataFrame:
@@ -62,21 +62,18 @@ def sales_with_version_at_order_date(sales: DataFrame, products: DataFrame) -> D
     )
 
 
-def product_cost_history(products: DataFrame) -> DataFrame:
+def product_cost_history(raw: DataFrame) -> DataFrame:
     """Each product version's cost next to the previous version's cost.
 
     Versions of one product (category id and product code) are ordered by
-    start date, then id; the first version has no previous cost. The
-    previous version is found by :func:`~tiermart.operators.neighbour_values`,
-    so even a product with a huge number of versions is not handled by one
-    task.
+    start date, then id; the first version has no previous cost. Where
+    either cost is unknown, so is the change.
     """
-    cols = ["prd_id", "cat_id", "prd_key", "prd_nm", "prd_start_dt", "prd_cost"]
-    prev = neighbour_values(
-        products.select(*cols), ["cat_id", "prd_key"], ["prd_start_dt", "prd_id"], ["prd_cost"], -1, "_prev_"
-    )
-    return prev.select(
-        *cols,
-        F.col("_prev_prd_cost").alias("previous_cost"),
-        (F.col("prd_cost") - F.col("_prev_prd_cost")).alias("cost_change"),
+    products = clean_products(raw, missing_cost=None)
+    versions = Window.partitionBy("cat_id", "prd_key").orderBy(
+        F.col("prd_start_dt").asc_nulls_first(), F.col("prd_id").asc_nulls_first()
     )
+    previous = F.lag("prd_cost").over(versions)
+    return products.select(
+        "prd_id", "cat_id", "prd_key", "prd_nm", "prd_start_dt", "prd_cost", previous.alias("previous_cost")
+    ).withColumn("cost_change", F.col("prd_cost") - F.col("previous_cost"))

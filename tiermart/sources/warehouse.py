@@ -4,7 +4,9 @@ Each table lives under ``<root>/<layer>/<name>/`` and every load writes a
 new version folder ``run=<run_id>``. Spark's output committer marks a
 finished write with ``_SUCCESS``; readers take the newest finished version.
 So a failed or interrupted write never hides or damages the previous
-version, and a rerun simply publishes a newer one. Old versions are kept;
+version, and a rerun simply publishes a newer one. Tables that refer to each
+other are staged as ``set=<run_id>`` folders instead, which readers pass over
+until one marker file publishes them all. Old versions are kept;
 pruning them is a housekeeping decision left to the operator.
 
 Views are published in the Spark session as temporary views named
@@ -15,6 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +25,7 @@ from pyspark.sql.types import StructType
 
 LAYERS = ("bronze", "silver", "gold")
 _VERSION_PREFIX = "run="
+_SET_PREFIX = "set="
 
 
 def new_run_id() -> str:
@@ -68,19 +72,22 @@ class Warehouse:
     # -- tables -----------------------------------------------------------
     def versions(self, layer: str, name: str) -> list[str]:
         """Finished versions of a table, oldest first."""
-        folder = self._path(layer, name)
-        return [
-            d
-            for d in self._list_dirs(folder)
-            if d.startswith(_VERSION_PREFIX) and self._exists(f"{folder}/{d}/_SUCCESS")
-        ]
+        return [d for d in self._version_folders(layer, name) if self._finished(layer, name, d)]
+
+    def _version_folders(self, layer: str, name: str) -> list[str]:
+        found = [d for d in self._list_dirs(self._path(layer, name)) if d.startswith((_VERSION_PREFIX, _SET_PREFIX))]
+        return sorted(found, key=lambda d: d.split("=", 1)[1])
+
+    def _finished(self, layer: str, name: str, version: str) -> bool:
+        if version.startswith(_SET_PREFIX):
+            return self._exists(self._path("_sets", layer, version))
+        return self._exists(self._path(layer, name, version, "_SUCCESS"))
 
     def current_path(self, layer: str, name: str) -> str | None:
         """Folder of the newest finished version, looking from the newest back."""
-        folder = self._path(layer, name)
-        for d in reversed(self._list_dirs(folder)):
-            if d.startswith(_VERSION_PREFIX) and self._exists(f"{folder}/{d}/_SUCCESS"):
-                return f"{folder}/{d}"
+        for version in reversed(self._version_folders(layer, name)):
+            if self._finished(layer, name, version):
+                return self._path(layer, name, version)
         return None
 
     def tables(self, layer: str) -> list[str]:
@@ -94,14 +101,41 @@ class Warehouse:
         over the data is needed. Rewriting the same ``run_id`` replaces only
         that run's own unfinished or finished folder.
         """
+        rows = self._write(df, layer, name, f"{_VERSION_PREFIX}{run_id}")
+        self._views.pop((layer, name), None)
+        return rows
+
+    def _write(self, df: DataFrame, layer: str, name: str, version: str) -> int:
         if layer not in LAYERS:
             raise ValueError(f"unknown layer {layer!r}")
         obs = Observation(f"rows_{layer}_{name}_{uuid.uuid4().hex[:6]}")
         observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-        observed.write.mode("overwrite").parquet(self._path(layer, name, f"{_VERSION_PREFIX}{run_id}"))
-        self._views.pop((layer, name), None)
+        observed.write.mode("overwrite").parquet(self._path(layer, name, version))
         return int(obs.get["rows"])
 
+    def stage_table(self, df: DataFrame, layer: str, name: str, set_id: str) -> tuple[DataFrame, int]:
+        """Write ``df`` as a member of an unpublished set; return the stored table and its row count."""
+        version = f"{_SET_PREFIX}{set_id}"
+        rows = self._write(df, layer, name, version)
+        return self.spark.read.parquet(self._path(layer, name, version)), rows
+
+    def publish_set(self, layer: str, names: Sequence[str], set_id: str) -> None:
+        """Make all staged tables of a set current at once, by writing its marker file."""
+        marker, fs = self._fs(self._path("_sets", layer, f"{_SET_PREFIX}{set_id}"))
+        fs.create(marker, False).close()
+        for name in names:
+            self._views.pop((layer, name), None)
+
+    def read_set(self, layer: str, names: Sequence[str]) -> dict[str, DataFrame]:
+        """Tables that were published together, all from the same set."""
+        if any((layer, name) in self._views for name in names):
+            return {name: self.read_table(layer, name) for name in names}
+        current = self.current_path(layer, names[0])
+        if current is None:
+            raise LookupError(f"{layer}.{names[0]} has no finished version under {self.root}")
+        version = current.rsplit("/", 1)[1]
+        return {name: self.spark.read.parquet(self._path(layer, name, version)) for name in names}
+
     def reload_table(self, df: DataFrame, layer: str, name: str, schema: StructType, run_id: str) -> int:
         """Full refresh into a declared table: the table's column order and
         types win. Columns are picked by name and cast to the declared type;

@@ -38,8 +38,12 @@ def unseen_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out domains that exceed their share of the tokens; no document is used twice."""
-    rates = mixing.mix_to_targets(docs, queries.quality_domains(spark, sf_dir), queries.MIX, whole_domain="high")
+    """Thin out domains that exceed their share of the tokens; no document is used twice.
+
+    The domains are learnt from all labelled documents, as few low or toxic ones are left in ``docs``.
+    """
+    examples = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    rates = mixing.mix_to_targets(docs, queries.quality_domains(spark, sf_dir), queries.MIX, whole_domain="high", examples=examples)
     return _only(docs, rates.where(mixing.taken(F.col("doc_id"), F.col("rate"))))
 
 

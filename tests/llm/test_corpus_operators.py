@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tiermart.llm import (
     chat_format, decontaminate, fertility, lang_id, line_dedup, mixing, similarity_join, site_quality, substring_dedup, token_codes, tokens,
 )
@@ -183,6 +184,18 @@ def test_languages_and_quality_are_learnt(spark):
     assert shares["toxic"] / (shares["fine"] + shares["toxic"]) == pytest.approx(0.1, abs=0.01)
 
 
+def test_mixing_thins_out_domains_whose_examples_are_gone(spark, scratch):
+    rnd = random.Random(5)
+    words = ["".join(rnd.choices("abcdexyz", k=5)) for _ in range(300)]
+    rows = [(i, " ".join(rnd.choices(words, k=60) + ["dolt"] * (i % 4 == 0))) for i in range(800)]
+    spark.createDataFrame(rows, "doc_id bigint, text string").write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([(i, 1, int(i % 4 == 0)) for i in range(400)], "doc_id bigint, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    docs = spark.read.parquet(f"{scratch}/documents.parquet").where("doc_id >= 400 OR doc_id % 4 > 0")
+    kept = {r["doc_id"] for r in corpus_pipeline.mixed_documents(spark, docs, scratch).collect()}
+    assert {i for i in range(800) if i % 4} <= kept
+    assert sum(i % 4 == 0 for i in kept) < 50
+
+
 def test_empty_tables(spark):
     docs, labels = spark.createDataFrame([], SCHEMA), spark.createDataFrame([], "doc_id bigint, quality int, toxic int")
     results = [

@@ -143,15 +143,16 @@ def fit_rates(posteriors: DataFrame, targets: list[float], whole_domain: int | N
     return posteriors.withColumn("rate", _rate(steps))
 
 
-def mix_to_targets(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], whole_domain: str | None = None) -> DataFrame:
+def mix_to_targets(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], whole_domain: str | None = None, examples: DataFrame | None = None) -> DataFrame:
     """Rates at which the documents of ``docs`` (doc_id, text) meet ``targets`` (share per domain).
 
     ``labelled`` (doc_id, domain) names the domain of some documents; domains without a target
-    have target 0. Returns one row per input row: doc_id, tokens, ``domains`` (a map of
+    have target 0. The texts of the labelled documents are read from ``examples`` (doc_id, text),
+    which must be given when ``docs`` lacks some of them, or else from ``docs``. Returns one row per input row: doc_id, tokens, ``domains`` (a map of
     probabilities) and ``rate``. Null and empty texts have no tokens; their rate follows from the
     priors. Without labels every rate is 1.
     """
-    model = learn_domains(docs.select("doc_id", "text"), labelled)
+    model = learn_domains((docs if examples is None else examples).select("doc_id", "text"), labelled)
     if not model:
         return docs.select("doc_id", F.size(words_of(F.col("text"))).cast("bigint").alias("tokens"), F.create_map().cast("map<string,double>").alias("domains"), F.lit(1.0).alias("rate"))
     names = list(model)

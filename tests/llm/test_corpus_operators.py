@@ -10,6 +10,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -86,6 +87,28 @@ def test_repeated_strings_equal_direct_search(docs, rows):
     assert {r["doc_id"]: (r["n_removed"], bytes(r["kept"])) for r in found} == expected
 
 
+@pytest.mark.parametrize("most_pieces", [3, 100_000])
+def test_strings_of_common_phrases_equal_direct_search(spark, monkeypatch, most_pieces):
+    monkeypatch.setattr(substring_dedup, "MOST_PIECES", most_pieces)
+    rnd = random.Random(7)
+    phrase = "this phrase of more than fifty bytes stands in all of the texts"
+    rows = [(i, "".join(rnd.choices("abc ", k=rnd.randint(0, 40))) + phrase[i % 3 :] + "xyz"[i % 2 :] * (i % 30)) for i in range(1000)]
+    test_repeated_strings_equal_direct_search(spark.createDataFrame(rows, "doc_id bigint, text string").repartition(2), rows)
+
+
+def test_tasks_send_few_anchors_of_a_common_phrase():
+    rnd = random.Random(6)
+    phrase = "this phrase stands in all of the texts"
+    texts = ["".join(rnd.choices("abcdexyz ", k=60)) + phrase + "".join(rnd.choices("abcdexyz ", k=60)) for _ in range(3000)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(3000)), "text": texts})
+    compared = defaultdict(int)
+    for sent in substring_dedup._send(4)([batch]):
+        for target, blob in zip(sent["range"].to_pylist(), sent["packed"].to_pylist()):
+            for gram, n in Counter(np.frombuffer(blob, substring_dedup._ANCHOR)["gram"].tolist()).items():
+                compared[gram] += n * (target >= 0)
+    assert 0 < max(compared.values()) <= 200
+
+
 def test_shared_lines_stay_in_the_last_document_only(docs, rows):
     def key(line):
         return lowered(line.strip(" \t\n\x0b\f\r"))

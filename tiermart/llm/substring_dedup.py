@@ -8,6 +8,10 @@ Only where surroundings differ, at the edges of repeated passages, are the bytes
 compared. These pieces are ordered like a suffix array by bucket-pointer refinement: buckets of
 equal 8-grams are split by the buckets of later offsets, and each round uses the finer buckets of
 the last one, until a bucket holds equal strings of the full length.
+
+A phrase that very many documents hold, each with other text around it, has too many pieces for
+one task. Its strings are dealt out by their own hashes, and the smallest doc_id of each is
+found by partial sums. Likewise, each task settles what it can of a common anchor before it sends the rest.
 """
 
 from __future__ import annotations
@@ -28,6 +32,11 @@ GRAM = 16
 REACH = LENGTH - GRAM
 #: Anchors that one task compares at a time, and that a task gathers before it sends them.
 RANGE_ANCHORS = 1_000_000
+#: Surroundings of one gram that a task sends to be compared with those of other tasks. Two would
+#: do to show that they differ; the rest go straight to the comparison by bytes.
+SENT_AROUND = 100
+#: Pieces around one gram that one task compares. Strings of a gram with more are dealt out singly.
+MOST_PIECES = 100_000
 
 _U64 = np.uint64
 _ANCHOR = np.dtype([("gram", "<u8"), ("around", "<u8"), ("doc_id", "<i8"), ("position", "<i4")])
@@ -60,9 +69,45 @@ def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return chosen, grams[chosen], around
 
 
+def _by_surroundings(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """``rows`` in order of gram, surroundings and doc_id; for each its gram's number, whether it is
+    the first with its surroundings, and whether an earlier document has these."""
+    rows = rows[np.lexsort((rows["doc_id"], rows["around"], rows["gram"]))]
+    new_gram = np.ones(len(rows), dtype=bool)
+    new_gram[1:] = rows["gram"][1:] != rows["gram"][:-1]
+    new_around = new_gram.copy()
+    new_around[1:] |= rows["around"][1:] != rows["around"][:-1]
+    earliest = rows["doc_id"][np.flatnonzero(new_around)][np.cumsum(new_around) - 1]
+    return rows, np.cumsum(new_gram) - 1, new_around, rows["doc_id"] > earliest
+
+
+def split_common(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Anchors to compare with those of other tasks, and anchors of common grams that need no such
+    comparison: gram 0 where an earlier document has the surroundings, else to compare by bytes."""
+    order = np.argsort(rows["gram"], kind="stable")
+    gram = rows["gram"][order]
+    begins = np.flatnonzero(np.append(True, gram[1:] != gram[:-1]))
+    count = np.diff(np.append(begins, len(gram)))
+    common = np.repeat(count > SENT_AROUND, count)
+    if not common.any():
+        return rows, rows[:0]
+    several, number, new_around, settled = _by_surroundings(rows[order[common]])
+    place = np.cumsum(new_around)
+    place -= place[np.searchsorted(number, number)]
+    several["gram"][settled] = 0
+    decided = settled | (place >= SENT_AROUND)
+    return np.concatenate([rows[order[~common]], several[~decided]]), several[decided]
+
+
 def _send(ranges: int):
     def packed(rows: np.ndarray) -> pa.RecordBatch:
-        target = rows["gram"] // _U64(2) % _U64(ranges)
+        rows, decided = split_common(rows)
+        # Decided anchors have ranges of their own, below 0, which spread them by document.
+        target = np.concatenate([
+            (rows["gram"] // _U64(2) % _U64(ranges)).astype(np.int64),
+            -1 - (tb.mix(decided["doc_id"].astype(_U64)) % _U64(ranges)).astype(np.int64),
+        ])
+        rows = np.concatenate([rows, decided])
         order = np.argsort(target, kind="stable")
         names, begins = np.unique(target[order], return_index=True)
         rows = rows[order]
@@ -93,19 +138,17 @@ def _send(ranges: int):
 def _settle(table: pa.Table) -> pa.Table:
     """Anchors whose surroundings an earlier document has (null gram), and those to compare by bytes."""
     rows = np.frombuffer(b"".join(table.column("packed").to_pylist()), dtype=_ANCHOR)
+    if table.column("range")[0].as_py() < 0:
+        return _verdicts(rows, rows["gram"] == 0, rows["gram"] > 0)
     rows = rows[np.argsort(rows["gram"], kind="stable")]
     same = rows["gram"][1:] == rows["gram"][:-1]
     rows = rows[np.append(same, False) | np.insert(same, 0, False)]
-    rows = rows[np.lexsort((rows["doc_id"], rows["around"], rows["gram"]))]
-    new_gram = np.ones(len(rows), dtype=bool)
-    new_gram[1:] = rows["gram"][1:] != rows["gram"][:-1]
-    new_around = new_gram.copy()
-    new_around[1:] |= rows["around"][1:] != rows["around"][:-1]
-    group = np.cumsum(new_around) - 1
-    earliest = rows["doc_id"][np.flatnonzero(new_around)][group] if len(rows) else rows["doc_id"]
-    gram = np.cumsum(new_gram) - 1
-    settled = rows["doc_id"] > earliest
+    rows, gram, new_around, settled = _by_surroundings(rows)
     unsure = ~settled & (np.bincount(gram, new_around)[gram] > 1 if len(rows) else settled)
+    return _verdicts(rows, settled, unsure)
+
+
+def _verdicts(rows: np.ndarray, settled: np.ndarray, unsure: np.ndarray) -> pa.Table:
     chosen = settled | unsure
     grams = pa.array((rows["gram"] // _U64(2)).astype(np.int64)[chosen], mask=settled[chosen])
     return pa.table({"doc_id": rows["doc_id"][chosen], "position": rows["position"][chosen].astype(np.int64), "gram": grams})
@@ -136,6 +179,28 @@ def equal_strings(data: np.ndarray, length: int = LENGTH) -> np.ndarray:
     return bucket
 
 
+def _single_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hash and place of every string of :data:`LENGTH` bytes in the pieces."""
+    for batch in batches:
+        for block in tb.text_blocks(batch, "piece"):
+            data, offsets = tb.utf8(block.column("piece"))
+            at = np.arange(max(0, len(data) - LENGTH + 1))
+            piece = np.searchsorted(offsets, at, side="right") - 1
+            whole = at + LENGTH <= offsets[piece + 1]
+            at, piece = at[whole], piece[whole]
+            strings = tb.span_hashes(data, at, at + LENGTH, fold_case=False).view(np.int64)
+            begin = block.column("begin").to_numpy()[piece] + at - offsets[piece]
+            yield pa.RecordBatch.from_arrays([pa.array(strings), pa.array(block.column("doc_id").to_numpy()[piece]), pa.array(begin)], names=["string", "doc_id", "begin"])
+
+
+def _common_strings(pieces: DataFrame) -> DataFrame:
+    """Spans of the strings in ``pieces`` that an earlier document has, found without gathering pieces."""
+    strings = stored(pieces.mapInArrow(_single_strings, "string bigint, doc_id bigint, begin bigint"), "common-strings")
+    owners = strings.groupBy("string").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    repeated = strings.join(owners, "string").where(F.col("doc_id") > F.col("first"))
+    return repeated.select("doc_id", "begin", (F.col("begin") + LENGTH).alias("end"))
+
+
 _SPANS = {"doc_id": pa.int64(), "begin": pa.int64(), "end": pa.int64()}
 
 
@@ -196,6 +261,10 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
     around = found.where(F.col("gram").isNull()).select("doc_id", F.greatest(F.col("position") - REACH, F.lit(0)).alias("begin"), (F.col("position") + LENGTH).alias("end"))
     asked = found.where(F.col("gram").isNotNull()).groupBy("doc_id").agg(F.collect_list(F.struct("position", "gram")).alias("asked"))
     pieces = named.join(asked, "doc_id").select("doc_id", "text", "asked").mapInArrow(_cut_pieces, "gram bigint, doc_id bigint, begin bigint, piece binary")
+    common = [r["gram"] for r in found.where(F.col("gram").isNotNull()).groupBy("gram").count().where(F.col("count") > MOST_PIECES).select("gram").collect()]
+    if common:
+        around = around.union(_common_strings(pieces.where(F.col("gram").isin(common))))
+        pieces = pieces.where(~F.col("gram").isin(common))
     edges = pieces.groupBy(F.pmod("gram", F.lit(8 * ranges)).alias("range")).applyInArrow(_refine, "doc_id bigint, begin bigint, end bigint")
     cuts = around.union(edges).groupBy("doc_id").agg(F.collect_list(F.struct("begin", "end")).alias("cuts")).withColumnRenamed("doc_id", "_doc_id")
     marked = texts.join(cuts, F.col("doc_id") == F.col("_doc_id"), "left").select("doc_id", "text", F.octet_length("text").cast("bigint").alias("n_bytes"), "cuts")

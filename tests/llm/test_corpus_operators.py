@@ -184,6 +184,22 @@ def test_quality_counts(docs, rows):
         assert not (r["base_failed"] and r["kept"])
 
 
+def test_few_documents_of_a_script_are_kept(spark):
+    rnd = random.Random(8)
+    english = "the house stands near an old river where people often walk in summer and children play under green trees while boats pass slowly".split()
+    greek = "το σπίτι είναι κοντά στο παλιό ποτάμι όπου οι άνθρωποι περπατούν συχνά καλοκαίρι και τα παιδιά παίζουν κάτω από πράσινα δέντρα".split()
+    rows = [(i, " ".join(rnd.choices(greek if i < 20 else english, k=120)), "el" if i < 20 else "en") for i in range(600)]
+    judged = fertility.apply_quality_rules(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"), tokenizer_file("piece_bpe_32k.model"))
+    assert judged.where("doc_id < 20 AND kept").count() == 20
+
+
+def test_scripts_of_texts():
+    texts = ["an Ελ", "Ελλάδα a", "Việt Nam", "हिन्दी", "한국어", "日本語の", "中文", "", "12 — €"]
+    found = fertility.scripts(*fertility.tb.utf8(pa.array(texts))).tolist()
+    assert found[0] == found[2] == found[7] == found[8] == 0
+    assert found[5] == found[6] and len(set(found)) == 5
+
+
 def test_languages_and_quality_are_learnt(spark):
     rnd = random.Random(4)
     kinds = {"p": ["ka", "to", "mi", "ru", "sen"], "q": ["björ", "fla", "ngest", "wick", "aum"]}

@@ -1,9 +1,9 @@
 """Drop lines that many documents share, keeping one occurrence of each.
 
 Boilerplate such as menus, licences and disclaimers repeats line by line. Lines travel as
-hashes, never as text: the hashes are range-partitioned and sorted by document and position,
-the first occurrence of each in that order is its owner, and every document gets back a
-bitmap of the lines it keeps. Texts are cut down with the bitmaps at the end.
+hashes, never as text. A grouping by hash counts the documents that hold a line and makes the one
+with the largest id its owner; every other document gets a bitmap of the lines to drop. Texts
+are cut down with the bitmaps at the end.
 """
 
 from __future__ import annotations

@@ -13,7 +13,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiermart.llm import decontaminate, fertility, lang_id, line_dedup, mixing, similarity_join, site_quality, substring_dedup, tokens
+from tiermart.llm import (
+    collocations, decontaminate, fertility, lang_id, line_dedup, mixing, sharding, similarity_join, site_quality, substring_dedup, tokens, vocabulary_audit,
+)
 from tiermart.llm.storage import new_folder
 
 
@@ -88,3 +90,33 @@ def repeated_string_removal(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cut 50-byte strings that an earlier document has; give each document's counts and remaining bytes' digest."""
     cut = substring_dedup.remove_repeated_strings(_table(spark, source_dir, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def source_vocabularies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far the sources of each language lie apart in vocabulary, and the terms that set each one off."""
+    return vocabulary_audit.audit_sources(_table(spark, source_dir, "documents"))
+
+
+def collocations_by_language(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Phrases of two or three words that stand together more often than chance has it, best first."""
+    return collocations.mine_collocations(_table(spark, source_dir, "documents"))
+
+
+#: Shards of a training corpus.
+SHARDS = 24
+
+
+def corpus_shards(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Place of every document in shards of equal row counts that can be skipped by language, source and size.
+
+    ``size`` is what a document takes: its UTF-8 bytes and 8 more for its length. ``grown_shard``
+    is null, as one shard more would move documents between all shards.
+    """
+    text = F.coalesce("text", F.lit(""))
+    docs = _table(spark, source_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + 8).cast("bigint").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"), "lang", "source"
+    )
+    properties = {"lang": sharding.text_order("lang"), "source": sharding.text_order("source"), "size": F.col("size")}
+    return sharding.assign_shards(docs, properties, SHARDS).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )

@@ -101,7 +101,7 @@ def test_phrase_counts_and_collocations_equal_direct_search(docs, rows, monkeypa
 def test_curve_visits_each_cell_next_to_the_last(spark, dimensions, bits):
     side = 1 << bits
     cells = spark.range(side**dimensions).select(*(F.floor(F.col("id") / side**j % side).cast("int").alias(f"x{j}") for j in range(dimensions)))
-    order = sorted((r["place"], r[:dimensions]) for r in cells.withColumn("place", sharding.curve_index([F.col(c) for c in cells.columns], bits)).collect())
+    order = sorted((r["place"], r[:dimensions]) for r in cells.withColumn("place", sharding.curve_index(F.array(*cells.columns), dimensions, bits)).collect())
     assert [p for p, _ in order] == list(range(side**dimensions))
     assert all(sum(abs(a - b) for a, b in zip(x, y)) == 1 for (_, x), (_, y) in zip(order, order[1:]))
 

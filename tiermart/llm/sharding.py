@@ -51,14 +51,14 @@ def curve_steps(dimensions: int) -> list[int]:
     return steps
 
 
-def curve_index(cells: list[Column], bits: int = GRID_BITS) -> Column:
-    """Place on the Hilbert curve of the grid cell with these coordinates, each below 2 ** ``bits``."""
-    n = len(cells)
+def curve_index(cell: Column, dimensions: int, bits: int = GRID_BITS) -> Column:
+    """Place on the Hilbert curve of a grid cell, an array of coordinates below 2 ** ``bits``."""
+    n = dimensions
     steps = F.lit(curve_steps(n)).cast("array<bigint>")
 
     def descend(seen: Column, level: Column) -> Column:
-        half = sum((F.call_function("shiftright", cell, level).bitwiseAND(F.lit(1)) * (1 << j) for j, cell in enumerate(cells)), F.lit(0))
-        step = F.element_at(steps, (seen["state"] * (1 << n) + half + 1).cast("int"))
+        halves = (F.call_function("shiftright", cell[j], level).bitwiseAND(F.lit(1)) * (1 << j) for j in range(n))
+        step = F.element_at(steps, (seen["state"] * (1 << n) + sum(halves, F.lit(0)) + 1).cast("int"))
         return F.struct((seen["place"] * (1 << n) + step % (1 << n)).alias("place"), F.floor(step / (1 << n)).alias("state"))
 
     start = F.struct(F.lit(0).cast("bigint").alias("place"), F.lit(0).cast("bigint").alias("state"))
@@ -70,10 +70,13 @@ def text_order(text: Column | str) -> Column:
     return F.conv(F.rpad(F.hex(text), 14, "0"), 16, 10).cast("bigint")
 
 
-def _grid_cell(value: Column, bounds: list[float] | None) -> Column:
-    """How many of ``bounds`` lie below ``value``."""
-    below = F.filter(F.lit(bounds or []).cast("array<double>"), lambda bound: bound < value)
-    return F.when(value.isNull(), 0).otherwise(F.size(below))
+def _grid_cell(values: Column, bounds: list[list[float]]) -> Column:
+    """For each of ``values``, how many of its ``bounds`` lie below it."""
+    return F.zip_with(
+        values,
+        F.lit(bounds).cast("array<array<double>>"),
+        lambda value, limits: F.when(value.isNull(), 0).otherwise(F.size(F.filter(limits, lambda limit: limit < value))),
+    )
 
 
 def assign_shards(docs: DataFrame, properties: Mapping[str, Column], shards: int, bits: int = GRID_BITS) -> DataFrame:
@@ -89,8 +92,11 @@ def assign_shards(docs: DataFrame, properties: Mapping[str, Column], shards: int
     quantiles = [i / (1 << bits) for i in range(1, 1 << bits)]
     # A few numbers per property, whatever the size of the corpus.
     bounds = rows.agg(*(F.percentile_approx(p, quantiles, 10_000).alias(name) for name, p in properties.items())).first()
-    cells = [_grid_cell(value, bounds[name]) for name, value in properties.items()]
-    placed = rows.withColumn("_place", curve_index(cells, bits))
+    values = F.array(*(value.cast("double") for value in properties.values()))
+    cell = _grid_cell(values, [list(bounds[name] or [0] * len(quantiles)) for name in properties])
+    # Going through an array of one cell, it is worked out once and not at every level of the curve.
+    place = F.transform(F.array(cell), lambda c: curve_index(c, len(properties), bits))[0]
+    placed = rows.withColumn("_place", place)
     numbered = assign_surrogate_key(placed, ["_place"], "_row")
     total = numbered.count()
     row = F.col("_row") - 1

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tiermart.llm.double_array import DoubleArray
 from tiermart.llm.storage import stored
+from tiermart.llm.textblocks import text_blocks
 
 UNKNOWN = "und"
 MIN_COUNT = 10
@@ -34,8 +35,8 @@ SCALE = 1_000_000
 
 #: Bytes of candidate phrases in one trie.
 TRIE_BYTES = 32_000_000
-#: Bytes of text matched at once.
-_BLOCK_BYTES = 8_000_000
+#: Bytes of text matched at once, and those taken from a batch before.
+_BLOCK_BYTES, _BATCH_BYTES = 4_000_000, 16_000_000
 
 _BREAKS = b".,;:!?\n\x0b\x0c\r"
 #: A-Z become a-z, tabs spaces, and all that ends a piece of text a newline.
@@ -67,7 +68,7 @@ def _words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def _phrases(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
     offsets = np.concatenate([[0], np.cumsum(ends - starts)])
-    at = np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], ends - starts)
+    at = np.arange(offsets[-1], dtype=np.int32) + np.repeat((starts - offsets[:-1]).astype(np.int32), ends - starts)
     return pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(data[at])])
 
 
@@ -86,7 +87,7 @@ def _scan(words: int, tries: Broadcast | None, extend: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         candidates = tries.value if tries else {}
         counts = {lang: np.zeros(len(phrases), dtype=np.int64) for lang, (_, phrases) in candidates.items()}
-        for batch in batches:
+        for batch in (block for batch in batches for block in text_blocks(batch, "text", _BATCH_BYTES)):
             langs = batch.column("lang")
             for lang in langs.unique().to_pylist():
                 if tries and lang not in candidates:

@@ -18,7 +18,7 @@ class DoubleArray:
         rows = np.flatnonzero(at < ends)
         state = np.zeros(len(at), dtype=np.int64)
         # States of each level: their own places, the bases of their parents, and the strings ending there.
-        size, places, parents, bases, finals = 256, [], [], [np.zeros((2, 0), np.int64)], [np.zeros((2, 0), np.int64)]
+        size, places, parents, bases, finals = 256, [], [], [], [np.zeros((2, 0), np.int64)]
         while len(rows):
             label, parent = data[at[rows]].astype(np.int64), state[rows]
             first = np.ones(len(rows), dtype=bool)
@@ -39,13 +39,12 @@ class DoubleArray:
             rows = rows[~done]
         self.base = np.zeros(size + 256, dtype=np.int32)
         self.check = np.full(size + 256, -1, dtype=np.int32)
-        self.value = np.full(size + 256, -1, dtype=np.int32)
         for child, parent in zip(places, parents):
             self.check[child] = parent
         for state, base in bases:
             self.base[state] = base
-        for state, row in finals:
-            self.value[state] = row
+        # Each level's states have higher numbers than those before, and follow the order of the strings.
+        self.finals, self.values = np.concatenate(finals, axis=1)
 
     def match(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Value of each span of ``data``, -1 for those that the trie lacks.
@@ -61,7 +60,12 @@ class DoubleArray:
             span, states, at, end = span[on], after[on], at[on] + 1, end[on]
             done = at == end
             if done.any():
-                found[span[done]] = self.value[states[done]]
+                found[span[done]] = self._value(states[done])
                 on = np.flatnonzero(~done)
                 span, states, at, end = span[on], states[on], at[on], end[on]
         return found
+
+    def _value(self, states: np.ndarray) -> np.ndarray:
+        """Values of the strings that end in ``states``, -1 where none does."""
+        at = np.minimum(np.searchsorted(self.finals, states), len(self.finals) - 1)
+        return np.where(self.finals[at] == states, self.values[at], -1)

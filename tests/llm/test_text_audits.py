@@ -44,8 +44,16 @@ def vocabularies_by_sql(table):
     return sorted(con.sql(sql).fetchall())
 
 
+def test_texts_are_cut_between_terms_and_pieces(monkeypatch):
+    monkeypatch.setattr(vocabulary_audit, "_TEXT_BYTES", 5)
+    monkeypatch.setattr(collocations, "_BLOCK_BYTES", 5)
+    text = b"one Two  three, four\tfive" * 9 + b"x" * 40
+    assert [w for part in vocabulary_audit._text_parts(text) for w in re.findall(b"[a-zA-Z]+", part)] == re.findall(b"[a-zA-Z]+", text)
+    assert b"\n".join(b.tobytes() for b in collocations._plain_blocks([text, b"End."])).split(b"\n") == text.lower().replace(b"  ", b" ").replace(b"\t", b" ").split(b",")[:-1] + [text.lower().split(b",")[-1].replace(b"\t", b" "), b"end"]
+
+
 def test_source_vocabularies_equal_sql(docs, monkeypatch):
-    for name, value in (("_TERMS", 7), ("_SOURCES", 2), ("_TEXT_BYTES", 50), ("_HELD_TERMS", 100)):
+    for name, value in (("_TERMS", 7), ("_SOURCES", 2)):
         monkeypatch.setattr(vocabulary_audit, name, value)
     assert sorted(map(tuple, vocabulary_audit.audit_sources(docs).collect())) == vocabularies_by_sql(docs.toArrow())
 
@@ -72,9 +80,9 @@ def test_double_array_finds_its_strings_only():
     assert found.tolist() == [*range(len(keys)), *[-1] * 6]
 
 
-@pytest.mark.parametrize("trie_bytes", [700, collocations.TRIE_BYTES])
+@pytest.mark.parametrize("trie_bytes", [2500, collocations.TRIE_BYTES])
 def test_phrase_counts_and_collocations_equal_direct_search(docs, rows, monkeypatch, trie_bytes):
-    monkeypatch.setattr(collocations, "_BLOCK_BYTES", 200)
+    monkeypatch.setattr(collocations, "_MARKS", 1 << 12)
     monkeypatch.setattr(collocations.count_phrases, "__defaults__", (trie_bytes,))
     counts, total = defaultdict(Counter), Counter()
     for _, text, lang, *_ in rows:

@@ -3,7 +3,8 @@
 Phrases are counted level by level. A phrase can only be frequent if its first words are, so the
 phrases of ``k`` words that may be frequent come from the continuations of those with ``k - 1``.
 These candidates are broadcast as a trie; tasks match it at every word of their texts at once, add up the
-matches, and note by which words they continue. Spark sums the counts of all tasks.
+matches, and note by which words they continue, provided that the words after the first may be frequent as well. Spark sums the
+counts of all tasks.
 
 A broadcast trie has a bounded size. More candidates than fit into one are split over several,
 and the texts are read once for each.
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tiermart.llm.double_array import DoubleArray
 from tiermart.llm.storage import stored
-from tiermart.llm.textblocks import text_blocks
+from tiermart.llm.textblocks import span_hashes, text_blocks, utf8
 
 UNKNOWN = "und"
 MIN_COUNT = 10
@@ -36,7 +37,11 @@ SCALE = 1_000_000
 #: Bytes of candidate phrases in one trie.
 TRIE_BYTES = 32_000_000
 #: Bytes of text matched at once, and those taken from a batch before.
-_BLOCK_BYTES, _BATCH_BYTES = 4_000_000, 16_000_000
+_BLOCK_BYTES, _BATCH_BYTES = 1_000_000, 16_000_000
+#: Phrases gathered before they are counted.
+_HELD_PHRASES = 2_000_000
+#: Marks for hashes of candidates. With more candidates than marks, texts yield needless phrases, but all needed ones.
+_MARKS = 1 << 27
 
 _BREAKS = b".,;:!?\n\x0b\x0c\r"
 #: A-Z become a-z, tabs spaces, and all that ends a piece of text a newline.
@@ -77,15 +82,39 @@ def _rows(lang: str, phrases: pa.Array, words: int, n: pa.Array) -> pa.RecordBat
     return pa.RecordBatch.from_arrays([pa.array([lang] * size, pa.string()), phrases.cast(pa.binary()).cast(pa.string()), pa.array(np.full(size, words, np.int32)), n], ["lang", "phrase", "words", "n"])
 
 
+def _bits(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Byte and bit of each span's hash in ``marks``."""
+    places = span_hashes(data, starts, ends, fold_case=False) % np.uint64(8 * len(marks))
+    return places >> np.uint64(3), (places & np.uint64(7)).astype(np.uint8)
+
+
+def _mark(phrases: pa.Array, marks: np.ndarray) -> None:
+    for start in range(0, len(phrases), 50_000):
+        data, offsets = utf8(phrases.slice(start, 50_000))
+        byte, bit = _bits(data, offsets[:-1], offsets[1:], marks)
+        np.bitwise_or.at(marks, byte, np.uint8(1) << bit)
+
+
+def _marked(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    byte, bit = _bits(data, starts, ends, marks)
+    return marks[byte] >> bit & 1 == 1
+
+
 def _scan(words: int, tries: Broadcast | None, extend: bool):
     """Count candidates, phrases of ``words`` words, in texts; with ``extend`` also all phrases that are one word longer.
 
-    ``tries`` holds each language's candidates as a trie and as an array. Without tries ``words``
-    is 0, and every word of a text is an extension.
+    ``tries`` holds each language's candidates as a trie and as an array, and the marks of all candidates, also those of other
+    tries. Without tries ``words`` is 0, and every word of a text is an extension.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        candidates = tries.value if tries else {}
+        candidates, marks = tries.value if tries else ({}, None)
+        longer: dict[str, list[pa.Array]] = {}
+
+        def extensions(lang: str) -> pa.RecordBatch:
+            found = pc.value_counts(pa.chunked_array(longer.pop(lang)))
+            return _rows(lang, found.field("values"), words + 1, found.field("counts"))
+
         counts = {lang: np.zeros(len(phrases), dtype=np.int64) for lang, (_, phrases) in candidates.items()}
         for batch in (block for batch in batches for block in text_blocks(batch, "text", _BATCH_BYTES)):
             langs = batch.column("lang")
@@ -103,8 +132,13 @@ def _scan(words: int, tries: Broadcast | None, extend: bool):
                     if extend:
                         at = at[at + words < len(starts)]
                         at = at[piece[at] == piece[at + words]]
-                        longer = pc.value_counts(_phrases(data, starts[at], ends[at + words]))
-                        yield _rows(lang, longer.field("values"), words + 1, longer.field("counts"))
+                        if tries:
+                            at = at[_marked(data, starts[at + 1], ends[at + words], marks)]
+                        longer.setdefault(lang, []).append(_phrases(data, starts[at], ends[at + words]))
+                if sum(map(len, longer.get(lang, []))) > _HELD_PHRASES:
+                    yield extensions(lang)
+        for lang in list(longer):
+            yield extensions(lang)
         for lang, n in counts.items():
             seen = np.flatnonzero(n)
             yield _rows(lang, candidates[lang][1].take(pa.array(seen)), words, pa.array(n[seen]))
@@ -112,9 +146,13 @@ def _scan(words: int, tries: Broadcast | None, extend: bool):
     return run
 
 
-def _tries(candidates: DataFrame) -> dict[str, tuple[DoubleArray, pa.Array]]:
+def _sorted_phrases(candidates: DataFrame) -> pa.Table:
+    table = candidates.select("lang", F.col("phrase").cast("binary").alias("phrase")).toArrow()
+    return table.sort_by([("lang", "ascending"), ("phrase", "ascending")])
+
+
+def _tries(table: pa.Table) -> dict[str, tuple[DoubleArray, pa.Array]]:
     """A trie and the sorted phrases of each language."""
-    table = candidates.select("lang", F.col("phrase").cast("binary").alias("phrase")).toArrow().sort_by([("lang", "ascending"), ("phrase", "ascending")])
     tries = {}
     for lang in table["lang"].unique().to_pylist():
         phrases = table.filter(pc.equal(table["lang"], lang))["phrase"].combine_chunks().cast(pa.large_binary())
@@ -142,9 +180,13 @@ def count_phrases(texts: DataFrame, min_count: int, max_words: int, trie_bytes:
         candidates = longer.where((F.col("words") == words) & (F.col("n") >= min_count))
         size = candidates.agg(F.sum(F.octet_length("phrase"))).first()[0] or 0
         parts = 1 + size // trie_bytes
+        marks = np.zeros(_MARKS // 8, dtype=np.uint8)
+        candidates = candidates.withColumn("part", F.pmod(F.xxhash64("lang", "phrase"), F.lit(parts)))
+        for part in range(parts):
+            _mark(_sorted_phrases(candidates.where(F.col("part") == part))["phrase"].combine_chunks(), marks)
         scans = []
         for part in range(parts):
-            tries = spark.sparkContext.broadcast(_tries(candidates.where(F.pmod(F.xxhash64("lang", "phrase"), F.lit(parts)) == part)))
+            tries = spark.sparkContext.broadcast((_tries(_sorted_phrases(candidates.where(F.col("part") == part))), marks))
             scans.append(scan(words, tries))
             tries.unpersist()
         longer = reduce(DataFrame.unionByName, scans)

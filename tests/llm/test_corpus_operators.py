@@ -200,6 +200,15 @@ def test_scripts_of_texts():
     assert found[5] == found[6] and len(set(found)) == 5
 
 
+def test_dictionary_holds_a_passage_of_every_drawn_text(spark):
+    rnd = random.Random(9)
+    texts = ["".join(rnd.choices("abcdeéxyz ", k=rnd.choice([10, 3000]))) for _ in range(60)]
+    rows = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id bigint, text string, lang string")
+    dictionary = lang_id.learn_dictionaries(rows, dictionary_bytes=6000)["x"]
+    assert len(dictionary) <= 6000
+    assert all(any(t.encode()[i : i + 10] in dictionary for i in range(len(t.encode()))) for t in texts)
+
+
 def test_languages_and_quality_are_learnt(spark):
     rnd = random.Random(4)
     kinds = {"p": ["ka", "to", "mi", "ru", "sen"], "q": ["björ", "fla", "ngest", "wick", "aum"]}

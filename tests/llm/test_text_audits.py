@@ -49,7 +49,8 @@ def test_texts_are_cut_between_terms_and_pieces(monkeypatch):
     monkeypatch.setattr(collocations, "_BLOCK_BYTES", 5)
     text = b"one Two  three, four\tfive" * 9 + b"x" * 40
     assert [w for part in vocabulary_audit._text_parts(text) for w in re.findall(b"[a-zA-Z]+", part)] == re.findall(b"[a-zA-Z]+", text)
-    assert b"\n".join(b.tobytes() for b in collocations._plain_blocks([text, b"End."])).split(b"\n") == text.lower().replace(b"  ", b" ").replace(b"\t", b" ").split(b",")[:-1] + [text.lower().split(b",")[-1].replace(b"\t", b" "), b"end"]
+    pieces = [p for block in collocations._plain_blocks([text, b"End"]) for p in block.tobytes().split(b"\n")]
+    assert pieces == [b"one two three", *[b" four fiveone two three"] * 8, b" four five" + b"x" * 40, b"end"]
 
 
 def test_source_vocabularies_equal_sql(docs, monkeypatch):

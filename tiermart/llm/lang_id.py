@@ -33,22 +33,27 @@ def learn_dictionaries(labelled: DataFrame, dictionary_bytes: int = DICTIONARY_B
     """One raw-content dictionary per value of ``lang`` in ``labelled`` (doc_id, text, lang).
 
     Each is made of passages of up to ``documents`` texts, drawn by a hash of doc_id, so it is
-    bounded whatever the size of the corpus. Rows with a null text or lang teach nothing.
+    bounded whatever the size of the corpus. A passage starts anywhere in its text, so that
+    openings that many texts share do not fill the dictionary, and is short enough for all drawn
+    texts to fit. Rows with a null text or lang teach nothing; repeated rows may be drawn more than once.
     """
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    share = max(1, 4 * dictionary_bytes // documents)
     sample = (
         labelled.where(F.col("lang").isNotNull() & (F.length("text") > 0))
-        .select("lang", "doc_id", F.lower(F.substring("text", 1, share)).alias("passage"))
+        .select("lang", "doc_id", "text")
         .withColumn("place", F.row_number().over(order))
         .where(F.col("place") <= documents)
+        .withColumn("share", F.greatest(F.lit(1), F.floor(dictionary_bytes / F.count(F.lit(1)).over(Window.partitionBy("lang"))) - 1).cast("int"))
+        .withColumn("first", 1 + F.pmod(F.xxhash64(F.lit(1), "doc_id"), F.greatest(F.lit(1), F.length("text") - F.col("share") + 1)).cast("int"))
+        .select("lang", "place", F.lower(F.substring("text", F.col("first"), F.col("share"))).alias("passage"))
     )
     passages: dict[str, dict[str, None]] = {}
     for row in sample.orderBy("lang", "place").collect():
         passages.setdefault(row["lang"], {})[row["passage"]] = None
     dictionaries = {}
     for lang, texts in passages.items():
-        content = "\n".join(texts).encode()
+        fitting = max(1, dictionary_bytes // len(texts) - 1)
+        content = b"\n".join(text.encode()[:fitting] for text in texts)
         # zstandard wants at least 8 bytes; a short dictionary is repeated.
         dictionaries[lang] = (content * (8 // len(content) + 1))[-dictionary_bytes:]
     return dictionaries

@@ -20,7 +20,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tiermart import streaming
-from tiermart.plans import jobs
+from tiermart.plans import insights, jobs
 from tiermart.plans import quality as qa
 from tiermart.plans import reports as rp
 from tiermart.plans import silver as sv
@@ -334,6 +334,17 @@ def gold_gate(spark: SparkSession, source_dir: str) -> DataFrame:
     return qa.gold_gate(s.fact_sales, s.dim_products, s.dim_customers)
 
 
+def reconcile_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order lines and revenue of raw feed, silver and gold, and what makes them differ."""
+    s = star(spark, source_dir)
+    return qa.reconcile_revenue(s.bronze["crm_sales_details"], s.silver["crm_sales_details"], s.fact_sales)
+
+
+def silver_type_misfits(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver values per column that are too long or too large for the declared type."""
+    return qa.type_misfits(star(spark, source_dir).silver)
+
+
 # ---- load jobs over the raw tables ------------------------------------------
 
 
@@ -432,7 +443,8 @@ def yearly_product_performance(spark: SparkSession, source_dir: str) -> DataFram
 
 def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
     """Purchasing customers per spend-and-lifespan segment."""
-    return rp.customer_segments(star(spark, source_dir).fact_sales)
+    silver = star(spark, source_dir).silver
+    return rp.customer_segments(silver["crm_sales_details"], silver["crm_cust_info"])
 
 
 def order_fulfilment_lead_times(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -442,9 +454,34 @@ def order_fulfilment_lead_times(spark: SparkSession, source_dir: str) -> DataFra
 
 def customer_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customers per first-order month and how many order again in each later month."""
-    return rp.customer_cohorts(star(spark, source_dir).fact_sales)
+    silver = star(spark, source_dir).silver
+    return rp.customer_cohorts(silver["crm_sales_details"], silver["crm_cust_info"])
 
 
 def product_cost_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each product version's cost beside the previous version's cost."""
     return vs.product_cost_history(star(spark, source_dir).bronze["crm_prd_info"])
+
+
+# ---- purchasing, pricing and campaigns --------------------------------------
+
+
+def bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five products most often bought in the same order as each product."""
+    return insights.bought_together(_raw(spark, source_dir, "crm_sales_details"))
+
+
+def product_profit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gross profit and margin per product and year, at the cost valid on the order date."""
+    return insights.product_profit(clean_sales(spark, source_dir), clean_products(spark, source_dir))
+
+
+def forecast_category_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly sales per category, forecast for the year before the run date as a test, and for the year to come."""
+    s = star(spark, source_dir)
+    return insights.forecast_category_sales(s.fact_sales, s.dim_products, first_year=s.as_of.year - 1)
+
+
+def likely_buyers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each customer's chance to order in the quarter of the run date, and in the one before as a test."""
+    return insights.likely_buyers(clean_sales(spark, source_dir), coming=run_date(spark))

@@ -41,19 +41,7 @@ def derive_validity(df: DataFrame, keys: Sequence[str], start: str, end_name: st
 
     Versions are ordered by ``start`` (NULLs first), then ``tiebreak``; the
     last version of each key gets a NULL end, meaning it is current. NULL
-    keys form one key. The next start is looked up among the key's distinct
-    dates, so repeated versions do not add to the rows that one task orders.
+    keys form one key. One task orders the versions of a key.
     """
-    later = Window.partitionBy(*keys).orderBy(F.col(start).asc_nulls_first())
-    dates = df.select(*keys, start).distinct().select(
-        *[F.col(k).alias(f"_key_{i}") for i, k in enumerate(keys)],
-        F.col(start).alias("_date"),
-        F.lead(start).over(later).alias("_next_date"),
-    )
-    same_day = Window.partitionBy(*keys, start).orderBy(*[F.col(t).desc_nulls_last() for t in tiebreak or [start]])
-    ranked = df.withColumn("_from_last", F.row_number().over(same_day))
-    match = F.col(start).eqNullSafe(F.col("_date"))
-    for i, k in enumerate(keys):
-        match = match & F.col(k).eqNullSafe(F.col(f"_key_{i}"))
-    following = F.when(F.col("_from_last") == 1, F.col("_next_date")).otherwise(F.col(start))
-    return ranked.join(dates, match, "left").select(*df.columns, F.date_sub(following, 1).alias(end_name))
+    w = Window.partitionBy(*keys).orderBy(F.col(start).asc_nulls_first(), *[F.col(t).asc_nulls_first() for t in tiebreak])
+    return df.select(*df.columns, F.date_sub(F.lead(start).over(w), 1).alias(end_name))

@@ -16,16 +16,19 @@ import time
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiermart.operators import latest_per_key, stamp_load_time
+from tiermart.operators import stamp_load_time
+from tiermart.operators.keys import materialize
 from tiermart.plans import gold as gd
 from tiermart.plans import quality as qa
 from tiermart.plans import silver as sv
+from tiermart.plans.gold_views import GOLD_VIEWS
 from tiermart.sources import FEED_NAMES, BRONZE_SCHEMAS, Warehouse, read_inferred_csv, read_typed_csv
-from tiermart.sources.warehouse import LAYERS, new_run_id
+from tiermart.sources.warehouse import LAYERS, PART, new_run_id
 
 AUDIT_LOG = "load_audit"
 AUDIT_SCHEMA = (
@@ -72,22 +75,22 @@ def _append_audit(run: Run, layer, name, status, seconds, rows, error) -> None:
 
 
 def _load_all(run: Run, layer: str, tables: Mapping[str, DataFrame], write: Callable[[str, DataFrame], int]) -> list[tuple[str, int]]:
+    """Write every table of a layer; see :func:`_run_all`."""
+    return _run_all(run, layer, {name: lambda n=name, df=df: write(n, df) for name, df in tables.items()})
+
+
+def _run_all(run: Run, layer: str, loads: Mapping[str, Callable[[], int]]) -> list[tuple[str, int]]:
     """Load every table of a layer, as concurrent Spark jobs, each audited.
 
     Every load runs to its end (success or failure) before the first
     failure, in table order, is raised.
     """
-    names = list(tables)
-
-    def one(name: str) -> int:
-        return _audited(run, layer, name, lambda: write(name, tables[name]))
-
-    with ThreadPoolExecutor(max_workers=max(1, min(run.parallel_loads, len(names)))) as pool:
-        futures = {name: pool.submit(one, name) for name in names}
-    errors = [futures[n].exception() for n in names if futures[n].exception() is not None]
+    with ThreadPoolExecutor(max_workers=max(1, min(run.parallel_loads, len(loads)))) as pool:
+        futures = {name: pool.submit(_audited, run, layer, name, load) for name, load in loads.items()}
+    errors = [f.exception() for f in futures.values() if f.exception() is not None]
     if errors:
         raise errors[0]
-    return [(name, futures[name].result()) for name in names]
+    return [(name, f.result()) for name, f in futures.items()]
 
 
 def _counts(spark: SparkSession, rows: list[tuple[str, int]], count_name: str) -> DataFrame:
@@ -117,6 +120,46 @@ def load_bronze(run: Run, feed_root: str) -> DataFrame:
     return load_bronze_frames(run, frames)
 
 
+#: Files as the source systems deliver them, below the feed root, and the bronze table that each one feeds.
+DELIVERED_FILES = {
+    "source_crm/cust_info.csv": "crm_cust_info",
+    "source_crm/prd_info.csv": "crm_prd_info",
+    "source_crm/sales_details.csv": "crm_sales_details",
+    "source_erp/CUST_AZ12.csv": "erp_cust_az12",
+    "source_erp/LOC_A101.csv": "erp_loc_a101",
+    "source_erp/PX_CAT_G1V2.csv": "erp_px_cat_g1v2",
+}
+
+
+def load_delivered_files(run: Run, feed_root: str, files: Mapping[str, str] = DELIVERED_FILES) -> DataFrame:
+    """Load files under the sources' own folders and names, ``files`` saying which table each one feeds.
+
+    Fields bind to the declared columns by position, whatever the header calls them. A missing
+    file fails that table's load, and the error names it; the other tables are loaded. Returns
+    ``(table_name, source_file, rows_loaded, null_values, text_characters)``, to compare with
+    what a source says it sent: NULLs over all columns, and characters over all texts.
+    """
+    root = feed_root.rstrip("/")
+
+    def load(source_file: str, table: str) -> int:
+        if not run.warehouse.exists(f"{root}/{source_file}"):
+            raise FileNotFoundError(f"{source_file} for bronze.{table} was not delivered under {root}")
+        df = read_typed_csv(run.spark, f"{root}/{source_file}", BRONZE_SCHEMAS[table])
+        return run.warehouse.replace_table(df, "bronze", table, run.run_id)
+
+    _run_all(run, "bronze", {table: lambda f=source_file, t=table: load(f, t) for source_file, table in files.items()})
+    reports = []
+    for source_file, table in files.items():
+        stored = run.warehouse.read_table("bronze", table)
+        nulls = sum((F.count_if(F.col(c).isNull()) for c in stored.columns), F.lit(0))
+        texts = (F.coalesce(F.sum(F.char_length(c)), F.lit(0)) for c, kind in stored.dtypes if kind == "string")
+        reports.append(
+            stored.agg(F.count(F.lit(1)).alias("rows_loaded"), nulls.alias("null_values"), sum(texts, F.lit(0)).cast("bigint").alias("text_characters"))
+            .select(F.lit(table).alias("table_name"), F.lit(source_file).alias("source_file"), "rows_loaded", "null_values", "text_characters")
+        )
+    return reduce(DataFrame.unionByName, reports)
+
+
 def load_bronze_inferred(run: Run, feed_root: str) -> DataFrame:
     """Load the six CSV feeds taking names from headers and inferring types.
 
@@ -149,8 +192,13 @@ def load_silver(run: Run) -> DataFrame:
     """
     silver = sv.build_silver(bronze_tables(run.warehouse), run.as_of)
     stamped = {name: stamp_load_time(df, run.load_time) for name, df in silver.items()}
-    out = _load_all(run, "silver", stamped, lambda name, df: run.warehouse.replace_table(df, "silver", name, run.run_id))
-    return _counts(run.spark, out, "rows_written")
+
+    def write(name: str, df: DataFrame) -> int:
+        if name == "crm_cust_info":  # in parts, so that later extracts can be merged in
+            return run.warehouse.replace_parts(in_key_parts(df, "cst_id"), "silver", name, run.run_id)
+        return run.warehouse.replace_table(df, "silver", name, run.run_id)
+
+    return _counts(run.spark, _load_all(run, "silver", stamped, write), "rows_written")
 
 
 # ---- gold -----------------------------------------------------------------
@@ -161,25 +209,27 @@ def load_gold(run: Run, materialize: bool = True) -> DataFrame:
 
     Stored mode resolves the fact's keys against the stored dimension rows.
     Readers see the previous star schema until the new one is complete, so a
-    load that stops half-way changes nothing. View mode publishes session
-    views. Returns ``(table_name, row_count)``.
+    load that stops half-way changes nothing. View mode names the stored tables in
+    Spark's catalog and creates SQL views over them, which follow every later silver
+    load of a warehouse with ``named=True``. Returns ``(table_name, row_count)``.
     """
     wh, set_id, counts = run.warehouse, new_run_id(), []
+    if not materialize:
+        wh.register_catalog()
+        for name, query in GOLD_VIEWS.items():
+            wh.publish_view(query, "gold", name)
+        return _counts(run.spark, [(name, wh.read_table("gold", name).count()) for name in GOLD_TABLES], "row_count")
     s = silver_tables(wh)
 
     def build(name: str, df: DataFrame) -> DataFrame:
-        table, rows = wh.stage_table(df, "gold", name, set_id) if materialize else (df, df.count())
+        table, rows = wh.stage_table(df, "gold", name, set_id)
         counts.append((name, rows))
         return table
 
     customers = build("dim_customers", gd.dim_customers(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"]))
     products = build("dim_products", gd.dim_products(s["crm_prd_info"], s["erp_px_cat_g1v2"]))
-    fact = build("fact_sales", gd.fact_sales(s["crm_sales_details"], products, customers))
-    if materialize:
-        wh.publish_set("gold", GOLD_TABLES, set_id)
-    else:
-        for name, df in zip(GOLD_TABLES, (customers, products, fact)):
-            wh.publish_view(df, "gold", name)
+    build("fact_sales", gd.fact_sales(s["crm_sales_details"], products, customers))
+    wh.publish_set("gold", GOLD_TABLES, set_id)
     return _counts(run.spark, counts, "row_count")
 
 
@@ -228,37 +278,58 @@ def load_audit(run: Run) -> DataFrame:
     return log.where(F.col("run_id") == run.run_id)
 
 
-# ---- upsert ---------------------------------------------------------------
+# ---- merging --------------------------------------------------------------
+
+#: Parts of a table that extracts are merged into. A merge rewrites those that hold a changed key.
+KEY_PARTS = 64
+
+
+def in_key_parts(df: DataFrame, key: str) -> DataFrame:
+    """``df`` dealt out by its key, with the part of each row."""
+    return df.withColumn(PART, F.pmod(F.xxhash64(key), F.lit(KEY_PARTS)).cast("int")).repartition(PART)
+
+
+def merge_rows(warehouse: Warehouse, rows: DataFrame, layer: str, name: str, key: str) -> int:
+    """Put ``rows`` into a stored table in place of all rows that have one of their keys.
+
+    Only the parts of the table that hold these keys are read and written. A table that was not stored in
+    parts is rewritten in parts once. Returns the rows written; without ``rows`` nothing is.
+    """
+    changed = in_key_parts(rows, key)
+    touched = [str(r[PART]) for r in changed.select(PART).distinct().collect()]
+    if not touched:
+        return 0
+    known = warehouse.current_parts(layer, name)
+    whole = "" in known
+    if not whole and not set(touched) & set(known):
+        return warehouse.update_parts(changed, layer, name, new_run_id())
+    stored = warehouse.read_table(layer, name, None if whole else touched)
+    merged = stored.join(rows.select(key), key, "left_anti").select(*rows.columns).unionByName(rows)
+    write = warehouse.replace_parts if whole else warehouse.update_parts
+    return write(in_key_parts(merged, key), layer, name, new_run_id())
+
+
+def newer_customers(warehouse: Warehouse, increment: DataFrame, load_time: dt.datetime) -> DataFrame:
+    """Cleaned customers of a raw extract that replace or join those stored in silver.
+
+    A record replaces the stored one only with a later create date, or with a date where that has none.
+    """
+    incoming = stamp_load_time(sv.clean_customers(increment), load_time)
+    known = warehouse.read_table("silver", "crm_cust_info").select("cst_id", F.col("cst_create_date").alias("_stored"), F.lit(True).alias("_known"))
+    later = (F.col("cst_create_date") > F.col("_stored")) | (F.col("_stored").isNull() & F.col("cst_create_date").isNotNull())
+    newer = incoming.join(known, "cst_id", "left").where(F.col("_known").isNull() | later)
+    return materialize(newer.select(*incoming.columns))
 
 
 def upsert_customers(run: Run, increment: DataFrame) -> DataFrame:
-    """Merge a raw customer extract into stored silver customers.
+    """Merge a raw customer extract into stored silver customers, so that each id keeps its latest record.
 
-    Each id keeps its latest record: an incoming record wins only with a
-    later create date, or a date where the stored one has none. Stored rows
-    of ids absent from the increment are carried over unchanged; only the
-    ids present in the increment are compared. Merging the same increment
-    again changes nothing. Returns the merged table as written.
+    Merging the same extract again changes nothing. Returns the merged table.
     """
     wh = run.warehouse
-    stored = wh.read_table("silver", "crm_cust_info")
-    cols = [c for c in stored.columns if c != "dwh_create_date"]
-    incoming = sv.clean_customers(increment).select(*cols, F.lit(run.load_time).cast("timestamp").alias("dwh_create_date"))
-    ids = incoming.select("cst_id").distinct()
-    untouched = stored.join(ids, "cst_id", "left_anti")
-    # On a tie of dates the stored record (priority 0) stays.
-    contested = (
-        stored.join(ids, "cst_id", "left_semi").withColumn("_priority", F.lit(0))
-        .unionByName(incoming.withColumn("_priority", F.lit(1)))
-    )
-    winners = latest_per_key(contested, ["cst_id"], ["cst_create_date"], tiebreak=["_priority", *cols[1:]]).drop(
-        "_priority"
-    )
-    merged = untouched.unionByName(winners)
-    # A merge is its own version: it reads the current one while writing the next.
-    version = new_run_id()
-    _audited(run, "silver", "crm_cust_info", lambda: wh.replace_table(merged, "silver", "crm_cust_info", version))
-    return wh.read_table("silver", "crm_cust_info").select(*cols)
+    newer = newer_customers(wh, increment, run.load_time)
+    _audited(run, "silver", "crm_cust_info", lambda: merge_rows(wh, newer, "silver", "crm_cust_info", "cst_id"))
+    return wh.read_table("silver", "crm_cust_info").drop("dwh_create_date")
 
 
 # ---- profiles -------------------------------------------------------------

@@ -9,10 +9,13 @@ check) and fails the run when any count is above zero.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tiermart.functions import repair_amount
 from tiermart.operators import (
     check_amount,
     check_date_order,
@@ -335,3 +338,61 @@ def unmatched_erp_records(customers: DataFrame, demographics: DataFrame, locatio
         for df, name in ((demographics, "erp_cust_az12"), (locations, "erp_loc_a101"))
     ]
     return _union(parts)
+
+
+# ---- comparing layers and declared types ------------------------------------
+
+
+def reconcile_revenue(bronze_sales: DataFrame, silver_sales: DataFrame, fact: DataFrame) -> DataFrame:
+    """Order lines and revenue of each layer, and what changes them on the way.
+
+    Five rows of step, order_lines and amount: ``bronze``; ``repaired``, the lines whose amount cleaning changed and by how much in
+    all; ``silver``; ``multiplied``, what repeated natural keys in the dimensions add; and ``gold``. Each layer is read once.
+    """
+    raw, clean = F.col("sls_sales").cast("bigint"), repair_amount("sls_sales", "sls_quantity", "sls_price")
+
+    def total(amount) -> Column:
+        return F.coalesce(F.sum(amount), F.lit(0)).cast("bigint")
+
+    lines = F.count(F.lit(1))
+    layers = [
+        bronze_sales.agg(lines.alias("n"), total(raw).alias("amount"), F.count_if(~raw.eqNullSafe(clean)).alias("repaired")),
+        silver_sales.agg(lines.alias("n"), total("sls_sales").alias("amount"), F.lit(0).cast("bigint").alias("repaired")),
+        fact.agg(lines.alias("n"), total("sales_amount").alias("amount"), F.lit(0).cast("bigint").alias("repaired")),
+    ]
+    tagged = [df.select(F.lit(i).alias("layer"), "*") for i, df in enumerate(layers)]
+    row = tagged[0].unionByName(tagged[1]).unionByName(tagged[2]).agg(F.sort_array(F.collect_list(F.struct("layer", "n", "amount", "repaired"))).alias("l"))
+    bronze, silver, gold = (F.col("l")[i] for i in range(3))
+    steps = [
+        ("bronze", bronze["n"], bronze["amount"]),
+        ("repaired", bronze["repaired"], silver["amount"] - bronze["amount"]),
+        ("silver", silver["n"], silver["amount"]),
+        ("multiplied", gold["n"] - silver["n"], gold["amount"] - silver["amount"]),
+        ("gold", gold["n"], gold["amount"]),
+    ]
+    return row.select(F.inline(F.array(*(F.struct(F.lit(s).alias("step"), n.alias("order_lines"), a.alias("amount")) for s, n, a in steps))))
+
+
+#: Types that the warehouse declares for silver columns: whole numbers and texts, with what fits.
+INT_RANGE = (-2147483648, 2147483647)
+TEXT_LENGTH = 50
+
+
+def type_misfits(silver: Mapping[str, DataFrame]) -> DataFrame:
+    """Values of each silver text or whole-number column that its declared type cannot hold, zeros included.
+
+    Returns table_name, column_name, declared_type (``int`` or ``nvarchar(50)``) and misfits. NULL fits. One pass per table.
+    """
+    reports = []
+    for table, df in silver.items():
+        checks = []
+        for name, kind in df.dtypes:
+            if kind == "string":
+                checks.append((name, f"nvarchar({TEXT_LENGTH})", F.char_length(name) > TEXT_LENGTH))
+            elif kind in ("int", "bigint"):
+                checks.append((name, "int", ~F.col(name).between(*INT_RANGE)))
+        found = F.array(
+            *(F.struct(F.lit(name).alias("column_name"), F.lit(declared).alias("declared_type"), F.count_if(misfit).alias("misfits")) for name, declared, misfit in checks)
+        )
+        reports.append(df.agg(found.alias("found")).select(F.lit(table).alias("table_name"), F.inline("found")))
+    return reduce(DataFrame.unionByName, reports)

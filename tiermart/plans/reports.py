@@ -434,20 +434,29 @@ SEGMENT_MIN_LIFESPAN_MONTHS = 12
 SEGMENT_VIP_SPEND = 5000
 
 
+def _known_buyers(sales: DataFrame, customers: DataFrame) -> DataFrame:
+    """Cleaned order lines of known customers, each once, however many ERP records a customer has."""
+    known = customers.select(F.col("cst_id").alias("_id"))
+    return sales.join(known, F.col("sls_cust_id") == F.col("_id"), "left_semi")
+
+
 def customer_segments(
-    fact: DataFrame, min_lifespan_months: int = SEGMENT_MIN_LIFESPAN_MONTHS, vip_spend: int = SEGMENT_VIP_SPEND
+    sales: DataFrame,
+    customers: DataFrame,
+    min_lifespan_months: int = SEGMENT_MIN_LIFESPAN_MONTHS,
+    vip_spend: int = SEGMENT_VIP_SPEND,
 ) -> DataFrame:
     """Purchasing customers counted per segment (VIP, Regular, New), largest first.
 
     Segments come from each customer's spend and the calendar months
-    between first and last order; customers are reduced per key first.
+    between first and last order, over the silver order lines and customers.
     """
     per = (
-        fact.where(F.col("customer_key").isNotNull())
-        .groupBy("customer_key")
+        _known_buyers(sales, customers)
+        .groupBy("sls_cust_id")
         .agg(
-            F.sum("sales_amount").alias("_spend"),
-            calendar_months_between(F.min("order_date"), F.max("order_date")).alias("_months"),
+            F.sum("sls_sales").alias("_spend"),
+            calendar_months_between(F.min("sls_order_dt"), F.max("sls_order_dt")).alias("_months"),
         )
     )
     established = F.coalesce(F.col("_months") >= min_lifespan_months, F.lit(False))
@@ -494,7 +503,7 @@ def order_fulfilment_lead_times(fact: DataFrame) -> DataFrame:
     )
 
 
-def customer_cohorts(fact: DataFrame) -> DataFrame:
+def customer_cohorts(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """Retention by cohort: customers grouped by the month of their first
     order, and how many of them order in each later month.
 
@@ -504,12 +513,13 @@ def customer_cohorts(fact: DataFrame) -> DataFrame:
     cohort itself, so its ``retention_pct`` is 100.
     """
     months = (
-        fact.where(F.col("customer_key").isNotNull() & F.col("order_date").isNotNull())
-        .select("customer_key", F.trunc("order_date", "month").alias("order_month"))
+        _known_buyers(sales, customers)
+        .where(F.col("sls_order_dt").isNotNull())
+        .select("sls_cust_id", F.trunc("sls_order_dt", "month").alias("order_month"))
         .distinct()
     )
-    first = F.min("order_month").over(Window.partitionBy("customer_key"))
-    dated = months.select("customer_key", "order_month", first.alias("cohort_month"))
+    first = F.min("order_month").over(Window.partitionBy("sls_cust_id"))
+    dated = months.select("sls_cust_id", "order_month", first.alias("cohort_month"))
     active = dated.groupBy(
         "cohort_month",
         calendar_months_between(F.col("cohort_month"), F.col("order_month")).cast("int").alias("months_since_first"),

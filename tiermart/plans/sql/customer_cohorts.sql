@@ -9,10 +9,10 @@ FROM (
     SELECT cohort_month, CAST(date_diff('month', cohort_month, order_month) AS INTEGER) AS months_since_first,
            count(*) AS customers
     FROM (
-        SELECT customer_key, order_month, min(order_month) OVER (PARTITION BY customer_key) AS cohort_month
+        SELECT sls_cust_id, order_month, min(order_month) OVER (PARTITION BY sls_cust_id) AS cohort_month
         FROM (
-            SELECT DISTINCT customer_key, CAST(date_trunc('month', order_date) AS DATE) AS order_month
-            FROM fact_sales WHERE customer_key IS NOT NULL AND order_date IS NOT NULL
+            SELECT DISTINCT sls_cust_id, CAST(date_trunc('month', sls_order_dt) AS DATE) AS order_month
+            FROM silver_sales WHERE sls_cust_id IN (SELECT cst_id FROM silver_customers) AND sls_order_dt IS NOT NULL
         )
     )
     GROUP BY 1, 2

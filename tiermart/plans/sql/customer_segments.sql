@@ -3,8 +3,8 @@ SELECT customer_segment, count(*) AS total_customers FROM (
                 WHEN coalesce(months >= 12, false) THEN 'Regular'
                 ELSE 'New' END AS customer_segment
     FROM (
-        SELECT customer_key, sum(sales_amount) AS spend,
-               date_diff('month', min(order_date), max(order_date)) AS months
-        FROM fact_sales WHERE customer_key IS NOT NULL GROUP BY customer_key
+        SELECT sls_cust_id, sum(sls_sales) AS spend,
+               date_diff('month', min(sls_order_dt), max(sls_order_dt)) AS months
+        FROM silver_sales WHERE sls_cust_id IN (SELECT cst_id FROM silver_customers) GROUP BY sls_cust_id
     )
 ) GROUP BY customer_segment ORDER BY total_customers DESC, customer_segment ASC

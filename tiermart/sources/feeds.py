@@ -43,7 +43,10 @@ def read_typed_csv(spark: SparkSession, path: str, schema: StructType) -> DataFr
     The header row is skipped, padding is kept, an empty field is NULL (a
     quoted empty field is the empty string) and a
     field that does not parse as its type fails the read (``FAILFAST``).
-    Column names come from ``schema``, never from the header.
+    Column names come from ``schema``, never from the header. Quoted fields may
+    hold line breaks, so a file is read by one task: deliver large
+    feeds as a folder of several files. Where records end in CR LF, such a break
+    inside a field is read as LF; elsewhere it stays.
     """
     return (
         spark.read.schema(schema)
@@ -56,6 +59,7 @@ def read_typed_csv(spark: SparkSession, path: str, schema: StructType) -> DataFr
         .option("nullValue", UNQUOTED_EMPTY)
         # A quote inside a quoted field is written twice.
         .option("escape", '"')
+        .option("multiLine", True)
         .csv(path)
     )
 
@@ -69,5 +73,6 @@ def read_inferred_csv(spark: SparkSession, uri: str) -> DataFrame:
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("escape", '"')
+        .option("multiLine", True)
         .csv(uri)
     )

@@ -9,8 +9,14 @@ other are staged as ``set=<run_id>`` folders instead, which readers pass over
 until one marker file publishes them all. Old versions are kept;
 pruning them is a housekeeping decision left to the operator.
 
-Views are published in the Spark session as temporary views named
-``<layer>_<name>``; they follow their inputs and hold no rows.
+A table may be stored in parts (``part=<value>`` folders). An update then writes only the
+parts that it changes, as a ``merge=<run_id>`` version, and readers take the newest
+copy of each part since the last full load.
+
+With ``named=True`` every table also has a name in Spark's catalog, such as
+``silver.crm_cust_info``. Names are persistent views over the current files that each
+load repoints in one step, so any session can query them, and views over these names
+see the latest load.
 """
 
 from __future__ import annotations
@@ -26,6 +32,8 @@ from pyspark.sql.types import StructType
 LAYERS = ("bronze", "silver", "gold")
 _VERSION_PREFIX = "run="
 _SET_PREFIX = "set="
+_MERGE_PREFIX = "merge="
+PART = "part"
 
 
 def new_run_id() -> str:
@@ -45,10 +53,11 @@ def shared_scratch(spark: SparkSession, purpose: str) -> str:
 class Warehouse:
     """Bronze, silver and gold tables under one root folder."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, named: bool = False):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._views: dict[tuple[str, str], DataFrame] = {}
+        self.named = named
+        self._views: set[tuple[str, str]] = set()
 
     # -- file system ------------------------------------------------------
     def _path(self, *parts: str) -> str:
@@ -65,7 +74,7 @@ class Warehouse:
             return []
         return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory())
 
-    def _exists(self, path: str) -> bool:
+    def exists(self, path: str) -> bool:
         hpath, fs = self._fs(path)
         return bool(fs.exists(hpath))
 
@@ -75,24 +84,43 @@ class Warehouse:
         return [d for d in self._version_folders(layer, name) if self._finished(layer, name, d)]
 
     def _version_folders(self, layer: str, name: str) -> list[str]:
-        found = [d for d in self._list_dirs(self._path(layer, name)) if d.startswith((_VERSION_PREFIX, _SET_PREFIX))]
+        found = [d for d in self._list_dirs(self._path(layer, name)) if d.startswith((_VERSION_PREFIX, _SET_PREFIX, _MERGE_PREFIX))]
         return sorted(found, key=lambda d: d.split("=", 1)[1])
 
     def _finished(self, layer: str, name: str, version: str) -> bool:
         if version.startswith(_SET_PREFIX):
-            return self._exists(self._path("_sets", layer, version))
-        return self._exists(self._path(layer, name, version, "_SUCCESS"))
+            return self.exists(self._path("_sets", layer, version))
+        return self.exists(self._path(layer, name, version, "_SUCCESS"))
 
-    def current_path(self, layer: str, name: str) -> str | None:
-        """Folder of the newest finished version, looking from the newest back."""
+    def current_parts(self, layer: str, name: str) -> dict[str, str]:
+        """Folder of the newest finished copy of each part, looking from the newest version back to the last full one.
+
+        A table that is not stored in parts has one, named ``""``.
+        """
+        parts: dict[str, str] = {}
         for version in reversed(self._version_folders(layer, name)):
-            if self._finished(layer, name, version):
-                return self._path(layer, name, version)
-        return None
+            if not self._finished(layer, name, version):
+                continue
+            folder = self._path(layer, name, version)
+            found = {d: f"{folder}/{d}" for d in self._list_dirs(folder) if d.startswith(f"{PART}=")}
+            if not found and not version.startswith(_MERGE_PREFIX):
+                found = {"": folder}
+            parts = {d.removeprefix(f"{PART}="): path for d, path in found.items()} | parts
+            if not version.startswith(_MERGE_PREFIX):
+                break
+        return dict(sorted(parts.items()))
+
+    def current_path(self, layer: str, name: str) -> str | None:
+        """The current files of a table as one path, a pattern when they lie in several folders."""
+        paths = list(self.current_parts(layer, name).values())
+        if len(paths) < 2:
+            return paths[0] if paths else None
+        root = self._path(layer, name)
+        return f"{root}/{{{','.join(p.removeprefix(root + '/') for p in paths)}}}"
 
     def tables(self, layer: str) -> list[str]:
         """Names of the stored tables of a layer that have a finished version."""
-        return [n for n in self._list_dirs(self._path(layer)) if self.current_path(layer, n)]
+        return [n for n in self._list_dirs(self._path(layer)) if self.current_parts(layer, n)]
 
     def replace_table(self, df: DataFrame, layer: str, name: str, run_id: str) -> int:
         """Write ``df`` as the new version of ``layer.name``; return rows written.
@@ -101,17 +129,42 @@ class Warehouse:
         over the data is needed. Rewriting the same ``run_id`` replaces only
         that run's own unfinished or finished folder.
         """
-        rows = self._write(df, layer, name, f"{_VERSION_PREFIX}{run_id}")
-        self._views.pop((layer, name), None)
+        return self._publish(df, layer, name, f"{_VERSION_PREFIX}{run_id}")
+
+    def replace_parts(self, df: DataFrame, layer: str, name: str, run_id: str) -> int:
+        """As :meth:`replace_table`, stored in parts by the column ``part``, which readers do not see."""
+        return self._publish(df, layer, name, f"{_VERSION_PREFIX}{run_id}", in_parts=True)
+
+    def update_parts(self, df: DataFrame, layer: str, name: str, run_id: str, emptied: Sequence[str] = ()) -> int:
+        """Write new copies of the parts that ``df`` holds; all other parts stay as they are.
+
+        ``emptied`` names parts that are replaced even if ``df`` has no rows for them. ``df`` may read the
+        table's current rows, and ``run_id`` must be new. Returns the rows written.
+        """
+        version = f"{_MERGE_PREFIX}{run_id}"
+        for part in emptied:
+            folder, fs = self._fs(self._path(layer, name, version, f"{PART}={part}"))
+            fs.mkdirs(folder)
+        return self._publish(df, layer, name, version, in_parts=True)
+
+    def _publish(self, df: DataFrame, layer: str, name: str, version: str, in_parts: bool = False) -> int:
+        rows = self._write(df, layer, name, version, in_parts)
+        self._views.discard((layer, name))
+        if self.named:
+            self._name(layer, name)
         return rows
 
-    def _write(self, df: DataFrame, layer: str, name: str, version: str) -> int:
+    def _write(self, df: DataFrame, layer: str, name: str, version: str, in_parts: bool = False) -> int:
         if layer not in LAYERS:
             raise ValueError(f"unknown layer {layer!r}")
         obs = Observation(f"rows_{layer}_{name}_{uuid.uuid4().hex[:6]}")
         observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-        observed.write.mode("overwrite").parquet(self._path(layer, name, version))
-        return int(obs.get["rows"])
+        writer = observed.write.mode("append" if version.startswith(_MERGE_PREFIX) else "overwrite")
+        (writer.partitionBy(PART) if in_parts else writer).parquet(self._path(layer, name, version))
+        rows = int(obs.get["rows"])
+        if in_parts and not rows and version.startswith(_VERSION_PREFIX):
+            df.drop(PART).write.mode("overwrite").parquet(self._path(layer, name, version))  # keeps the columns
+        return rows
 
     def stage_table(self, df: DataFrame, layer: str, name: str, set_id: str) -> tuple[DataFrame, int]:
         """Write ``df`` as a member of an unpublished set; return the stored table and its row count."""
@@ -124,16 +177,20 @@ class Warehouse:
         marker, fs = self._fs(self._path("_sets", layer, f"{_SET_PREFIX}{set_id}"))
         fs.create(marker, False).close()
         for name in names:
-            self._views.pop((layer, name), None)
+            self._views.discard((layer, name))
+            if self.named:
+                self._name(layer, name)
 
     def read_set(self, layer: str, names: Sequence[str]) -> dict[str, DataFrame]:
         """Tables that were published together, all from the same set."""
         if any((layer, name) in self._views for name in names):
             return {name: self.read_table(layer, name) for name in names}
-        current = self.current_path(layer, names[0])
-        if current is None:
+        current = self.current_parts(layer, names[0])
+        if not current:
             raise LookupError(f"{layer}.{names[0]} has no finished version under {self.root}")
-        version = current.rsplit("/", 1)[1]
+        if list(current) != [""] or f"/{_SET_PREFIX}" not in current[""]:
+            return {name: self.read_table(layer, name) for name in names}
+        version = current[""].rsplit("/", 1)[1]
         return {name: self.spark.read.parquet(self._path(layer, name, version)) for name in names}
 
     def reload_table(self, df: DataFrame, layer: str, name: str, schema: StructType, run_id: str) -> int:
@@ -143,23 +200,33 @@ class Warehouse:
         shaped = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
         return self.replace_table(shaped, layer, name, run_id)
 
-    def read_table(self, layer: str, name: str) -> DataFrame:
-        """The published view, or else the newest finished version of the table."""
+    def read_table(self, layer: str, name: str, parts: Sequence[str] | None = None) -> DataFrame:
+        """The published view, or else the current rows of the table, of the given parts alone if any are named."""
         if (layer, name) in self._views:
-            return self._views[(layer, name)]
-        path = self.current_path(layer, name)
-        if path is None:
+            return self.spark.table(f"{layer}.{name}")
+        current = self.current_parts(layer, name)
+        if not current:
             raise LookupError(f"{layer}.{name} has no finished version under {self.root}")
-        return self.spark.read.parquet(path)
+        return self.spark.read.parquet(*(path for part, path in current.items() if parts is None or part in parts))
 
     def kind(self, layer: str, name: str) -> str:
         return "view" if (layer, name) in self._views else "table"
 
-    # -- views ------------------------------------------------------------
-    def publish_view(self, df: DataFrame, layer: str, name: str) -> None:
-        """Expose ``df`` as ``layer.name`` (session temporary view ``<layer>_<name>``)."""
-        self._views[(layer, name)] = df
-        df.createOrReplaceTempView(f"{layer}_{name}")
+    # -- names and views --------------------------------------------------
+    def _name(self, layer: str, name: str) -> None:
+        path = self.current_path(layer, name).replace("`", "``")
+        self.publish_view(f"SELECT * FROM parquet.`{path}`", layer, name)
+        self._views.discard((layer, name))
+
+    def publish_view(self, query: str, layer: str, name: str) -> None:
+        """Create or replace ``<layer>.<name>`` in Spark's catalog as a view of a SQL query.
+
+        The view outlives the session as far as the catalog does, and follows its inputs. A
+        table of that name that someone else made is left alone: Spark then raises an error.
+        """
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`")
+        self.spark.sql(f"CREATE OR REPLACE VIEW `{layer}`.`{name}` AS {query}")
+        self._views.add((layer, name))
 
     def objects(self) -> list[tuple[str, str, str]]:
         """Every table and view as ``(layer, name, kind)``."""
@@ -167,49 +234,21 @@ class Warehouse:
         out.update({key: "view" for key in self._views})
         return [(layer, n, kind) for (layer, n), kind in sorted(out.items(), key=lambda kv: (LAYERS.index(kv[0][0]), kv[0][1]))]
 
-    # -- catalog ------------------------------------------------------------
     def register_catalog(self) -> list[str]:
-        """Expose each stored table's current version as ``<layer>.<name>``.
-
-        Tables are registered as external Parquet tables over the version
-        folder, so SQL such as ``SELECT * FROM gold.fact_sales`` reads the
-        newest finished version. Re-registering after a refresh repoints
-        them; dropping an external table's entry never touches its files. A
-        managed table of the same name is left alone and reported as an
-        error. Returns the registered names.
+        """Name the current files of all stored tables in Spark's catalog; return the names.
+
+        A warehouse with ``named=True`` does this for each table as it is loaded.
         """
-        spark = self.spark
-        names = []
-        for layer in LAYERS:
-            tables = self.tables(layer)
-            if not tables:
-                continue
-            spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`")
-            for name in tables:
-                qualified = f"`{layer}`.`{name}`"
-                if spark.catalog.tableExists(f"{layer}.{name}"):
-                    existing = spark.catalog.getTable(f"{layer}.{name}")
-                    if (existing.tableType or "").upper() != "EXTERNAL":
-                        raise RuntimeError(f"{layer}.{name} exists as a {existing.tableType} table; not replacing it")
-                    spark.sql(f"DROP TABLE {qualified}")
-                path = self.current_path(layer, name).replace("'", "\\'")
-                spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{path}'")
-                names.append(f"{layer}.{name}")
-        return names
+        stored = [(layer, name) for layer in LAYERS for name in self.tables(layer)]
+        for layer, name in stored:
+            self._name(layer, name)
+        return [f"{layer}.{name}" for layer, name in stored]
 
     # -- append-only logs ---------------------------------------------------
     def append(self, df: DataFrame, name: str) -> None:
         """Append rows to the log table ``<root>/_logs/<name>``."""
         df.write.mode("append").parquet(self._path("_logs", name))
 
-    def write_log_batch(self, df: DataFrame, name: str, batch_id: int) -> None:
-        """Write one batch of a log as ``<root>/_logs/<name>/batch=<batch_id>``.
-
-        Rewriting the same batch replaces only that batch's folder, so a
-        replayed batch is written once.
-        """
-        df.write.mode("overwrite").parquet(self._path("_logs", name, f"batch={batch_id}"))
-
     def read_log(self, name: str) -> DataFrame | None:
         path = self._path("_logs", name)
-        return self.spark.read.parquet(path) if self._exists(path) else None
+        return self.spark.read.parquet(path) if self.exists(path) else None

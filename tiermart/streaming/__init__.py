@@ -8,7 +8,6 @@ stream.
 """
 
 from tiermart.streaming.jobs import (
-    compact_latest_customers,
     daily_sales,
     latest_customers,
     read_feed_stream,
@@ -19,7 +18,6 @@ from tiermart.streaming.jobs import (
 )
 
 __all__ = [
-    "compact_latest_customers",
     "daily_sales",
     "latest_customers",
     "read_feed_stream",

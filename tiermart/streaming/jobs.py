@@ -1,23 +1,25 @@
 """Streaming versions of the silver cleaning and of two gold aggregates.
 
-The small aggregate tables are rewritten whole each micro-batch, as one
-version per batch id through :class:`~tiermart.sources.warehouse.Warehouse`;
-the customer table is kept as a log of changed ids, one folder per batch.
-A replayed batch rewrites its own version or folder, so results stay
-exactly-once.
+The small aggregate tables are rewritten whole each micro-batch, as a new version
+through :class:`~tiermart.sources.warehouse.Warehouse`; customers are merged into the stored silver table.
+A replayed batch writes the same rows again, so results stay exactly-once, also when a stream
+starts over with a new checkpoint.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tiermart.functions import decode_codes, trim_spaces
+from tiermart.operators import stamp_load_time, star_join
 from tiermart.plans.gold import fact_sales
-from tiermart.plans.silver import CRM_GENDER, MARITAL_STATUS, clean_sales
+from tiermart.plans.jobs import in_key_parts, merge_rows, newer_customers
+from tiermart.plans.silver import clean_customers, clean_sales
 from tiermart.sources import BRONZE_SCHEMAS, Warehouse
-from tiermart.operators import latest_per_key, star_join
+from tiermart.sources.warehouse import new_run_id
 
 
 def read_feed_stream(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -31,10 +33,6 @@ def read_feed_stream(spark: SparkSession, path: str, name: str, max_files_per_tr
     return stream.parquet(path)
 
 
-def _version(batch_id: int) -> str:
-    return f"batch{batch_id:019d}"
-
-
 def _start(writer, checkpoint: str, once: bool, interval: str) -> StreamingQuery:
     """Start with progress kept in ``checkpoint``: process what is there and
     stop (``once``), or run continuously with one micro-batch per ``interval``."""
@@ -59,8 +57,8 @@ def stream_clean_sales(
 
 
 def _write_versions(warehouse: Warehouse, layer: str, name: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        warehouse.replace_table(batch, layer, name, _version(batch_id))
+    def write(batch: DataFrame, _batch_id: int) -> None:
+        warehouse.replace_table(batch, layer, name, new_run_id())
 
     return write
 
@@ -132,71 +130,29 @@ def stream_revenue_by_category(
 
 # ---- customers ------------------------------------------------------------
 
-_CUSTOMER_FIELDS = ["cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr"]
-
-
-def _preference(df_cols: list[str]) -> Column:
-    """Smallest for the preferred record: dated before undated, later before earlier,
-    then the raw fields ascending (NULLs first)."""
-    return F.struct(
-        F.col("cst_create_date").isNull().alias("undated"),
-        (-F.unix_date("cst_create_date")).alias("recency"),
-        *[F.col(c) for c in df_cols],
-        F.col("cst_create_date"),
-    )
-
-
-CUSTOMER_CHANGES = "silver_customer_changes"
-
 
 def stream_latest_customers(
     raw: DataFrame, warehouse: Warehouse, checkpoint: str, once: bool = True, interval: str = "1 minute"
 ) -> StreamingQuery:
-    """Keep the latest record per customer id current as records arrive.
-
-    Spark's state store keeps the preferred raw record per id, so an older
-    record arriving late never wins. Each micro-batch writes only the ids it
-    changed, cleaned as silver customers are, to its own folder of the
-    change log; a replayed batch rewrites that folder. Read the current
-    table with :func:`latest_customers`, or fold it into a silver table
-    version with :func:`compact_latest_customers`.
+    """Merge customer records into the stored silver customers as they arrive.
+
+    Each micro-batch rewrites only the parts of the table that hold its newer records. A record
+    that arrives late and is older than the stored one never wins, and a batch that is merged again changes nothing.
+    The first batch creates the table if there is none.
     """
-    best = (
-        raw.where(F.col("cst_id").isNotNull())
-        .groupBy("cst_id")
-        .agg(F.min(_preference(_CUSTOMER_FIELDS)).alias("_best"))
-        .select(
-            "cst_id",
-            F.col("_best.cst_key").alias("cst_key"),
-            trim_spaces("_best.cst_firstname").alias("cst_firstname"),
-            trim_spaces("_best.cst_lastname").alias("cst_lastname"),
-            decode_codes("_best.cst_marital_status", MARITAL_STATUS).alias("cst_marital_status"),
-            decode_codes("_best.cst_gndr", CRM_GENDER).alias("cst_gndr"),
-            F.col("_best.cst_create_date").alias("cst_create_date"),
-        )
-    )
 
-    def append_changes(changed: DataFrame, batch_id: int) -> None:
-        warehouse.write_log_batch(changed, CUSTOMER_CHANGES, batch_id)
+    def merge(batch: DataFrame, _batch_id: int) -> None:
+        load_time = dt.datetime.now().replace(microsecond=0)
+        if warehouse.current_parts("silver", "crm_cust_info"):
+            newer = newer_customers(warehouse, batch, load_time)
+            merge_rows(warehouse, newer, "silver", "crm_cust_info", "cst_id")
+        elif not batch.isEmpty():
+            first = stamp_load_time(clean_customers(batch), load_time)
+            warehouse.replace_parts(in_key_parts(first, "cst_id"), "silver", "crm_cust_info", new_run_id())
 
-    writer = best.writeStream.outputMode("update").foreachBatch(append_changes)
-    return _start(writer, checkpoint, once, interval)
+    return _start(raw.writeStream.foreachBatch(merge), checkpoint, once, interval)
 
 
 def latest_customers(warehouse: Warehouse) -> DataFrame:
-    """Current customers: per id, the change written by the latest batch.
-
-    The state store only ever emits a better record for an id, so the
-    newest batch holds the current one. The reduction keeps one row per id
-    inside each task before the shuffle.
-    """
-    log = warehouse.read_log(CUSTOMER_CHANGES)
-    if log is None:
-        raise LookupError("no customer changes have been written yet")
-    cols = ["cst_id", "cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr", "cst_create_date"]
-    return latest_per_key(log, ["cst_id"], ["batch"], tiebreak=[]).select(*cols)
-
-
-def compact_latest_customers(warehouse: Warehouse, run_id: str) -> int:
-    """Store the current customers as a new version of silver ``crm_cust_info``."""
-    return warehouse.replace_table(latest_customers(warehouse), "silver", "crm_cust_info", run_id)
+    """The stored silver customers, without their load time."""
+    return warehouse.read_table("silver", "crm_cust_info").drop("dwh_create_date")

@@ -37,9 +37,9 @@ SCALE = 1_000_000
 #: Bytes of candidate phrases in one trie.
 TRIE_BYTES = 32_000_000
 #: Bytes of text matched at once, and those taken from a batch before.
-_BLOCK_BYTES, _BATCH_BYTES = 1_000_000, 16_000_000
+_BLOCK_BYTES, _BATCH_BYTES = 500_000, 2_000_000
 #: Phrases gathered before they are counted.
-_HELD_PHRASES = 2_000_000
+_HELD_PHRASES = 200_000
 #: Marks for hashes of candidates. With more candidates than marks, texts yield needless phrases, but all needed ones.
 _MARKS = 1 << 27
 

@@ -38,14 +38,14 @@ def learn_dictionaries(labelled: DataFrame, dictionary_bytes: int = DICTIONARY_B
     texts to fit. Rows with a null text or lang teach nothing; repeated rows may be drawn more than once.
     """
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
+    # With fewer texts than ``documents`` there is room for longer passages; they are cut to fit below.
+    share = max(1, 4 * dictionary_bytes // documents)
+    first = 1 + F.pmod(F.xxhash64(F.lit(1), "doc_id"), F.greatest(F.lit(1), F.length("text") - share + 1))
     sample = (
         labelled.where(F.col("lang").isNotNull() & (F.length("text") > 0))
-        .select("lang", "doc_id", "text")
+        .select("lang", "doc_id", F.lower(F.substring("text", first.cast("int"), F.lit(share))).alias("passage"))
         .withColumn("place", F.row_number().over(order))
         .where(F.col("place") <= documents)
-        .withColumn("share", F.greatest(F.lit(1), F.floor(dictionary_bytes / F.count(F.lit(1)).over(Window.partitionBy("lang"))) - 1).cast("int"))
-        .withColumn("first", 1 + F.pmod(F.xxhash64(F.lit(1), "doc_id"), F.greatest(F.lit(1), F.length("text") - F.col("share") + 1)).cast("int"))
-        .select("lang", "place", F.lower(F.substring("text", F.col("first"), F.col("share"))).alias("passage"))
     )
     passages: dict[str, dict[str, None]] = {}
     for row in sample.orderBy("lang", "place").collect():

@@ -35,7 +35,7 @@ ABSORBED_PERCENT = 50
 SCALE = 1_000_000
 
 #: Bytes of candidate phrases in one trie.
-TRIE_BYTES = 32_000_000
+TRIE_BYTES = 8_000_000
 #: Bytes of text matched at once, and those taken from a batch before.
 _BLOCK_BYTES, _BATCH_BYTES = 500_000, 2_000_000
 #: Phrases gathered before they are counted.

@@ -44,7 +44,7 @@ class DoubleArray:
         for state, base in bases:
             self.base[state] = base
         # Each level's states have higher numbers than those before, and follow the order of the strings.
-        self.finals, self.values = np.concatenate(finals, axis=1)
+        self.finals, self.values = np.concatenate(finals, axis=1).astype(np.int32)
 
     def match(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Value of each span of ``data``, -1 for those that the trie lacks.

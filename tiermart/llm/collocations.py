@@ -137,11 +137,14 @@ def _scan(words: int, tries: Broadcast | None, extend: bool):
                         longer.setdefault(lang, []).append(_phrases(data, starts[at], ends[at + words]))
                 if sum(map(len, longer.get(lang, []))) > _HELD_PHRASES:
                     yield extensions(lang)
+            # Workers are used again, and Arrow would keep what earlier blocks took.
+            pa.default_memory_pool().release_unused()
         for lang in list(longer):
             yield extensions(lang)
         for lang, n in counts.items():
             seen = np.flatnonzero(n)
             yield _rows(lang, candidates[lang][1].take(pa.array(seen)), words, pa.array(n[seen]))
+        pa.default_memory_pool().release_unused()
 
     return run
 

@@ -82,9 +82,9 @@ def test_repeated_strings_equal_direct_search(docs, rows):
             if s in seen:
                 gone[i : i + 50] = b"\1" * 50
         seen.update(strings)
-        expected[doc_id] = (sum(gone), bytes(c for c, g in zip(data, gone) if not g))
+        expected[doc_id] = (len(data), sum(gone), len(re.findall(b"\1+", gone)), bytes(c for c, g in zip(data, gone) if not g))
     found = substring_dedup.remove_repeated_strings(docs).collect()
-    assert {r["doc_id"]: (r["n_removed"], bytes(r["kept"])) for r in found} == expected
+    assert {r["doc_id"]: (r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"])) for r in found} == expected
 
 
 @pytest.mark.parametrize("most_pieces", [3, 100_000])

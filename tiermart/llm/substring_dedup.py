@@ -5,9 +5,10 @@ out, overlaps included. Positions are far too many to sort across a cluster, so
 anchors: of the grams in a string the one with the least hash, which is the same wherever the
 string stands. An anchor whose whole surroundings stand in an earlier document settles all strings around it at once.
 Only where surroundings differ, at the edges of repeated passages, are the bytes themselves
-compared. These pieces are ordered like a suffix array by bucket-pointer refinement: buckets of
-equal 8-grams are split by the buckets of later offsets, and each round uses the finer buckets of
-the last one, until a bucket holds equal strings of the full length.
+compared, by bucket-pointer refinement. Equal strings have their anchor at the same place. So strings
+are put into buckets by their bytes before the anchor, and these are refined by sorting on the
+bucket of the later offset where the anchor stands. All lengths reuse the buckets of one sorting, and strings
+that are alone in a bucket take no further part.
 
 A phrase that very many documents hold, each with other text around it, has too many pieces for
 one task. Its strings are dealt out by their own hashes, and the smallest doc_id of each is
@@ -158,27 +159,63 @@ def _cut_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for text, doc_id, asked in zip(batch.column("text"), batch.column("doc_id").to_pylist(), batch.column("asked").to_pylist()):
             data = text.as_buffer().to_pybytes()
-            begins = [max(0, a["position"] - REACH) for a in asked]
-            pieces = [data[b : a["position"] + LENGTH] for a, b in zip(asked, begins)]
-            columns = [pa.array([a["gram"] for a in asked], pa.int64()), pa.array([doc_id] * len(asked), pa.int64()), pa.array(begins, pa.int64()), pa.array(pieces, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, names=["gram", "doc_id", "begin", "piece"])
-
-
-def equal_strings(data: np.ndarray, length: int = LENGTH) -> np.ndarray:
-    """Bucket of the string of ``length`` bytes at each position of ``data``: equal strings, equal buckets."""
-    n = len(data) - 7
-    grams = np.zeros(n, dtype=_U64)
-    for k in range(8):
-        grams |= data[k : k + n].astype(_U64) << _U64(8 * k)
-    bucket, depth = np.unique(grams, return_inverse=True)[1].astype(np.int64), 8
-    while depth < length:
-        step = min(depth, length - depth)
-        later = bucket[step:]
-        bucket = np.unique(bucket[: len(later)] * (len(data) + 1) + later, return_inverse=True)[1].astype(np.int64)
-        depth += step
+            positions = [a["position"] for a in asked]
+            pieces = [data[max(0, p - REACH) : p + LENGTH] for p in positions]
+            columns = [pa.array([a["gram"] for a in asked], pa.int64()), pa.array([doc_id] * len(asked), pa.int64()), pa.array(positions, pa.int64()), pa.array(pieces, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, names=["gram", "doc_id", "position", "piece"])
+
+
+def _begin(pieces: pa.RecordBatch | pa.Table) -> np.ndarray:
+    """Where each piece begins in its document."""
+    return np.maximum(pieces.column("position").to_numpy() - REACH, 0)
+
+
+def _refined(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order of ``rows`` (one string each), and how many first bytes each shares with the one before it in that order."""
+    n, width = rows.shape
+    grams = np.zeros((n, -(-width // 8) * 8), dtype=np.uint8)
+    grams[:, :width] = rows
+    order = np.lexsort(grams.view(">u8").astype(_U64).T[::-1])
+    same = rows[order[1:]] == rows[order[:-1]]
+    return order, np.append(0, np.where(same.all(axis=1), width, same.argmin(axis=1)))
+
+
+def _bucket(refined: tuple[np.ndarray, np.ndarray], depth: int) -> np.ndarray:
+    """Bucket of each string by its first ``depth`` bytes; -1 for one that is alone."""
+    order, shared = refined
+    new = shared < depth
+    new[:1] = True
+    number = np.cumsum(new) - 1
+    number[np.bincount(number)[number] < 2] = -1
+    bucket = np.empty_like(number)
+    bucket[order] = number
     return bucket
 
 
+def repeated_strings(data: np.ndarray, offsets: np.ndarray, anchor: np.ndarray, doc_id: np.ndarray) -> np.ndarray:
+    """Whether an earlier document has the string that begins 0 to :data:`REACH` bytes before each piece's anchor.
+
+    ``anchor`` is the place of the anchor in its piece. One row per piece and one column per distance.
+    """
+    at, last = offsets[:-1] + anchor, max(0, len(data) - 1)
+    behind = np.stack([data[np.minimum(at + k, last)] for k in range(LENGTH)], axis=1)
+    before = np.stack([data[np.maximum(at - k, 0)] for k in range(1, REACH + 1)], axis=1)
+    behind, before = _refined(behind), _refined(before)
+    repeated = np.zeros((len(at), REACH + 1), dtype=bool)
+    for distance in range(REACH + 1):
+        bucket, later = _bucket(before, distance), _bucket(behind, LENGTH - distance)
+        asked = np.flatnonzero((bucket >= 0) & (later >= 0) & (anchor >= distance) & (at + LENGTH - distance <= offsets[1:]))
+        if not len(asked):
+            continue
+        bucket = bucket[asked] * len(at) + later[asked]
+        order = np.argsort(bucket)
+        bucket, asked = bucket[order], asked[order]
+        begins = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1]))
+        earliest = np.minimum.reduceat(doc_id[asked], begins)
+        repeated[asked, distance] = doc_id[asked] > np.repeat(earliest, np.diff(np.append(begins, len(asked))))
+    return repeated
+
+
 def _single_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Hash and place of every string of :data:`LENGTH` bytes in the pieces."""
     for batch in batches:
@@ -189,7 +226,7 @@ def _single_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             whole = at + LENGTH <= offsets[piece + 1]
             at, piece = at[whole], piece[whole]
             strings = tb.span_hashes(data, at, at + LENGTH, fold_case=False).view(np.int64)
-            begin = block.column("begin").to_numpy()[piece] + at - offsets[piece]
+            begin = _begin(block)[piece] + at - offsets[piece]
             yield pa.RecordBatch.from_arrays([pa.array(strings), pa.array(block.column("doc_id").to_numpy()[piece]), pa.array(begin)], names=["string", "doc_id", "begin"])
 
 
@@ -201,29 +238,16 @@ def _common_strings(pieces: DataFrame) -> DataFrame:
     return repeated.select("doc_id", "begin", (F.col("begin") + LENGTH).alias("end"))
 
 
-_SPANS = {"doc_id": pa.int64(), "begin": pa.int64(), "end": pa.int64()}
-
-
 def _refine(table: pa.Table) -> pa.Table:
     """Spans of the pieces that an earlier document has, from buckets of equal strings."""
-    pieces = table.column("piece").combine_chunks()
-    data, offsets = tb.utf8(pieces)
-    if len(data) < LENGTH:
-        return pa.table({c: pa.array([], t) for c, t in _SPANS.items()})
-    bucket = equal_strings(data)
-    piece = np.searchsorted(offsets, np.arange(len(bucket)), side="right") - 1
-    whole = np.flatnonzero(np.arange(len(bucket)) + LENGTH <= offsets[piece + 1])
-    bucket, piece = bucket[whole], piece[whole]
-    doc_id = table.column("doc_id").to_numpy()[piece]
-    earliest = np.full(int(bucket.max(initial=0)) + 1, np.iinfo(np.int64).max)
-    np.minimum.at(earliest, bucket, doc_id)
-    repeated = earliest[bucket] < doc_id
-    begin = (table.column("begin").to_numpy()[piece] + whole - offsets[piece])[repeated]
-    doc_id, piece = doc_id[repeated], piece[repeated]
-    first = np.ones(len(begin), dtype=bool)
-    first[1:] = (begin[1:] != begin[:-1] + 1) | (piece[1:] != piece[:-1])
-    last = np.append(first[1:], True)[: len(first)]
-    return pa.table({"doc_id": doc_id[first], "begin": begin[first], "end": begin[last] + LENGTH})
+    data, offsets = tb.utf8(table.column("piece").combine_chunks())
+    doc_id, position = table.column("doc_id").to_numpy(), table.column("position").to_numpy()
+    # In order of where the strings begin, between two columns without any.
+    repeated = np.pad(repeated_strings(data, offsets, position - _begin(table), doc_id)[:, ::-1], ((0, 0), (1, 1)))
+    piece, first = np.nonzero(repeated[:, 1:] & ~repeated[:, :-1])
+    _, beyond = np.nonzero(repeated[:, :-1] & ~repeated[:, 1:])
+    begin = position[piece] - REACH
+    return pa.table({"doc_id": doc_id[piece], "begin": begin + first, "end": begin + beyond - 1 + LENGTH})
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -260,7 +284,7 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
     found = stored(sent.groupBy("range").applyInArrow(_settle, "doc_id bigint, position bigint, gram bigint"), "anchors")
     around = found.where(F.col("gram").isNull()).select("doc_id", F.greatest(F.col("position") - REACH, F.lit(0)).alias("begin"), (F.col("position") + LENGTH).alias("end"))
     asked = found.where(F.col("gram").isNotNull()).groupBy("doc_id").agg(F.collect_list(F.struct("position", "gram")).alias("asked"))
-    pieces = named.join(asked, "doc_id").select("doc_id", "text", "asked").mapInArrow(_cut_pieces, "gram bigint, doc_id bigint, begin bigint, piece binary")
+    pieces = named.join(asked, "doc_id").select("doc_id", "text", "asked").mapInArrow(_cut_pieces, "gram bigint, doc_id bigint, position bigint, piece binary")
     common = [r["gram"] for r in found.where(F.col("gram").isNotNull()).groupBy("gram").count().where(F.col("count") > MOST_PIECES).select("gram").collect()]
     if common:
         around = around.union(_common_strings(pieces.where(F.col("gram").isin(common))))

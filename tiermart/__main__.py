@@ -41,6 +41,7 @@ def main(argv: list[str] | None = None) -> None:
         help="folder with the raw feed tables as <name>.parquet; for refresh, the folder of <name>.csv feeds",
     )
     parser.add_argument("--warehouse", help="refresh only: warehouse root folder")
+    parser.add_argument("--set-aside-faulty", action="store_true", help="refresh only: publish gold without faulty order lines instead of stopping")
     parser.add_argument("--as-of", help="run date (ISO), default 2026-01-01")
     parser.add_argument("--show", type=int, default=20, help="rows to print")
     parser.add_argument("--output", help="write the result as Parquet here instead of printing it")
@@ -54,7 +55,7 @@ def main(argv: list[str] | None = None) -> None:
             parser.error("refresh needs --warehouse")
         as_of = dt.date.fromisoformat(args.as_of) if args.as_of else dt.date.today()
         run = warehouse_jobs.Run(Warehouse(spark, args.warehouse), as_of)
-        result = warehouse_jobs.refresh(run, args.source_dir)
+        result = warehouse_jobs.refresh(run, args.source_dir, set_aside_faulty=args.set_aside_faulty)
     else:
         result = jobs[args.job](spark, args.source_dir)
     if args.output:

@@ -20,7 +20,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tiermart import streaming
-from tiermart.plans import insights, jobs
+from tiermart.plans import duplicates, insights, jobs
 from tiermart.plans import quality as qa
 from tiermart.plans import reports as rp
 from tiermart.plans import silver as sv
@@ -485,3 +485,8 @@ def forecast_category_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 def likely_buyers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each customer's chance to order in the quarter of the run date, and in the one before as a test."""
     return insights.likely_buyers(clean_sales(spark, source_dir), coming=run_date(spark))
+
+
+def duplicate_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """People registered under several customer ids, in spite of different spellings."""
+    return duplicates.duplicate_customers(_raw(spark, source_dir, "crm_cust_info"), clean_demographics(spark, source_dir))

@@ -27,6 +27,7 @@ from tiermart.plans import gold as gd
 from tiermart.plans import quality as qa
 from tiermart.plans import silver as sv
 from tiermart.plans.gold_views import GOLD_VIEWS
+from tiermart.plans.quarantine import SET_ASIDE, split_order_lines
 from tiermart.sources import FEED_NAMES, BRONZE_SCHEMAS, Warehouse, read_inferred_csv, read_typed_csv
 from tiermart.sources.warehouse import LAYERS, PART, new_run_id
 
@@ -204,7 +205,7 @@ def load_silver(run: Run) -> DataFrame:
 # ---- gold -----------------------------------------------------------------
 
 
-def load_gold(run: Run, materialize: bool = True) -> DataFrame:
+def load_gold(run: Run, materialize: bool = True, set_aside_faulty: bool = False) -> DataFrame:
     """Build dim_customers, dim_products and fact_sales and publish all three at once.
 
     Stored mode resolves the fact's keys against the stored dimension rows.
@@ -212,8 +213,13 @@ def load_gold(run: Run, materialize: bool = True) -> DataFrame:
     load that stops half-way changes nothing. View mode names the stored tables in
     Spark's catalog and creates SQL views over them, which follow every later silver
     load of a warehouse with ``named=True``. Returns ``(table_name, row_count)``.
+
+    With ``set_aside_faulty`` (stored mode only) faulty order lines are left out of the fact and
+    published beside it, with their reasons; see :mod:`tiermart.plans.quarantine`.
     """
     wh, set_id, counts = run.warehouse, new_run_id(), []
+    if set_aside_faulty and not materialize:
+        raise ValueError("order lines can only be set aside when gold is stored")
     if not materialize:
         wh.register_catalog()
         for name, query in GOLD_VIEWS.items():
@@ -228,8 +234,12 @@ def load_gold(run: Run, materialize: bool = True) -> DataFrame:
 
     customers = build("dim_customers", gd.dim_customers(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"]))
     products = build("dim_products", gd.dim_products(s["crm_prd_info"], s["erp_px_cat_g1v2"]))
-    build("fact_sales", gd.fact_sales(s["crm_sales_details"], products, customers))
-    wh.publish_set("gold", GOLD_TABLES, set_id)
+    lines = s["crm_sales_details"]
+    if set_aside_faulty:
+        lines, faulty = split_order_lines(lines, s["crm_cust_info"], s["crm_prd_info"])
+        build(SET_ASIDE, faulty)
+    build("fact_sales", gd.fact_sales(lines, products, customers))
+    wh.publish_set("gold", [name for name, _ in counts], set_id)
     return _counts(run.spark, counts, "row_count")
 
 
@@ -244,20 +254,24 @@ def _report_rows(layer: str, report: DataFrame) -> list[tuple[str, str, int]]:
     return [(layer, r["check_name"], int(r["violations"])) for r in report.collect()]
 
 
-def refresh(run: Run, feed_root: str, materialize_gold: bool = True) -> DataFrame:
+def refresh(run: Run, feed_root: str, materialize_gold: bool = True, set_aside_faulty: bool = False) -> DataFrame:
     """Daily refresh: bronze, silver, silver gate, gold, gold gate.
 
     A failing step stops every later step and fails the run; a failing gate
     raises :class:`~tiermart.plans.quality.QualityGateError` naming every
     failed check. Gold is not touched when the silver gate fails, so the
-    previously stored gold stays readable. Returns the gate reports as
+    previously stored gold stays readable. With ``set_aside_faulty`` faulty order lines
+    do not stop it: they are set aside, and the gates judge the others. Returns the gate reports as
     ``(layer, check_name, violations)``.
     """
     load_bronze(run, feed_root)
     load_silver(run)
-    report = _report_rows("silver", qa.silver_quality_report(silver_tables(run.warehouse), run.as_of))
+    s = silver_tables(run.warehouse)
+    if set_aside_faulty:
+        s["crm_sales_details"], _ = split_order_lines(s["crm_sales_details"], s["crm_cust_info"], s["crm_prd_info"])
+    report = _report_rows("silver", qa.silver_quality_report(s, run.as_of))
     _raise_on_failures("silver", report)
-    load_gold(run, materialize_gold)
+    load_gold(run, materialize_gold, set_aside_faulty)
     g = gold_tables(run.warehouse)
     report += _report_rows("gold", qa.gold_quality_report(g["fact_sales"], g["dim_products"], g["dim_customers"]))
     _raise_on_failures("gold", report)

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tiermart.llm import (
-    chat_format, decontaminate, fertility, lang_id, line_dedup, mixing, similarity_join, site_quality, substring_dedup, token_codes, tokens,
+    chat_format, components, decontaminate, fertility, lang_id, line_dedup, mixing, similarity_join, site_quality, substring_dedup, token_codes, tokens,
 )
-from tiermart.llm.storage import new_folder
+from tiermart.llm.storage import new_folder, stored
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, size int, node string"
 
@@ -72,6 +72,12 @@ def test_similar_groups_equal_all_pairs(docs, rows):
     assert found == {d: (len(s), group[d]) for d, s in sets.items()}
 
 
+def test_links_are_followed_without_passing_the_driver(spark):
+    edges = stored(spark.createDataFrame([(1, 2), (2, 3)], "u bigint, v bigint"), "edges")
+    plan = components._stars(edges, larger=True)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_repeated_strings_equal_direct_search(docs, rows):
     seen, expected = set(), {}
     for doc_id, text, *_ in sorted(rows, key=lambda r: r[0]):

@@ -78,6 +78,11 @@ def test_links_are_followed_without_passing_the_driver(spark):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_similar_documents_are_joined_without_passing_the_driver(docs):
+    plan = similarity_join.SimilarityJoin(docs).groups()._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_repeated_strings_equal_direct_search(docs, rows):
     seen, expected = set(), {}
     for doc_id, text, *_ in sorted(rows, key=lambda r: r[0]):

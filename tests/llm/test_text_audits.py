@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tiermart.llm import collocations, queries, sharding, vocabulary_audit
 from tiermart.llm.double_array import DoubleArray
-from tiermart.llm.storage import new_folder
+from tiermart.llm.storage import new_folder, stored
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, term string, n int, phrase string"
 
@@ -81,6 +81,14 @@ def test_double_array_finds_its_strings_only():
     assert found.tolist() == [*range(len(keys)), *[-1] * 6]
 
 
+def test_rare_phrases_are_not_stored(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(collocations, "stored", lambda df, name: kept.append(stored(df, name)) or kept[-1])
+    texts = spark.createDataFrame([("x", bytearray(b"a b a b a c"))], "lang string, text binary")
+    collocations.count_phrases(texts, 2, 2)
+    assert {(r["phrase"], r["n"]) for df in kept for r in df.collect() if r["words"] == 2} == {("a b", 2), ("b a", 2)}
+
+
 @pytest.mark.parametrize("trie_bytes", [2500, collocations.TRIE_BYTES])
 def test_phrase_counts_and_collocations_equal_direct_search(docs, rows, monkeypatch, trie_bytes):
     monkeypatch.setattr(collocations, "_MARKS", 1 << 12)

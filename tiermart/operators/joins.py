@@ -10,9 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tiermart.operators.keys import materialize
+
 
 def lookup(df: DataFrame, table: DataFrame, left_on: str, right_on: str) -> DataFrame:
     """Attach the columns of a lookup table; a miss leaves NULLs."""
@@ -58,20 +60,16 @@ def find_orphans(fact: DataFrame, dims: Sequence[tuple[DataFrame, str]]) -> Data
     """Fact rows whose key is NULL or absent from its dimension, each once.
 
     ``dims`` holds ``(dimension, key)`` pairs; the fact carries the same
-    key names. Keys are deduplicated before the join, so no fact row is
-    multiplied.
+    key names. The distinct keys of the fact are checked first and the
+    absent ones stored. They are usually few, so Spark can broadcast them
+    and whole fact rows need not be shuffled once per dimension.
     """
     out = fact
-    flags: list[Column] = []
+    cond = F.lit(False)
     for i, (dim, key) in enumerate(dims):
-        marker = f"_known{i}"
-        known = (
-            dim.select(F.col(key).alias(f"_k{i}")).where(F.col(f"_k{i}").isNotNull()).distinct()
-            .withColumn(marker, F.lit(True))
-        )
-        out = out.join(known, out[key] == known[f"_k{i}"], "left").drop(f"_k{i}")
-        flags.append(F.col(marker).isNull())
-    cond = flags[0]
-    for f in flags[1:]:
-        cond = cond | f
+        known = dim.select(F.col(key).alias("_known"))
+        used = fact.select(F.col(key).alias(f"_k{i}")).where(F.col(f"_k{i}").isNotNull()).distinct()
+        absent = materialize(used.join(known, F.col(f"_k{i}") == F.col("_known"), "left_anti"))
+        out = out.join(absent, out[key] == absent[f"_k{i}"], "left")
+        cond = cond | F.col(key).isNull() | F.col(f"_k{i}").isNotNull()
     return out.where(cond).select(*fact.columns)

@@ -2,7 +2,9 @@
 
 from contextlib import contextmanager
 
-from tiermart.operators import find_orphans
+from pyspark.sql import functions as F
+
+from tiermart.operators import find_orphans, resolve_keys, star_join
 
 
 @contextmanager
@@ -18,6 +20,23 @@ def settings(spark, **values):
             spark.conf.unset(n) if before[k] is None else spark.conf.set(n, before[k])
 
 
+def test_lines_of_a_frequent_key_are_joined_in_several_tasks(spark):
+    codes = ["often"] * 300 + [None] * 200 + [f"X{i}" for i in range(300)] + ["lost"] * 20
+    fact = spark.createDataFrame([(f"o{i}", c) for i, c in enumerate(codes)], "ord string, code string")
+    dim = spark.createDataFrame([("often", 1), ("often", 2), (None, 3)] + [(f"X{i}", i + 10) for i in range(300)], "nk string, sk bigint")
+    with settings(spark, autoBroadcastJoinThreshold="-1", adaptive__coalescePartitions__enabled="false"):
+        plain = resolve_keys(fact, [(dim, "nk", "sk", "code")])
+        spread = resolve_keys(fact, [(dim, "nk", "sk", "code")], spread_by="ord")
+        assert sorted(map(tuple, spread.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
+        assert spread.columns == plain.columns
+        tasks = spread.where("code = 'often'").groupBy(F.spark_partition_id()).count().count()
+        assert tasks > 1
+        keyed = spread.select("ord", "sk")
+        names = dim.select("sk", F.col("nk").alias("name"))
+        named = star_join(keyed, names, "sk", ["name"], spread_by="ord")
+        assert sorted(map(tuple, named.collect()), key=str) == sorted(map(tuple, star_join(keyed, names, "sk", ["name"]).collect()), key=str)
+
+
 def test_orphans_are_found_without_shuffling_the_fact(spark, capsys):
     fact = spark.createDataFrame([(i % 2000, i) for i in range(4000)] + [(5000, 1), (5000, 2), (None, 3)], "p bigint, line bigint")
     known = spark.createDataFrame([(i,) for i in range(2000)], "p bigint")

@@ -88,6 +88,7 @@ def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> D
             (products, "product_number", "product_key", "sls_prd_key"),
             (customers, "customer_id", "customer_key", "sls_cust_id"),
         ],
+        spread_by="sls_ord_num",
     )
     return keyed.select(
         F.col("sls_ord_num").alias("order_number"),

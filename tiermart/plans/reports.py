@@ -303,7 +303,7 @@ def sales_by_product_line(fact: DataFrame, products: DataFrame) -> DataFrame:
 
 def revenue_by_country_and_category(fact: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """Revenue, units and orders for every (country, category) among fact rows."""
-    joined = _by_customer(_by_product(fact, products, ["category"]), customers, ["country"])
+    joined = star_join(_by_product(fact, products, ["category"]), customers, "customer_key", ["country"], spread_by="order_number")
     return joined.groupBy("country", "category").agg(
         F.sum("sales_amount").alias("total_revenue"),
         F.sum("quantity").cast("bigint").alias("total_quantity"),

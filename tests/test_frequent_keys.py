@@ -1,10 +1,12 @@
 """Keys that many order lines share don't gather those lines in one task."""
 
+import datetime as dt
 from contextlib import contextmanager
 
 from pyspark.sql import functions as F
 
 from tiermart.operators import find_orphans, resolve_keys, star_join
+from tiermart.plans.reports import customer_cohorts, customer_segments
 
 
 @contextmanager
@@ -37,6 +39,18 @@ def test_lines_of_a_frequent_key_are_joined_in_several_tasks(spark):
         assert sorted(map(tuple, named.collect()), key=str) == sorted(map(tuple, star_join(keyed, names, "sk", ["name"]).collect()), key=str)
 
 
+def test_customer_reports_reduce_lines_before_the_join(spark, capsys):
+    day = dt.date(2024, 1, 5)
+    sales = spark.createDataFrame([(1, day, 10)] * 50 + [(2, day, 5), (None, day, 5), (9, day, 5)], "sls_cust_id bigint, sls_order_dt date, sls_sales bigint")
+    customers = spark.createDataFrame([(1,), (1,), (2,), (None,)], "cst_id bigint")
+    with settings(spark, autoBroadcastJoinThreshold="-1"):
+        for report in (customer_segments(sales, customers), customer_cohorts(sales, customers)):
+            report.explain()
+            assert "Aggregate" in capsys.readouterr().out.split("LeftSemi", 1)[1]
+        assert [tuple(r) for r in customer_segments(sales, customers).collect()] == [("New", 2)]
+        assert [r.customers for r in customer_cohorts(sales, customers).collect()] == [2]
+
+
 def test_orphans_are_found_without_shuffling_the_fact(spark, capsys):
     fact = spark.createDataFrame([(i % 2000, i) for i in range(4000)] + [(5000, 1), (5000, 2), (None, 3)], "p bigint, line bigint")
     known = spark.createDataFrame([(i,) for i in range(2000)], "p bigint")

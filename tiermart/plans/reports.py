@@ -434,10 +434,14 @@ SEGMENT_MIN_LIFESPAN_MONTHS = 12
 SEGMENT_VIP_SPEND = 5000
 
 
-def _known_buyers(sales: DataFrame, customers: DataFrame) -> DataFrame:
-    """Cleaned order lines of known customers, each once, however many ERP records a customer has."""
+def _known_buyers(buyers: DataFrame, customers: DataFrame) -> DataFrame:
+    """Rows of known customers, each once, however many records a customer has.
+
+    ``buyers`` are order lines already reduced per ``sls_cust_id``, so a
+    customer with a large share of all lines doesn't fill one task.
+    """
     known = customers.select(F.col("cst_id").alias("_id"))
-    return sales.join(known, F.col("sls_cust_id") == F.col("_id"), "left_semi")
+    return buyers.join(known, F.col("sls_cust_id") == F.col("_id"), "left_semi")
 
 
 def customer_segments(
@@ -451,14 +455,11 @@ def customer_segments(
     Segments come from each customer's spend and the calendar months
     between first and last order, over the silver order lines and customers.
     """
-    per = (
-        _known_buyers(sales, customers)
-        .groupBy("sls_cust_id")
-        .agg(
-            F.sum("sls_sales").alias("_spend"),
-            calendar_months_between(F.min("sls_order_dt"), F.max("sls_order_dt")).alias("_months"),
-        )
+    spend = sales.groupBy("sls_cust_id").agg(
+        F.sum("sls_sales").alias("_spend"),
+        calendar_months_between(F.min("sls_order_dt"), F.max("sls_order_dt")).alias("_months"),
     )
+    per = _known_buyers(spend, customers)
     established = F.coalesce(F.col("_months") >= min_lifespan_months, F.lit(False))
     segment = (
         F.when(established & F.coalesce(F.col("_spend") > vip_spend, F.lit(False)), "VIP")
@@ -512,12 +513,12 @@ def customer_cohorts(sales: DataFrame, customers: DataFrame) -> DataFrame:
     ``months_since_first`` counts calendar month boundaries; month 0 is the
     cohort itself, so its ``retention_pct`` is 100.
     """
-    months = (
-        _known_buyers(sales, customers)
-        .where(F.col("sls_order_dt").isNotNull())
+    ordered = (
+        sales.where(F.col("sls_order_dt").isNotNull())
         .select("sls_cust_id", F.trunc("sls_order_dt", "month").alias("order_month"))
         .distinct()
     )
+    months = _known_buyers(ordered, customers)
     first = F.min("order_month").over(Window.partitionBy("sls_cust_id"))
     dated = months.select("sls_cust_id", "order_month", first.alias("cohort_month"))
     active = dated.groupBy(

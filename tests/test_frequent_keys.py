@@ -5,7 +5,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import functions as F
 
-from tiermart.operators import find_orphans, resolve_keys, star_join
+from tiermart.operators import deal_out, find_orphans, resolve_keys, star_join
 from tiermart.plans.reports import customer_cohorts, customer_segments
 
 
@@ -59,3 +59,10 @@ def test_orphans_are_found_without_shuffling_the_fact(spark, capsys):
         orphans.explain()
         assert "SortMergeJoin" not in capsys.readouterr().out
         assert sorted(map(tuple, orphans.collect()), key=str) == [(5000, 1), (5000, 2), (None, 3)]
+
+
+def test_parts_dealt_out_are_not_merged(spark):
+    day = dt.date(2024, 1, 5)
+    sales = spark.createDataFrame([(i, day) for i in range(500)], "sls_cust_id bigint, sls_order_dt date")
+    dealt = deal_out(sales, "sls_cust_id", times=2).distinct()
+    assert dealt.select(F.spark_partition_id()).distinct().count() == 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))

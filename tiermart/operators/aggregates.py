@@ -8,6 +8,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def deal_out(df: DataFrame, *keys: str, times: int = 1) -> DataFrame:
+    """``df`` dealt out by ``keys`` into ``times`` as many parts as the session's shuffles have.
+
+    Spark merges the parts of its own shuffles up to a size in compressed bytes. Narrow rows
+    take many times that in memory once they are sorted or grouped. These parts are never merged.
+    """
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(parts * times, *keys)
+
+
 def measure_by(
     df: DataFrame,
     dimensions: Sequence[str],

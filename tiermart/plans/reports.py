@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiermart.functions import calendar_months_between, calendar_years_between
-from tiermart.operators import measure_by, rank_within, star_join, top_k
+from tiermart.operators import deal_out, materialize, measure_by, rank_within, star_join, top_k
 
 
 def _int_mean(col: str) -> Column:
@@ -438,9 +438,11 @@ def _known_buyers(buyers: DataFrame, customers: DataFrame) -> DataFrame:
     """Rows of known customers, each once, however many records a customer has.
 
     ``buyers`` are order lines already reduced per ``sls_cust_id``, so a
-    customer with a large share of all lines doesn't fill one task.
+    customer with a large share of all lines doesn't fill one task. Spark moves the
+    join below that reduction if it takes the ids for small enough to broadcast, so
+    they are stored to let it see their real size.
     """
-    known = customers.select(F.col("cst_id").alias("_id"))
+    known = materialize(customers.select(F.col("cst_id").alias("_id")))
     return buyers.join(known, F.col("sls_cust_id") == F.col("_id"), "left_semi")
 
 
@@ -513,12 +515,10 @@ def customer_cohorts(sales: DataFrame, customers: DataFrame) -> DataFrame:
     ``months_since_first`` counts calendar month boundaries; month 0 is the
     cohort itself, so its ``retention_pct`` is 100.
     """
-    ordered = (
-        sales.where(F.col("sls_order_dt").isNotNull())
-        .select("sls_cust_id", F.trunc("sls_order_dt", "month").alias("order_month"))
-        .distinct()
-    )
-    months = _known_buyers(ordered, customers)
+    dated_lines = sales.where(F.col("sls_order_dt").isNotNull())
+    lines = dated_lines.select("sls_cust_id", F.trunc("sls_order_dt", "month").alias("order_month"))
+    ordered = deal_out(lines, "sls_cust_id", "order_month").distinct()
+    months = _known_buyers(deal_out(ordered, "sls_cust_id"), customers)
     first = F.min("order_month").over(Window.partitionBy("sls_cust_id"))
     dated = months.select("sls_cust_id", "order_month", first.alias("cohort_month"))
     active = dated.groupBy(

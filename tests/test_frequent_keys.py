@@ -5,8 +5,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import functions as F
 
-from tiermart.operators import deal_out, find_orphans, resolve_keys, star_join
-from tiermart.plans.reports import customer_cohorts, customer_segments
+from tiermart.operators import count_distinct_by, deal_out, find_orphans, joins, resolve_keys, star_join
+from tiermart.plans.reports import customer_cohorts, customer_segments, product_report
 
 
 @contextmanager
@@ -61,8 +61,39 @@ def test_orphans_are_found_without_shuffling_the_fact(spark, capsys):
         assert sorted(map(tuple, orphans.collect()), key=str) == [(5000, 1), (5000, 2), (None, 3)]
 
 
+def test_distinct_counts_spread_a_large_group(spark):
+    rows = [("often", f"o{i % 400}", i % 300, i) for i in range(1200)] + [("rare", "o1", None, None), (None, None, 7, 5), (None, "o2", 7, 5)]
+    df = spark.createDataFrame(rows, "g string, o string, c int, v int")
+    found = count_distinct_by(df, "g", {"orders": "o", "buyers": "c"}, {"total": (F.sum, "v"), "least": (F.min, "v")})
+    plain = df.groupBy("g").agg(F.count_distinct("o").alias("orders"), F.count_distinct("c").alias("buyers"), F.sum("v").alias("total"), F.min("v").alias("least"))
+    assert found.dtypes == plain.dtypes
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
+
+
 def test_parts_dealt_out_are_not_merged(spark):
     day = dt.date(2024, 1, 5)
     sales = spark.createDataFrame([(i, day) for i in range(500)], "sls_cust_id bigint, sls_order_dt date")
     dealt = deal_out(sales, "sls_cust_id", times=2).distinct()
     assert dealt.select(F.spark_partition_id()).distinct().count() == 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_reports_never_group_whole_orders_in_merged_parts(spark, capsys):
+    fact = spark.createDataFrame([], "order_number string, product_key bigint, customer_key bigint, order_date date, sales_amount int, quantity int")
+    products = spark.createDataFrame([], "product_key bigint, product_number string, product_name string, category string, subcategory string, cost int")
+    reports = {
+        "product_report": product_report(fact, products),
+    }
+    for name, report in reports.items():
+        report.explain(extended=True)
+        assert "RepartitionByExpression" in capsys.readouterr().out.split("== Optimized", 1)[0], name
+
+
+def test_facts_are_dealt_out_for_a_large_dimension(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MOST_BROADCAST_ROWS", 100)
+    fact = spark.createDataFrame([(f"o{i}", i % 250 if i % 7 else None) for i in range(1000)], "ord string, id bigint")
+    dim = spark.createDataFrame([(i, i + 1000) for i in range(200)] + [(5, 1)], "nk bigint, sk bigint")
+    with settings(spark, autoBroadcastJoinThreshold="-1"):
+        dealt = resolve_keys(fact, [(dim, "nk", "sk", "id")], spread_by="ord")
+        plain = resolve_keys(fact, [(dim, "nk", "sk", "id")])
+        assert sorted(map(tuple, dealt.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
+        assert dealt.groupBy(F.spark_partition_id()).count().count() == int(spark.conf.get("spark.sql.shuffle.partitions"))

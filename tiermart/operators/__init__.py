@@ -5,7 +5,7 @@ validity history, dense surrogate keys, dimension joins, quality checks and
 grouped measures.
 """
 
-from tiermart.operators.aggregates import deal_out, measure_by, rank_within, top_k
+from tiermart.operators.aggregates import count_distinct_by, deal_out, measure_by, rank_within, top_k
 from tiermart.operators.checks import (
     check_amount,
     check_date_order,
@@ -55,6 +55,7 @@ __all__ = [
     "check_relationship",
     "check_trimmed",
     "check_unique",
+    "count_distinct_by",
     "deal_out",
     "derive_validity",
     "enrich",

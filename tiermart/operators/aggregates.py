@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,6 +18,37 @@ def deal_out(df: DataFrame, *keys: str, times: int = 1) -> DataFrame:
     return df.repartition(parts * times, *keys)
 
 
+def count_distinct_by(
+    df: DataFrame,
+    group: str,
+    counts: Mapping[str, str],
+    totals: Mapping[str, tuple[Callable[[str], Column], str]],
+) -> DataFrame:
+    """Per value of ``group`` (NULL is one) the distinct non-NULL values of several columns, and totals.
+
+    ``counts`` maps result names to the columns counted. ``totals`` maps them to a function that can be applied to
+    its own results (``F.sum``, ``F.min`` or ``F.max``) and its column. Each row is sent once per counted
+    column, dealt out by group and value. So neither a large group nor all values of a column meet in one task.
+    """
+    values, sums = [f"_value{i}" for i in range(len(counts))], [f"_total{i}" for i in range(len(totals))]
+    rows = df.withColumn("_counted", F.explode(F.array(*map(F.lit, range(len(counts))))))
+    entries = rows.select(
+        F.col(group),
+        "_counted",
+        *(F.when(F.col("_counted") == i, F.col(column)).alias(name) for i, (name, column) in enumerate(zip(values, counts.values()))),
+        *(F.when(F.col("_counted") == 0, F.col(column)).alias(name) for name, (_, column) in zip(sums, totals.values())),
+    )
+    once = (
+        deal_out(entries, group, "_counted", *values, times=len(counts))
+        .groupBy(group, "_counted", *values)
+        .agg(F.count(F.lit(1)).alias("_rows"), *(total(name).alias(name) for name, (total, _) in zip(sums, totals.values())))
+    )
+    return once.groupBy(group).agg(
+        *(F.count(value).alias(name) for value, name in zip(values, counts)),
+        *(total(column).alias(name) for column, (name, (total, _)) in zip(sums, totals.items())),
+    )
+
+
 def measure_by(
     df: DataFrame,
     dimensions: Sequence[str],

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiermart.functions import calendar_months_between, calendar_years_between
-from tiermart.operators import deal_out, materialize, measure_by, rank_within, star_join, top_k
+from tiermart.operators import count_distinct_by, deal_out, materialize, measure_by, rank_within, star_join, top_k
 
 
 def _int_mean(col: str) -> Column:
@@ -317,6 +317,15 @@ def approx_customers_by_country(fact: DataFrame, customers: DataFrame, rsd: floa
     return joined.groupBy("country").agg(F.approx_count_distinct("customer_key", rsd).alias("approx_customers"))
 
 
+#: Totals shown for each customer and each product.
+PROFILE_TOTALS = {
+    "total_sales": (F.sum, "sales_amount"),
+    "total_quantity": (F.sum, "quantity"),
+    "first_order_date": (F.min, "order_date"),
+    "last_order_date": (F.max, "order_date"),
+}
+
+
 def customer_report(fact: DataFrame, customers: DataFrame, as_of: dt.date) -> DataFrame:
     """One profile per purchasing customer.
 
@@ -354,17 +363,11 @@ def customer_report(fact: DataFrame, customers: DataFrame, as_of: dt.date) -> Da
 
 def product_report(fact: DataFrame, products: DataFrame) -> DataFrame:
     """One profile per sold product, reduced per product key before naming."""
-    per = (
-        fact.where(F.col("product_key").isNotNull())
-        .groupBy("product_key")
-        .agg(
-            _distinct_orders(),
-            F.count_distinct("customer_key").alias("total_customers"),
-            F.sum("sales_amount").alias("total_sales"),
-            F.sum("quantity").cast("bigint").alias("total_quantity"),
-            F.min("order_date").alias("first_order_date"),
-            F.max("order_date").alias("last_order_date"),
-        )
+    per = count_distinct_by(
+        fact.where(F.col("product_key").isNotNull()),
+        "product_key",
+        {"total_orders": "order_number", "total_customers": "customer_key"},
+        PROFILE_TOTALS,
     )
     named = _by_product(per, products, ["product_number", "product_name", "category", "subcategory", "cost"])
     qty = F.nullif(F.col("total_quantity"), F.lit(0))

@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import functions as F
 
 from tiermart.operators import count_distinct_by, deal_out, find_orphans, joins, resolve_keys, star_join
-from tiermart.plans.reports import customer_cohorts, customer_segments, product_report
+from tiermart.plans.reports import customer_cohorts, customer_report, customer_segments, product_report
 
 
 @contextmanager
@@ -80,8 +80,10 @@ def test_parts_dealt_out_are_not_merged(spark):
 def test_reports_never_group_whole_orders_in_merged_parts(spark, capsys):
     fact = spark.createDataFrame([], "order_number string, product_key bigint, customer_key bigint, order_date date, sales_amount int, quantity int")
     products = spark.createDataFrame([], "product_key bigint, product_number string, product_name string, category string, subcategory string, cost int")
+    customers = spark.createDataFrame([], "customer_key bigint, customer_number string, first_name string, last_name string, birthdate date")
     reports = {
         "product_report": product_report(fact, products),
+        "customer_report": customer_report(fact, customers, dt.date(2026, 1, 1)),
     }
     for name, report in reports.items():
         report.explain(extended=True)

@@ -332,17 +332,11 @@ def customer_report(fact: DataFrame, customers: DataFrame, as_of: dt.date) -> Da
     The fact is reduced per customer key first; names and age are then
     attached from the dimension.
     """
-    per = (
-        fact.where(F.col("customer_key").isNotNull())
-        .groupBy("customer_key")
-        .agg(
-            _distinct_orders(),
-            F.sum("sales_amount").alias("total_sales"),
-            F.sum("quantity").cast("bigint").alias("total_quantity"),
-            F.count_distinct("product_key").alias("total_products"),
-            F.min("order_date").alias("first_order_date"),
-            F.max("order_date").alias("last_order_date"),
-        )
+    per = count_distinct_by(
+        fact.where(F.col("customer_key").isNotNull()),
+        "customer_key",
+        {"total_orders": "order_number", "total_products": "product_key"},
+        PROFILE_TOTALS,
     )
     named = _by_customer(per, customers, ["customer_number", "first_name", "last_name", "birthdate"])
     return named.select(

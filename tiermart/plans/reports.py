@@ -172,16 +172,14 @@ def sales_amount_quantiles(
 
 def monthly_sales_trend(fact: DataFrame) -> DataFrame:
     """Sales, customers, units and orders per calendar month of order date."""
-    month = F.trunc("order_date", "month").alias("order_month")
-    return (
-        fact.groupBy(month)
-        .agg(
-            F.sum("sales_amount").alias("total_sales"),
-            F.count_distinct("customer_key").alias("total_customers"),
-            F.sum("quantity").cast("bigint").alias("total_quantity"),
-            _distinct_orders(),
-        )
-        .orderBy(F.col("order_month").asc_nulls_first())
+    per_month = count_distinct_by(
+        fact.withColumn("order_month", F.trunc("order_date", "month")),
+        "order_month",
+        {"total_orders": "order_number", "total_customers": "customer_key"},
+        {"total_sales": (F.sum, "sales_amount"), "total_quantity": (F.sum, "quantity")},
+    )
+    return per_month.select("order_month", "total_sales", "total_customers", "total_quantity", "total_orders").orderBy(
+        F.col("order_month").asc_nulls_first()
     )
 
 

@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import functions as F
 
 from tiermart.operators import count_distinct_by, deal_out, find_orphans, joins, resolve_keys, star_join
-from tiermart.plans.reports import customer_cohorts, customer_report, customer_segments, monthly_sales_trend, product_report
+from tiermart.plans.reports import customer_cohorts, customer_report, customer_segments, least_active_customers, monthly_sales_trend, product_report
 
 
 @contextmanager
@@ -85,6 +85,7 @@ def test_reports_never_group_whole_orders_in_merged_parts(spark, capsys):
         "product_report": product_report(fact, products),
         "customer_report": customer_report(fact, customers, dt.date(2026, 1, 1)),
         "monthly_sales_trend": monthly_sales_trend(fact),
+        "least_active_customers": least_active_customers(fact, customers),
     }
     for name, report in reports.items():
         report.explain(extended=True)

@@ -238,7 +238,7 @@ def revenue_by_customer(fact: DataFrame, customers: DataFrame) -> DataFrame:
 
 def least_active_customers(fact: DataFrame, customers: DataFrame, n: int = 3) -> DataFrame:
     """The ``n`` customers with the fewest distinct orders."""
-    per_key = fact.groupBy("customer_key").agg(_distinct_orders())
+    per_key = count_distinct_by(fact, "customer_key", {"total_orders": "order_number"}, {})
     named = _by_customer(per_key, customers, ["first_name", "last_name"])
     cols = ["customer_key", "first_name", "last_name", "total_orders"]
     return top_k(named.select(*cols), [F.col("total_orders").asc_nulls_first(), F.col("customer_key").asc_nulls_first()], n)

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import functions as F
 
 from tiermart.operators import count_distinct_by, deal_out, find_orphans, joins, resolve_keys, star_join
+from tiermart.plans.quarantine import judge_order_lines
 from tiermart.plans.reports import customer_cohorts, customer_report, customer_segments, least_active_customers, monthly_sales_trend, product_report
 
 
@@ -101,3 +102,17 @@ def test_facts_are_dealt_out_for_a_large_dimension(spark, monkeypatch):
         plain = resolve_keys(fact, [(dim, "nk", "sk", "id")])
         assert sorted(map(tuple, dealt.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
         assert dealt.groupBy(F.spark_partition_id()).count().count() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _sales(spark):
+    columns = "sls_ord_num string, sls_prd_key string, sls_cust_id bigint, sls_order_dt date, sls_ship_dt date, sls_due_dt date, sls_sales int, sls_quantity int, sls_price int"
+    day = dt.date(2024, 1, 5)
+    return spark.createDataFrame([(f"o{i}", "P", 1, day, day, day, 5, 1, 5) for i in range(300)], columns)
+
+
+def test_lines_of_a_large_customer_are_judged_in_several_tasks(spark):
+    customers, products = spark.createDataFrame([(1,)], "cst_id bigint"), spark.createDataFrame([("P",)], "prd_key string")
+    with settings(spark, autoBroadcastJoinThreshold="-1", adaptive__coalescePartitions__enabled="false"):
+        judged = judge_order_lines(_sales(spark), customers, products)
+        assert judged.where(F.size("reasons") == 0).count() == 300
+        assert judged.groupBy(F.spark_partition_id()).count().count() > 1

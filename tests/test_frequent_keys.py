@@ -2,10 +2,12 @@
 
 import datetime as dt
 from contextlib import contextmanager
+from types import SimpleNamespace
 
 from pyspark.sql import functions as F
 
 from tiermart.operators import count_distinct_by, deal_out, find_orphans, joins, resolve_keys, star_join
+from tiermart.plans import incremental
 from tiermart.plans.quarantine import judge_order_lines
 from tiermart.plans.reports import customer_cohorts, customer_report, customer_segments, least_active_customers, monthly_sales_trend, product_report
 
@@ -116,3 +118,12 @@ def test_lines_of_a_large_customer_are_judged_in_several_tasks(spark):
         judged = judge_order_lines(_sales(spark), customers, products)
         assert judged.where(F.size("reasons") == 0).count() == 300
         assert judged.groupBy(F.spark_partition_id()).count().count() > 1
+
+
+def test_lines_of_a_large_customer_are_keyed_in_several_tasks(spark):
+    stored = SimpleNamespace(read_table=lambda *_: spark.createDataFrame([(7, 1)], "customer_key bigint, customer_id bigint"))
+    lines = _sales(spark).select(F.col("sls_ord_num").alias("order_number"), F.col("sls_cust_id").alias("customer_id"), F.lit("full").alias("part"))
+    with settings(spark, autoBroadcastJoinThreshold="-1", adaptive__coalescePartitions__enabled="false"):
+        keyed = incremental._with_customers(stored, lines)
+        assert keyed.where("customer_key = 7 AND part = 'full'").count() == 300
+        assert keyed.groupBy(F.spark_partition_id()).count().count() > 1

@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tiermart.operators import assign_surrogate_key, stamp_load_time
+from tiermart.operators import assign_surrogate_key, resolve_keys, stamp_load_time
 from tiermart.plans import gold as gd
 from tiermart.plans import silver as sv
 from tiermart.plans.jobs import Run, in_key_parts, merge_rows, newer_customers, silver_tables
@@ -65,8 +65,8 @@ def _with_products(wh: Warehouse, lines: DataFrame) -> DataFrame:
 
 def _with_customers(wh: Warehouse, lines: DataFrame) -> DataFrame:
     """Give each line the key of its customer, or put it into the waiting part."""
-    customers = wh.read_table("gold", "dim_customers").select("customer_key", F.col("customer_id").alias("_id"))
-    keyed = lines.join(customers, F.col("customer_id") == F.col("_id"), "left").drop("_id")
+    customers = wh.read_table("gold", "dim_customers")
+    keyed = resolve_keys(lines, [(customers, "customer_id", "customer_key", "customer_id")], spread_by="order_number")
     return keyed.withColumn(PART, F.when(F.col("customer_key").isNull(), WAITING).otherwise(F.col(PART)))
 
 

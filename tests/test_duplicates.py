@@ -5,7 +5,7 @@ import random
 import re
 from itertools import combinations
 
-from tiermart.plans.duplicates import duplicate_customers
+from tiermart.plans.duplicates import PLACES, _parts, duplicate_customers, similar_names
 
 
 def changes(a, b):
@@ -41,3 +41,14 @@ def test_duplicates_equal_comparing_all_pairs(spark):
     ).collect()
     assert set(expected.values()) == {0, 1, 2}
     assert len(found) == len(expected) and {(r.customer_id, r.duplicate_id): r.name_distance for r in found} == expected
+
+
+def test_names_meet_at_few_places(spark):
+    """Each name is looked up at twelve places at most, which finds every name within two changes."""
+    day, name = dt.date(1980, 1, 1), "mara lind"
+    assert _parts(spark.createDataFrame([(day, name)], "birthdate date, name string"), PLACES).count() == 12
+    once = {name[:i] + put + name[i + cut :] for i in range(len(name) + 1) for put, cut in (("", 1), ("x", 0), ("x", 1))}
+    twice = {n[:i] + put + n[i + cut :] for n in once for i in range(len(n) + 1) for put, cut in (("", 1), ("y", 0), ("y", 1))}
+    found = similar_names(spark.createDataFrame([(day, n) for n in once | twice | {name}], "birthdate date, name string"))
+    near = {r["name"] if r["other"] == name else r["other"] for r in found.where(f"'{name}' IN (name, other)").collect()}
+    assert near == once | twice | {name}

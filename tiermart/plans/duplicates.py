@@ -15,40 +15,45 @@ def full_name(first: str, last: str) -> Column:
     return F.nullif(F.btrim(F.regexp_replace(joined, r"[\s\p{Z}\x{85}]+", " ")), F.lit(""))
 
 
-def _parts(name: Column, length: Column, shifts: dict[int, list[int]]) -> Column:
-    """Parts of ``name`` as (length of the name they belong to, number, text).
+#: Where a part of a name can stand in one that is ``shorter_by`` = 0 to 2 characters longer: (shorter_by, number, moved).
+#: Of three parts, some part is unchanged with exactly as many changes before it as there are parts before it. So it
+#: moved by no more than its number, and the rest of the difference in length is no more than the changes left.
+PLACES = [
+    (shorter_by, number, moved)
+    for shorter_by in range(MOST_CHANGES + 1)
+    for number in range(MOST_CHANGES + 1)
+    for moved in range(-number, number + 1)
+    if abs(shorter_by - moved) <= MOST_CHANGES - number
+]
 
-    ``shifts`` maps how much shorter the other name is to the places, relative to that
-    name's own parts, where such a part can stand in this one.
-    """
-    parts = MOST_CHANGES + 1
-    found = []
-    for shorter, places in shifts.items():
-        other = length - shorter
-        for number in range(parts):
-            begin, end = (F.floor(other * n / parts).cast("int") for n in (number, number + 1))
-            for shift in places:
-                part = F.struct(other.alias("length"), F.lit(number).alias("number"), F.substring(name, begin + shift + 1, end - begin).alias("text"))
-                found.append(F.when((other > 0) & (begin + shift >= 0) & (end + shift <= length), part))
-    return F.array_distinct(F.array_compact(F.array(*found)))
+
+def _parts(names: DataFrame, places: list[tuple[int, int, int]]) -> DataFrame:
+    """``names`` once for each of the ``places`` that fits, with ``part``, a hash of the text there."""
+    # One row per place first: an expression for all places at once is too long for the JVM to compile.
+    rows = names.withColumn("_place", F.explode(F.array(*(F.struct(*map(F.lit, place)) for place in places))))
+    shorter_by, number, moved = (F.col(f"_place.col{i}") for i in (1, 2, 3))
+    length = F.char_length("name")
+    other = length - shorter_by
+    begin, end = (F.floor(other * n / (MOST_CHANGES + 1)).cast("int") for n in (number, number + 1))
+    fits = (other > 0) & (begin + moved >= 0) & (end + moved <= length)
+    part = F.xxhash64(other, number, F.substring("name", begin + moved + 1, end - begin))
+    return rows.where(fits).select("birthdate", "name", part.alias("part"))
 
 
 def similar_names(names: DataFrame) -> DataFrame:
     """Pairs of distinct names with the same ``birthdate`` that differ by at most two characters.
 
     ``names`` has distinct rows of birthdate and name. Two changes leave one of three parts of the shorter name as it
-    was, moved by no more than the changes around it. So names meet by such parts, and not all names of a day
-    are compared. Returns birthdate, name, other and distance; a name is also paired with itself, at 0.
+    was. So names meet by the hashes of such parts, and not all names of a day are compared.
+    Returns birthdate, name, other and distance; a name is also paired with itself, at 0.
     """
-    length = F.char_length("name")
-    # A part moved by k needs |k| changes before it, and |shorter - k| after it.
-    shifts = {s: [k for k in range(-MOST_CHANGES, MOST_CHANGES + 1) if abs(k) + abs(s - k) <= MOST_CHANGES] for s in range(MOST_CHANGES + 1)}
-    own = names.select("birthdate", "name", F.explode(_parts(F.col("name"), length, {0: [0]})).alias("part"))
-    sought = names.select("birthdate", F.col("name").alias("other"), F.explode(_parts(F.col("name"), length, shifts)).alias("part"))
-    once = (F.char_length("name") < F.char_length("other")) | (F.col("name") <= F.col("other"))
-    pairs = own.join(sought, ["birthdate", "part"]).where(once)
+    name, other, length, other_length = F.col("name"), F.col("other"), F.char_length("name"), F.char_length("other")
+    own = _parts(names, [(0, number, 0) for number in range(MOST_CHANGES + 1)])
+    sought = _parts(names, PLACES).withColumnRenamed("name", "other")
+    pairs = own.join(sought, ["part", "birthdate"]).where((length < other_length) | ((length == other_length) & (name < other)))
     near = pairs.withColumn("distance", F.levenshtein("name", "other", MOST_CHANGES)).where(F.col("distance") >= 0)
-    return near.select("birthdate", "name", "other", "distance").distinct()
+    same = names.select("birthdate", "name", name.alias("other"), F.lit(0).alias("distance"))
+    return near.select("birthdate", "name", "other", "distance").distinct().union(same)
 
 
 def duplicate_customers(raw_customers: DataFrame, demographics: DataFrame) -> DataFrame:
